@@ -187,7 +187,9 @@ def flow_failure_streaks(runs: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
 CURRENT_RUNS_CTE = """current_runs AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY exec_id
-                                 ORDER BY fetched_at DESC, end_time DESC, status DESC) AS rn
+                                 ORDER BY fetched_at DESC, end_time DESC, status DESC, project_id DESC,
+                                          project_name DESC, flow_id DESC, submit_user DESC NULLS LAST,
+                                          submit_time DESC, start_time DESC) AS rn
     FROM flow_runs) WHERE rn = 1)"""
 
 
