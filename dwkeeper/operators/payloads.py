@@ -144,15 +144,20 @@ _NEED = {
     "schedule": "len(json_keys(body)) = 0 OR coalesce(json_type(body, '$.schedule') = 'OBJECT', false)",
 }
 
-PAYLOAD_QUARANTINE_SQL = """SELECT DISTINCT kind, request_key, fetched_at, 'bad' AS reason FROM scheduler_payloads
-WHERE NOT coalesce(CASE WHEN NOT coalesce(json_valid(body), false) THEN false
-                        WHEN json_type(body) <> 'OBJECT' THEN false ELSE CASE kind
-  WHEN 'projects' THEN json_type(body, '$.projects') = 'ARRAY'
-  WHEN 'executions' THEN json_type(body, '$.executions') = 'ARRAY'
-  WHEN 'flow_nodes' THEN json_type(body, '$.nodes') = 'ARRAY'
-  WHEN 'flows' THEN len(json_keys(body)) = 0 OR coalesce(json_type(body, '$.flows') = 'ARRAY', false)
-  WHEN 'schedule' THEN len(json_keys(body)) = 0 OR coalesce(json_type(body, '$.schedule') = 'OBJECT', false)
-  ELSE false END END, false)"""
+PAYLOAD_QUARANTINE_SQL = """SELECT kind, request_key, fetched_at, min(reason) AS reason FROM (
+  SELECT kind, request_key, fetched_at,
+    CASE WHEN NOT coalesce(json_valid(body), false) THEN 'body is not a valid JSON object'
+         WHEN json_type(body) <> 'OBJECT' THEN 'body is not a valid JSON object'
+         WHEN NOT coalesce(CASE kind
+           WHEN 'projects' THEN json_type(body, '$.projects') = 'ARRAY'
+           WHEN 'executions' THEN json_type(body, '$.executions') = 'ARRAY'
+           WHEN 'flow_nodes' THEN json_type(body, '$.nodes') = 'ARRAY'
+           WHEN 'flows' THEN len(json_keys(body)) = 0 OR coalesce(json_type(body, '$.flows') = 'ARRAY', false)
+           WHEN 'schedule' THEN len(json_keys(body)) = 0 OR coalesce(json_type(body, '$.schedule') = 'OBJECT', false)
+           ELSE false END, false)
+         THEN 'body lacks what kind ' || chr(39) || kind || chr(39) || ' needs' END AS reason
+  FROM scheduler_payloads)
+WHERE reason IS NOT NULL GROUP BY kind, request_key, fetched_at"""
 
 PARSE_PROJECT_PAYLOADS_SQL = f"""WITH e AS (
   SELECT fetched_at, unnest(from_json(json_extract(body, '$.projects'),
