@@ -19,6 +19,11 @@ from dwkeeper.sources.scratch import materialize
 
 BUCKET = "_bucket"
 
+#: Hash buckets of a merged table. A batch rewrites the buckets it touches, so
+#: the count trades rewrite volume per batch against files per table; size it
+#: so one bucket holds a few hundred MB at the table's expected size.
+DEFAULT_BUCKETS = 16
+
 
 def bucket_of(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
@@ -39,7 +44,7 @@ def _reduce(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return latest_by(df, keys, order).select(*df.columns)
 
 
-def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str], buckets: int = 64,
+def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str], buckets: int = DEFAULT_BUCKETS,
                  bucket_keys: list[str] | None = None) -> DataFrame:
     """Upsert ``batch`` into the table at ``target``: per key the row greatest on ``order`` wins.
 
@@ -52,8 +57,7 @@ def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str
     schema = batch.schema
     bkeys = bucket_keys or keys
     incoming = _reduce(batch, keys, order).withColumn(BUCKET, bucket_of(bkeys, buckets))
-    incoming = materialize(incoming, "merge-batch")
-    touched = materialize(incoming.select(BUCKET).distinct(), "merge-buckets")
+    touched = batch.select(bucket_of(bkeys, buckets).alias(BUCKET)).distinct()
     current = _read_target(spark, target, schema)
     if current is not None:
         existing = current.join(F.broadcast(touched), BUCKET, "left_semi")

@@ -88,10 +88,11 @@ def latest_counts_table(spark: SparkSession, paths: StreamPaths, schema: T.Struc
 
 
 def count_history_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = 1,
+        stream: DataFrame | None = None) -> DataFrame:
     """Maintain the latest count per table and day from the count history read as a stream."""
     paths = paths or StreamPaths.fresh(spark, "count-stream")
-    stream = table_stream(spark, tables_dir, "table_counts", files_per_trigger)
+    stream = stream if stream is not None else table_stream(spark, tables_dir, "table_counts", files_per_trigger)
     run_to_end(stream, count_history_handler(paths), paths)
     schema = T.StructType([stream.schema[c] for c in
                            ["table_name", "statistics_date", "table_desc", "table_cnt", "create_time"]])
@@ -120,10 +121,11 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField
 
 
 def run_outcomes_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                        files_per_trigger: int | None = 1) -> DataFrame:
+                        files_per_trigger: int | None = 1,
+        stream: DataFrame | None = None) -> DataFrame:
     """Live runs per submit day and outcome bucket; a run moves bucket when its status changes."""
     paths = paths or StreamPaths.fresh(spark, "outcome-stream")
-    stream = table_stream(spark, tables_dir, "flow_runs", files_per_trigger)
+    stream = stream if stream is not None else table_stream(spark, tables_dir, "flow_runs", files_per_trigger)
     run_to_end(stream, outcome_counts_handler(paths, stream.schema), paths)
     partial = merge.read_summary(spark, paths.table("outcome_counts"), OUTCOME_SCHEMA)
     return partial.groupBy("day", "bucket").agg(F.sum("runs").cast("bigint").alias("runs"))
@@ -146,10 +148,11 @@ FAILURE_WINDOW_SCHEMA = T.StructType([
 
 
 def flow_failure_windows_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                                files_per_trigger: int | None = 1) -> DataFrame:
+                                files_per_trigger: int | None = 1,
+        stream: DataFrame | None = None) -> DataFrame:
     """Failed runs per flow and UTC hour of submission, by each run's final state."""
     paths = paths or StreamPaths.fresh(spark, "failure-stream")
-    stream = table_stream(spark, tables_dir, "flow_runs", files_per_trigger)
+    stream = stream if stream is not None else table_stream(spark, tables_dir, "flow_runs", files_per_trigger)
     run_to_end(stream, failure_windows_handler(paths, stream.schema), paths)
     partial = merge.read_summary(spark, paths.table("failure_windows"), FAILURE_WINDOW_SCHEMA)
     return partial.groupBy("project_id", "flow_id", "window_start").agg(
@@ -180,16 +183,17 @@ def lock_capture_handler(paths: StreamPaths, schema: T.StructType):
                                      bucket_keys=["snapshot_id"])
         rows = merge.read_buckets(batch.sparkSession, paths.table("lock_rows"), schema, touched)
         summary = summarize_captures(rows.drop(merge.BUCKET)).withColumn(
-            merge.BUCKET, merge.bucket_of(["snapshot_id"], 64))
+            merge.BUCKET, merge.bucket_of(["snapshot_id"], merge.DEFAULT_BUCKETS))
         merge.refresh_summary(summary, touched, paths.table("lock_summary"))
     return handle
 
 
 def lock_wait_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                     files_per_trigger: int | None = 1) -> DataFrame:
+                     files_per_trigger: int | None = 1,
+        stream: DataFrame | None = None) -> DataFrame:
     """Blocking per lock capture; rows of one capture may arrive in different batches."""
     paths = paths or StreamPaths.fresh(spark, "lock-stream")
-    stream = table_stream(spark, tables_dir, "lock_samples", files_per_trigger)
+    stream = stream if stream is not None else table_stream(spark, tables_dir, "lock_samples", files_per_trigger)
     run_to_end(stream, lock_capture_handler(paths, stream.schema), paths)
     return merge.read_summary(spark, paths.table("lock_summary"), LOCK_SUMMARY_SCHEMA)
 
@@ -226,10 +230,11 @@ def execution_ingest_handler(paths: StreamPaths):
 
 
 def execution_payload_stream_ingest(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                                    files_per_trigger: int | None = 1) -> DataFrame:
+                                    files_per_trigger: int | None = 1,
+        stream: DataFrame | None = None) -> DataFrame:
     """Executions upserted by id from stored execution responses read as a stream; bad ones quarantined."""
     paths = paths or StreamPaths.fresh(spark, "execution-stream")
-    stream = table_stream(spark, tables_dir, "scheduler_payloads", files_per_trigger)
+    stream = stream if stream is not None else table_stream(spark, tables_dir, "scheduler_payloads", files_per_trigger)
     run_to_end(stream, execution_ingest_handler(paths), paths)
     stored = T.StructType(list(EXECUTION_SCHEMA.fields) + [T.StructField("fetched_at", T.TimestampType())])
     return merge.read_merged(spark, paths.table("executions"), stored).select(*EXECUTION_SCHEMA.names)
