@@ -33,13 +33,15 @@ def count_anomaly_model(table_counts: DataFrame, history_days: int = 28, min_his
     ``history_days`` calendar days before each day. A day is an anomaly when
     at least ``min_history`` earlier days exist and its log count is more than
     ``threshold`` spreads from the mean (the spread is at least ``min_spread``,
-    about 5 %), or when its count is zero.
+    about 5 %), or when its count is zero. Zero-count days are left out of the
+    pattern so one failed load does not hide the next anomaly.
     """
     latest = latest_count(table_counts).select("table_name", "statistics_date", "table_cnt")
     x = F.log1p(F.col("table_cnt").cast("double"))
+    base = F.when(F.col("table_cnt") > 0, F.col("x"))
     w = Window.partitionBy("table_name").orderBy(F.unix_date("statistics_date")).rangeBetween(-history_days, -1)
-    scored = latest.withColumn("x", x).withColumn("mean", F.avg("x").over(w)) \
-        .withColumn("spread", F.stddev_samp("x").over(w)).withColumn("history", F.count("x").over(w))
+    scored = latest.withColumn("x", x).withColumn("mean", F.avg(base).over(w)) \
+        .withColumn("spread", F.stddev_samp(base).over(w)).withColumn("history", F.count(base).over(w))
     z = (F.col("x") - F.col("mean")) / F.greatest(F.coalesce(F.col("spread"), F.lit(0.0)), F.lit(min_spread))
     enough = F.col("history") >= min_history
     return scored.select(

@@ -15,8 +15,10 @@ from dwkeeper.operators.runs import submit_day
 
 #: Quantile sketch accuracy: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-#: Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+#: log2 of the HLL sketch's register count. The sketch stays an exact list of
+#: hashed ids while a group is small and switches to 2^16 registers (about
+#: 0.4 % relative standard error) only for large groups.
+DISTINCT_LG_K = 16
 
 
 def run_duration_quantiles(runs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -42,7 +44,12 @@ def approx_top_failing_flows(runs: DataFrame, k: int = 20) -> DataFrame:
     return per_flow.orderBy(F.desc("failures_est"), "project_id", "flow_id").limit(k)
 
 
-def approx_distinct_runs(flow_runs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct executions per project and UTC submit day, straight from raw fetched rows."""
+def approx_distinct_runs(flow_runs: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct executions per project and UTC submit day, straight from raw fetched rows.
+
+    Uses a mergeable HLL sketch per group (no de-duplicating shuffle of the
+    raw rows); small groups are counted exactly by the sketch's sparse mode.
+    """
     return flow_runs.select("project_id", submit_day(flow_runs).alias("day"), "exec_id") \
-        .groupBy("project_id", "day").agg(F.approx_count_distinct("exec_id", rsd).cast("double").alias("runs_est"))
+        .groupBy("project_id", "day").agg(F.hll_sketch_agg("exec_id", lg_k).alias("sk")) \
+        .select("project_id", "day", F.hll_sketch_estimate("sk").cast("double").alias("runs_est"))
