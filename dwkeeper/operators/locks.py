@@ -90,6 +90,8 @@ pairs AS (
 
 LOCK_BLOCKER_REPORT_SQL = f"WITH {LOCK_PAIRS_CTE} SELECT * FROM pairs"
 
+LOCK_BLOCKING_PIDS_SQL = f"WITH {LOCK_PAIRS_CTE} SELECT DISTINCT snapshot_id, blocking_pid FROM pairs WHERE NOT is_self"
+
 LOCK_WAIT_BY_TABLE_SQL = f"""WITH {LOCK_PAIRS_CTE},
 snap AS (SELECT snapshot_id, min(captured_at) AS captured_at FROM lock_samples GROUP BY snapshot_id)
 SELECT relation, max(table_ref) AS table_ref, count(DISTINCT p.snapshot_id) AS snapshots,

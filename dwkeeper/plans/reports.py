@@ -170,6 +170,11 @@ def ods_target_schema(spark: SparkSession, tables_dir: str, run: RunConfig = DEF
     return catalog.ods_target_schema(_catalog(spark, tables_dir))
 
 
+def ods_ddl(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """One drop-and-create ORC statement per MySQL source table's ODS snapshot table."""
+    return catalog.ods_ddl_statements(catalog.ods_target_schema(_catalog(spark, tables_dir)))
+
+
 def table_statistics(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Stored row count and raw size of each warehouse table's latest capture."""
     return statistics.table_statistics(load_table(spark, tables_dir, "table_params"))
@@ -237,6 +242,11 @@ def lock_wait_by_table(spark: SparkSession, tables_dir: str, run: RunConfig = DE
     return locks.lock_wait_by_table(load_table(spark, tables_dir, "lock_samples"))
 
 
+def lock_blocking_pids(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Distinct sessions blocking another session, per lock capture (report only)."""
+    return locks.blocking_pids(locks.lock_blocker_report(load_table(spark, tables_dir, "lock_samples")))
+
+
 def lock_wait_chains(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Transitive waits and deadlocks per capture."""
     return locks.lock_wait_chains(load_table(spark, tables_dir, "lock_samples"))
@@ -308,6 +318,11 @@ def run_health_monitor(spark: SparkSession, tables_dir: str, run: RunConfig = DE
     return scheduler.run_health(_runs(spark, tables_dir), pages.flows_due_next_day(pg), pg, run.day)
 
 
+def run_health_digest(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The run-health message of the monitored day (running count left out when 0)."""
+    return scheduler.health_digest(run_health_monitor(spark, tables_dir, run))
+
+
 def execution_payload_reconcile(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Stored execution responses against the run history."""
     return scheduler.execution_payload_reconcile(payloads.parse_execution_payloads(_payloads(spark, tables_dir)),
