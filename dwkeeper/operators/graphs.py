@@ -32,7 +32,8 @@ def transitive_closure(edges: DataFrame, group: list[str], src: str = "a", dst:
         new = materialize(step.distinct().join(reach, [*group, "a", "b"], "left_anti"), "closure")
         if new.isEmpty():
             break
-        reach = materialize(reach.unionByName(new), "closure")
+        # Every part of the union is already written, so the plan stays a union of file scans.
+        reach = reach.unionByName(new)
         frontier = new
     return reach
 
@@ -59,5 +60,5 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, group: list[str], max_
         ready = materialize(ready, "levels")
         if ready.isEmpty():
             break
-        assigned = materialize(assigned.unionByName(ready), "levels")
+        assigned = assigned.unionByName(ready)
     return n.join(assigned, [*group, "job"], "left")

@@ -21,6 +21,7 @@ from dwkeeper.functions.status import FAILED, RUNNING, SUCCEEDED, UNFINISHED
 from dwkeeper.functions.times import epoch_millis, utc_text_from_millis
 from dwkeeper.operators.counts import latest_count
 from dwkeeper.operators.runs import submit_day
+from dwkeeper.sources.scratch import materialize
 
 
 # --- count anomalies ---------------------------------------------------------------
@@ -73,11 +74,15 @@ def _prior_rates(terminal: DataFrame, keys: list[str], prefix: str, prior: float
         F.log1p(n_all.cast("double")).alias(f"{prefix}_log_runs"))
 
 
-def failure_features(runs: DataFrame, prior: float) -> DataFrame:
-    """Terminal runs with their label and features from earlier days only."""
-    terminal = runs.where(~F.col("status").isin(list(UNFINISHED))).select(
+def labelled_terminal_runs(runs: DataFrame) -> DataFrame:
+    """Terminal runs (final states only) with the failure label and the keys the features use."""
+    return runs.where(~F.col("status").isin(list(UNFINISHED))).select(
         "exec_id", "project_id", "flow_id", F.coalesce("submit_user", F.lit("")).alias("user"), "submit_time",
         submit_day(runs).alias("day"), (F.col("status") == FAILED).cast("double").alias("label"))
+
+
+def failure_features(terminal: DataFrame, prior: float) -> DataFrame:
+    """Labelled terminal runs with features computed from earlier days only."""
     flow = _prior_rates(terminal, ["project_id", "flow_id"], "flow", prior)
     project = _prior_rates(terminal, ["project_id"], "project", prior).select("project_id", "day", "project_rate")
     user = _prior_rates(terminal, ["user"], "user", prior).select("user", "day", "user_rate")
@@ -87,17 +92,21 @@ def failure_features(runs: DataFrame, prior: float) -> DataFrame:
 
 
 def run_failure_classifier(runs: DataFrame, cutoff: str) -> DataFrame:
-    """Train on terminal runs submitted before ``cutoff``; score later terminal runs with ``p_fail``."""
+    """Train on terminal runs submitted before ``cutoff``; score later terminal runs with ``p_fail``.
+
+    The labelled runs and their features are each written once to the shared
+    work folder, so training passes and scoring do not recompute the run
+    de-duplication and the feature windows.
+    """
     cut = epoch_millis(cutoff)
-    terminal = runs.where(~F.col("status").isin(list(UNFINISHED)))
-    prior = terminal.where(F.col("submit_time") < cut).agg(
-        F.avg((F.col("status") == FAILED).cast("double"))).first()[0] or 0.0
-    feats = failure_features(runs, prior)
+    terminal = materialize(labelled_terminal_runs(runs), "failure-runs")
+    prior = terminal.where(F.col("submit_time") < cut).agg(F.avg("label")).first()[0] or 0.0
+    feats = materialize(failure_features(terminal, prior), "failure-features")
     train = feats.where(F.col("submit_time") < cut)
     scored = feats.where(F.col("submit_time") >= cut)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-4, regParam=0.01)])
     model = pipeline.fit(train)
     return model.transform(scored).select("exec_id", vector_to_array("probability")[1].alias("p_fail"))
 

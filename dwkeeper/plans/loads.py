@@ -9,6 +9,7 @@ per run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,21 +85,23 @@ class FolderSource:
 
 
 def ingest_database(wh: Warehouse, source, table_names: list[str], partition_day: str, loaded_at: str,
-                    deny: tuple = ()) -> DataFrame:
+                    deny: tuple = (), parallel: int = 4) -> DataFrame:
     """Snapshot every listed table not on the deny list; one table's failure does not stop the rest.
 
     Only table names pass through the driver; each table is one distributed
-    scan-conform-write job.
+    scan-conform-write job, and up to ``parallel`` tables load at once (Spark
+    schedules concurrent jobs from driver threads).
     """
-    rows = []
-    for name in sorted(set(table_names)):
-        if name in deny:
-            continue
+    def one(name: str) -> tuple:
         try:
             report = load_snapshot(wh, source.read(name), name, partition_day, loaded_at)
-            rows.append((name, ods_table_name(name), "loaded", report["rows_written"], None))
+            return (name, ods_table_name(name), "loaded", report["rows_written"], None)
         except Exception as exc:
-            rows.append((name, ods_table_name(name), "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}"))
+            return (name, ods_table_name(name), "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}")
+
+    names = [n for n in sorted(set(table_names)) if n not in deny]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(one, names))
     return wh.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
@@ -112,20 +115,22 @@ def ods_database_ingest(spark: SparkSession, tables_dir: str, run: RunConfig = D
                            run.deny_tables)
 
 
-def replicate_database(wh: Warehouse, source, table_names: list[str]) -> DataFrame:
+def replicate_database(wh: Warehouse, source, table_names: list[str], parallel: int = 4) -> DataFrame:
     """Copy each table to a same-named target table, names, types and column order unchanged.
 
     Each target is replaced only after its new rows are fully written, so a
-    failed copy leaves the old rows; a failure is recorded and the next table
-    is copied.
+    failed copy leaves the old rows; a failure is recorded and the other
+    tables are still copied. Up to ``parallel`` tables are copied at once.
     """
-    rows = []
-    for name in sorted(set(table_names)):
+    def one(name: str) -> tuple:
         try:
             report = wh.replace_table(name, source.read(name))
-            rows.append((name, name, "copied", report["rows_written"], None))
+            return (name, name, "copied", report["rows_written"], None)
         except Exception as exc:
-            rows.append((name, name, "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}"))
+            return (name, name, "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(one, sorted(set(table_names))))
     return wh.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
