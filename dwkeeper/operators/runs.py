@@ -37,8 +37,16 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys]))
 
 
-def current_runs(flow_runs: DataFrame) -> DataFrame:
-    """One row per execution: the row of its latest fetch."""
+def current_runs(flow_runs: DataFrame, keep: list[str] | tuple | None = None) -> DataFrame:
+    """One row per execution: the row of its latest fetch.
+
+    ``keep`` names the columns a report needs besides ``exec_id`` and the
+    ordering columns; only those are read from storage and carried through
+    the shuffle. By default every column is kept.
+    """
+    if keep is not None:
+        wanted = ["exec_id", *CURRENT_ORDER, *[c for c in keep if c not in CURRENT_ORDER and c != "exec_id"]]
+        flow_runs = flow_runs.select(*wanted)
     return latest_by(flow_runs, ["exec_id"], list(CURRENT_ORDER)).select(*flow_runs.columns)
 
 

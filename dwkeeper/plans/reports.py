@@ -17,55 +17,58 @@ from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs
 from dwkeeper.sources.tables import load_table
 
 
-def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return runs.current_runs(load_table(spark, tables_dir, "flow_runs"))
+def _runs(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    """Current runs with only the columns ``keep`` (plus id and fetch order) read from storage."""
+    return runs.current_runs(load_table(spark, tables_dir, "flow_runs"), keep or None)
 
 
 # --- run history -----------------------------------------------------------
 
 def decode_runs(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each run's times as UTC text, status name and outcome bucket."""
-    return runs.decode_runs(_runs(spark, tables_dir))
+    return runs.decode_runs(_runs(spark, tables_dir, "flow_id", "submit_time", "start_time"))
 
 
 def latest_run_per_flow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Latest run of each flow among runs started on the monitored day."""
-    return runs.latest_run_per_flow(_runs(spark, tables_dir), run.day)
+    return runs.latest_run_per_flow(_runs(spark, tables_dir, "flow_id", "project_id", "start_time"), run.day)
 
 
 def recent_flow_runs(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The newest runs of every flow, as the scheduler's run list shows them."""
-    return runs.recent_flow_runs(_runs(spark, tables_dir), run.recent_runs)
+    return runs.recent_flow_runs(_runs(spark, tables_dir, "project_id", "flow_id", "submit_time", "start_time"),
+                                 run.recent_runs)
 
 
 def run_duration_by_flow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Duration statistics of successful runs per flow."""
-    return runs.run_duration_by_flow(_runs(spark, tables_dir))
+    return runs.run_duration_by_flow(_runs(spark, tables_dir, "project_id", "flow_id", "start_time"))
 
 
 def queue_delay_by_flow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Wait between submission and start per flow."""
-    return runs.queue_delay_by_flow(_runs(spark, tables_dir))
+    return runs.queue_delay_by_flow(_runs(spark, tables_dir, "project_id", "flow_id", "start_time", "submit_time"))
 
 
 def daily_flow_outcomes(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Runs per project and submit day by outcome bucket."""
-    return runs.daily_flow_outcomes(_runs(spark, tables_dir))
+    return runs.daily_flow_outcomes(_runs(spark, tables_dir, "project_id", "submit_time"))
 
 
 def submit_user_activity(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Runs and failures per submitting user and day."""
-    return runs.submit_user_activity(_runs(spark, tables_dir))
+    return runs.submit_user_activity(_runs(spark, tables_dir, "submit_user", "submit_time", "project_id",
+                                                 "flow_id"))
 
 
 def running_run_ages(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Runs still shown as running and how long they have run."""
-    return runs.running_run_ages(_runs(spark, tables_dir), run.as_of)
+    return runs.running_run_ages(_runs(spark, tables_dir, "project_id", "flow_id", "start_time"), run.as_of)
 
 
 def flow_failure_streaks(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Current and longest failure streak of each flow."""
-    return runs.flow_failure_streaks(_runs(spark, tables_dir))
+    return runs.flow_failure_streaks(_runs(spark, tables_dir, "project_id", "flow_id", "submit_time"))
 
 
 # --- row counts ------------------------------------------------------------
