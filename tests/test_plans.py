@@ -38,8 +38,8 @@ def test_capture_time_filter_reaches_the_scan(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = _plan(reports.running_run_ages(spark, sf_dir))
     # Only the columns of the current-run choice and of the report are read.
-    schema = plan.split("ReadSchema: ")[1].split(">")[0]
-    assert "project_name" not in schema and "submit_user" not in schema and "fetched_at" in schema
+    scanned = plan.split("FileScan parquet [")[1].split("]")[0]
+    assert "project_name" not in scanned and "submit_user" not in scanned and "fetched_at" in scanned
     plan = _plan(reports.count_gaps(spark, sf_dir))
     assert "ReadSchema: struct<table_name:string,statistics_date:date>" in plan
 
