@@ -151,25 +151,20 @@ def flow_failure_streaks(runs: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     f = (F.col("status") == FAILED).cast("int")
     base = runs.select(*key, "submit_time", "exec_id", f.alias("f"),
                        F.floor(F.col("submit_time") / F.lit(bucket_ms)).alias("bucket"))
-    part = Window.partitionBy(*key, "bucket")
-    ordered = part.orderBy("submit_time", "exec_id").rowsBetween(Window.unboundedPreceding, 0)
-    marked = base.withColumn("ok_before", F.sum(1 - F.col("f")).over(ordered)) \
-                 .withColumn("oks", F.sum(1 - F.col("f")).over(part))
-    islands = marked.where(F.col("f") == 1).groupBy(*key, "bucket", "ok_before").agg(
-        F.count(F.lit(1)).alias("len"), F.max("oks").alias("oks"))
-    per_bucket_islands = islands.groupBy(*key, "bucket").agg(
-        F.max("len").alias("best"),
-        F.max(F.when(F.col("ok_before") == 0, F.col("len"))).alias("prefix"),
-        F.max(F.when(F.col("ok_before") == F.col("oks"), F.col("len"))).alias("suffix"))
-    per_bucket = marked.groupBy(*key, "bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.max("oks").alias("oks"))
-    summary = per_bucket.join(per_bucket_islands, [*key, "bucket"], "left").select(
-        *key, F.struct(
-            F.col("bucket"), F.col("n").cast("bigint").alias("n"),
-            F.coalesce("prefix", F.lit(0)).cast("bigint").alias("prefix"),
-            F.coalesce("suffix", F.lit(0)).cast("bigint").alias("suffix"),
-            F.coalesce("best", F.lit(0)).cast("bigint").alias("best"),
-            (F.col("oks") == 0).alias("all_failed")).alias("s"))
+    ordered = Window.partitionBy(*key, "bucket").orderBy("submit_time", "exec_id") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    marked = base.withColumn("ok_before", F.sum(1 - F.col("f")).over(ordered))
+    # Group k holds the k-th successful run (k > 0) and the failures after it,
+    # so its failures form one island; one chain of aggregations, no branches.
+    groups = marked.groupBy(*key, "bucket", "ok_before").agg(
+        F.sum("f").alias("len"), F.count(F.lit(1)).alias("c"))
+    summary = groups.groupBy(*key, "bucket").agg(
+        F.sum("c").cast("bigint").alias("n"), F.max("ok_before").alias("oks"),
+        F.max("len").cast("bigint").alias("best"),
+        F.coalesce(F.max(F.when(F.col("ok_before") == 0, F.col("len"))), F.lit(0)).cast("bigint").alias("prefix"),
+        F.max_by("len", "ok_before").cast("bigint").alias("suffix")) \
+        .select(*key, F.struct("bucket", "n", "prefix", "suffix", "best",
+                               (F.col("oks") == 0).alias("all_failed")).alias("s"))
     zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("prefix"),
                     F.lit(0).cast("bigint").alias("suffix"), F.lit(0).cast("bigint").alias("best"),
                     F.lit(True).alias("all_failed"))

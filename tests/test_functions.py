@@ -119,3 +119,26 @@ def test_number_rows_matches_a_sort(spark):
     got = sorted((r.row_no, r.k) for r in number_rows(df, ["k"], "row_no", partitions=5).collect())
     expected = list(enumerate(sorted(keys, key=lambda s: s.encode()), start=1))
     assert got == expected
+
+
+def test_failure_streaks_cross_time_buckets(spark):
+    from dwkeeper.operators.runs import flow_failure_streaks
+    import random
+    rnd = random.Random(7)
+    rows, expected = [], {}
+    for flow in ("hot", "cold", "allfail", "none"):
+        statuses = []
+        for i in range(400 if flow == "hot" else 30):
+            st = 70 if flow == "allfail" else 50 if flow == "none" else rnd.choice([70, 70, 70, 50, 30])
+            statuses.append(st)
+            # Runs every few minutes, so streaks cross hour buckets; two runs share a submit time.
+            rows.append((i, 1, flow, st, 1_700_000_000_000 + (i // 2) * 7 * 60_000))
+        best = cur = 0
+        for st in statuses:
+            cur = cur + 1 if st == 70 else 0
+            best = max(best, cur)
+        if best:
+            expected[flow] = (cur, best)
+    df = spark.createDataFrame(rows, "exec_id bigint, project_id bigint, flow_id string, status int, submit_time bigint")
+    got = {r.flow_id: (r.current_streak, r.longest_streak) for r in flow_failure_streaks(df).collect()}
+    assert got == expected
