@@ -9,6 +9,7 @@ per run.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -180,6 +181,21 @@ def append_count_history(wh: Warehouse, day_rows: DataFrame, run_time: str, batc
     return wh.table(HISTORY_TABLE).where(F.col("load_id") == batch_id).drop("load_id")
 
 
+def run_row_count_monitor(wh: Warehouse, table_counts: DataFrame, day, run_time: str) -> tuple[DataFrame, str]:
+    """The daily monitor: the day's counts and ratios, appended to the history, and the digest message.
+
+    The batch id is the day, so a rerun for the same day replaces that day's
+    batch (its rows carry the rerun's ``create_time``) instead of adding a
+    second copy. Returns the appended rows and the message.
+    """
+    day_rows = counts.day_counts(table_counts, day)
+    appended = append_count_history(wh, day_rows, run_time, f"monitor-{as_date(day)}")
+    message_rows = counts.count_digest(table_counts.where(F.col("statistics_date").isin(
+        as_date(day), as_date(day) - dt.timedelta(days=1)))) \
+        .where(F.col("statistics_date") == F.lit(as_date(day))).select("message").collect()
+    return appended, (message_rows[0]["message"] if message_rows else "")
+
+
 def count_history_append(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Append the monitored day's counts and ratios to the history and read back what was appended."""
     wh = Warehouse.fresh(spark, "history")

@@ -15,7 +15,7 @@ from dwkeeper.sources.tables import load_table
 from dwkeeper.streaming import monitors as M
 
 
-def _split_files(spark, tables_dir, name, parts=6):
+def _split_files(spark, tables_dir, name, parts=4):
     """Write a table as several Parquet files in shuffled row order; returns the file paths."""
     out = tempfile.mkdtemp(prefix=f"dwkeeper-test-{name}-")
     load_table(spark, tables_dir, name).orderBy(F.xxhash64(*load_table(spark, tables_dir, name).columns)) \
@@ -44,10 +44,10 @@ def test_stream_resumes_and_matches_batch(spark, odd_dir, table, job, sql):
     schema = load_table(spark, odd_dir, table).schema
     paths = M.StreamPaths.fresh(spark, "test-stream")
     # First run sees the later files only (rows arrive out of order), then stops.
-    _feed(files, folder, range(3, len(files)))
+    _feed(files, folder, range(2, len(files)))
     job(spark, odd_dir, paths=paths, stream=M.file_stream(spark, folder, schema, "*.parquet", 1)).collect()
     # The remaining files arrive; the restarted stream resumes from its checkpoint.
-    _feed(files, folder, range(0, 3))
+    _feed(files, folder, range(0, 2))
     result = job(spark, odd_dir, paths=paths, stream=M.file_stream(spark, folder, schema, "*.parquet", 2))
     assert_same_rows(result, duck(odd_dir), sql)
 

@@ -111,3 +111,27 @@ def test_gated_copy_refuses_and_quarantines(spark, odd_dir):
     assert not wh.exists("orders_copy")
     report = loads.gated_copy(wh, source, "orders_copy", ingest.SOURCE_ORDERS_RULES, None, None)
     assert report["rows_written"] == verdict["total_rows"] - verdict["bad_rows"]
+
+
+def test_monitor_rerun_supersedes_its_day(spark, odd_dir):
+    wh = Warehouse.fresh(spark, "test-monitor")
+    table_counts = load_table(spark, odd_dir, "table_counts")
+    first, message = loads.run_row_count_monitor(wh, table_counts, DEFAULT_RUN.day, "2026-10-26 02:00:00")
+    again, _ = loads.run_row_count_monitor(wh, table_counts, DEFAULT_RUN.day, "2026-10-26 04:00:00")
+    history = wh.table(loads.HISTORY_TABLE)
+    assert history.count() == first.count() == again.count()
+    assert history.select("create_time").distinct().count() == 1
+    assert message.startswith(f"row counts {DEFAULT_RUN.day}\n")
+    assert len(message.split("\n")) == first.count() + 1
+
+
+def test_missing_tables_empty_after_add(spark, odd_dir):
+    from dwkeeper.operators import dictionary
+    catalog = load_table(spark, odd_dir, "catalog_columns")
+    entries = dictionary.normalize_book(load_table(spark, odd_dir, "data_dictionary"))
+    missing = dictionary.missing_tables(catalog, entries)
+    assert missing.count() > 0
+    added = dictionary.dictionary_add(entries, missing)
+    assert dictionary.missing_tables(catalog, added.select("table_name")).count() == 0
+    numbers = sorted(r.row_no for r in added.collect())
+    assert numbers == list(range(1, len(numbers) + 1))
