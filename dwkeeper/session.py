@@ -14,12 +14,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on. Adaptive execution coalesces small shuffle
-#: partitions and splits skewed join partitions at run time.
+#: Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
+#: partitions toward the advisory size and splits skewed join partitions at
+#: run time, so ``shuffle_partitions`` can be set generously for the largest
+#: stage (thousands on a large cluster) without leaving tiny tasks elsewhere.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
