@@ -35,6 +35,6 @@ def ratio_text(e4: Column) -> Column:
     return F.concat(whole.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 4, "0"))
 
 
-# DuckDB form of the same half-up ratio, used by the SQL reference queries.
+# DuckDB form of the same half-up ratio, used by the SQL versions of the reports.
 RATIO_SQL = ("CASE WHEN {p} IS NULL OR {p} = 0 THEN 0.0 ELSE "
              "CAST((CAST({n} AS HUGEINT) * 20000 + {p}) // (2 * CAST({p} AS HUGEINT)) AS DOUBLE) / 10000.0 END")

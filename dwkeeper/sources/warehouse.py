@@ -5,7 +5,7 @@ writes its rows to a fresh attempt folder (Spark's commit protocol makes the
 folder complete only when the job commits) and then points the catalog
 partition at it with one ``ALTER TABLE ... SET LOCATION``. A reader sees the
 old rows or the new rows, never a half-written partition, and a stopped load
-leaves only an unreferenced attempt folder behind. A small journal table
+leaves only an unattached attempt folder behind. A small journal table
 records each attempt's start and commit so a restart can find unfinished ones.
 """
 
