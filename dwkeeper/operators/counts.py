@@ -92,17 +92,24 @@ def stored_number(value: F.Column) -> F.Column:
 
 
 def stats_vs_counts(table_params: DataFrame, table_counts: DataFrame) -> DataFrame:
-    """Metastore row counts against the monitor's exact counts of the same UTC day."""
-    stored = table_params.where(F.col("param_key") == "numRows").select(
+    """Metastore row counts against the monitor's exact counts of the same UTC day.
+
+    A day is a UTC date on which the table's parameters were captured; its
+    stored count is that capture's ``numRows`` (NULL when missing, blank or
+    ``-1``). Days with both a capture and a counted row are compared; missing
+    statistics count as stale.
+    """
+    captured = table_params.select(
         "tbl_name", utc_date_of(F.col("recorded_at")).alias("day"),
-        stored_number(F.col("param_value")).alias("stored_rows")).where(F.col("stored_rows").isNotNull())
+        F.when(F.col("param_key") == "numRows", stored_number(F.col("param_value"))).alias("n")) \
+        .groupBy("tbl_name", "day").agg(F.max("n").alias("stored_rows"))
     counted = latest_count(table_counts).select(
         F.col("table_name").alias("tbl_name"), F.col("statistics_date").alias("day"),
         F.col("table_cnt").alias("counted_rows"))
-    both = stored.join(counted, ["tbl_name", "day"])
+    both = captured.join(counted, ["tbl_name", "day"])
     diff = (F.col("stored_rows") - F.col("counted_rows"))
     return both.select("tbl_name", "day", "stored_rows", "counted_rows", diff.alias("diff"),
-                       (diff != 0).alias("stale"))
+                       F.coalesce(diff != 0, F.lit(True)).alias("stale"))
 
 
 # ---------------------------------------------------------------------------
@@ -154,10 +161,9 @@ WHERE next_date - statistics_date > 1"""
 STATS_VS_COUNTS_SQL = f"""WITH {LATEST_COUNT_CTE},
 stored AS (
   SELECT tbl_name, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS day,
-         CASE WHEN TRY_CAST(trim(param_value) AS BIGINT) = -1 THEN NULL
-              ELSE TRY_CAST(trim(param_value) AS BIGINT) END AS stored_rows
-  FROM table_params WHERE param_key = 'numRows')
+         max(CASE WHEN param_key = 'numRows' AND TRY_CAST(trim(param_value) AS BIGINT) <> -1
+                  THEN TRY_CAST(trim(param_value) AS BIGINT) END) AS stored_rows
+  FROM table_params GROUP BY 1, 2)
 SELECT s.tbl_name, s.day, s.stored_rows, l.table_cnt AS counted_rows, s.stored_rows - l.table_cnt AS diff,
-       s.stored_rows - l.table_cnt <> 0 AS stale
-FROM stored s JOIN latest l ON l.table_name = s.tbl_name AND l.statistics_date = s.day
-WHERE s.stored_rows IS NOT NULL"""
+       coalesce(s.stored_rows - l.table_cnt <> 0, true) AS stale
+FROM stored s JOIN latest l ON l.table_name = s.tbl_name AND l.statistics_date = s.day"""
