@@ -54,7 +54,8 @@ def count_anomaly_model(table_counts: DataFrame, history_days: int = 28, min_his
 
 # --- failure classifier ------------------------------------------------------------
 
-FEATURES = ["flow_rate", "flow_rate_7d", "flow_log_runs", "project_rate", "user_rate", "hour_sin", "hour_cos"]
+FEATURES = ["flow_rate", "flow_rate_7d", "flow_log_runs", "project_rate", "user_rate", "hour_rate", "hour_sin",
+            "hour_cos"]
 
 
 def _prior_rates(terminal: DataFrame, keys: list[str], prefix: str, prior: float, weight: float = 5.0) -> DataFrame:
@@ -86,9 +87,12 @@ def failure_features(terminal: DataFrame, prior: float) -> DataFrame:
     flow = _prior_rates(terminal, ["project_id", "flow_id"], "flow", prior)
     project = _prior_rates(terminal, ["project_id"], "project", prior).select("project_id", "day", "project_rate")
     user = _prior_rates(terminal, ["user"], "user", prior).select("user", "day", "user_rate")
-    hour = (F.pmod(F.col("submit_time"), F.lit(86_400_000)) / F.lit(3_600_000.0)) * F.lit(2 * math.pi / 24)
-    return terminal.join(flow, ["project_id", "flow_id", "day"]).join(project, ["project_id", "day"]) \
-        .join(user, ["user", "day"]).withColumn("hour_sin", F.sin(hour)).withColumn("hour_cos", F.cos(hour))
+    with_hour = terminal.withColumn("hour", F.floor(F.pmod(F.col("submit_time"), F.lit(86_400_000)) / 3_600_000))
+    hourly = _prior_rates(with_hour, ["hour"], "hour", prior).select("hour", "day", "hour_rate")
+    angle = (F.pmod(F.col("submit_time"), F.lit(86_400_000)) / F.lit(3_600_000.0)) * F.lit(2 * math.pi / 24)
+    return with_hour.join(flow, ["project_id", "flow_id", "day"]).join(project, ["project_id", "day"]) \
+        .join(user, ["user", "day"]).join(hourly, ["hour", "day"]) \
+        .withColumn("hour_sin", F.sin(angle)).withColumn("hour_cos", F.cos(angle))
 
 
 def run_failure_classifier(runs: DataFrame, cutoff: str) -> DataFrame:
