@@ -228,8 +228,13 @@ def runs_partitioned_write(spark: SparkSession, tables_dir: str, run: RunConfig
 
 
 def upsert_runs(batch: DataFrame, target: str) -> None:
-    """Merge fetched execution rows into the run fact table at ``target``; the newest fetch wins."""
-    merge.merge_latest(batch, target, ["exec_id"], list(runs.CURRENT_ORDER))
+    """Merge fetched execution rows into the run fact table at ``target``; the newest fetch wins.
+
+    The table is partitioned by block of execution ids; the scheduler numbers
+    executions in increasing order, so a batch of recent fetches rewrites only
+    the newest blocks.
+    """
+    merge.merge_latest(batch, target, ["exec_id"], list(runs.CURRENT_ORDER), merge.id_block("exec_id"))
 
 
 def runs_upsert(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -1,36 +1,57 @@
 """Merging change rows into a keyed table, the newest version of each key winning.
 
-The target is a Parquet table hash-bucketed on the key. A batch rewrites only
-the buckets it touches: their current rows and the batch are reduced to the
-newest row per key, materialized in the shared work folder (so the write does
-not read the files it replaces), and written with dynamic partition overwrite.
+The target is a Parquet table partitioned by a value computed from the key
+(``_part``): a block of ids, a date, or a hash bucket. Because the partition
+is a function of the key, every version of a key lands in the same partition,
+so a batch only has to rewrite the partitions it touches: their current rows
+and the batch are reduced to the newest row per key, materialized in the
+shared work folder (so the write does not read the files it replaces), and
+written with dynamic partition overwrite.
+
+Choose the partition so changes stay local: ids assigned in increasing order
+(executions, lock captures) partition by id block, histories by date, so a
+batch of recent changes rewrites only recent partitions; hash buckets spread
+keys evenly but make every large batch touch every bucket.
+
 Re-applying a batch, or applying batches in any order, gives the same table,
 because "newest wins" is order-independent and exact repeats collapse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwkeeper.operators.runs import latest_by
 from dwkeeper.sources.scratch import materialize
 
-BUCKET = "_bucket"
+BUCKET = "_part"
 
-#: Hash buckets of a merged table. A batch rewrites the buckets it touches, so
-#: the count trades rewrite volume per batch against files per table; size it
-#: so one bucket holds a few hundred MB at the table's expected size.
+#: Hash buckets used when no partition expression is given.
 DEFAULT_BUCKETS = 16
 
+#: Ids per partition when a table is partitioned by id block.
+ID_BLOCK = 1_000_000
+
+
+def bucket_of(keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Hash bucket of the key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
+
+
+def id_block(column: str, block: int = ID_BLOCK) -> Column:
+    """Block of ``block`` consecutive ids the value falls in."""
+    return F.floor(F.col(column) / F.lit(block)).cast("long")
+
 
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def day_number(column: str) -> Column:
+    """Days since 1970-01-01 of a date column."""
+    return F.unix_date(F.col(column)).cast("long")
 
 
 def _read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.LongType())])
     try:
         return spark.read.schema(full).parquet(target)
     except Exception:
@@ -44,25 +65,27 @@ def _reduce(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return latest_by(df, keys, order).select(*df.columns)
 
 
-def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str], buckets: int = DEFAULT_BUCKETS,
-                 bucket_keys: list[str] | None = None) -> DataFrame:
+def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str],
+                 partition: Column | None = None) -> DataFrame:
     """Upsert ``batch`` into the table at ``target``: per key the row greatest on ``order`` wins.
 
-    With an empty ``order`` the table keeps one row per distinct ``keys``.
-    Rows are bucketed on ``bucket_keys`` (default ``keys``). Returns the
-    buckets the batch touched (at most ``buckets`` rows), so callers can
-    refresh summaries of just those buckets.
+    ``partition`` must be computed from the key columns only (default: a hash
+    bucket of ``keys``). With an empty ``order`` the table keeps one row per
+    distinct ``keys``. Returns the partitions the batch touched, so callers
+    can refresh summaries of just those partitions.
     """
     spark = batch.sparkSession
     schema = batch.schema
-    bkeys = bucket_keys or keys
-    incoming = _reduce(batch, keys, order).withColumn(BUCKET, bucket_of(bkeys, buckets))
-    touched = batch.select(bucket_of(bkeys, buckets).alias(BUCKET)).distinct()
+    part = partition if partition is not None else bucket_of(keys)
+    incoming = _reduce(batch, keys, order).withColumn(BUCKET, part)
+    # The distinct partition values of one batch are few (dates, id blocks or
+    # buckets), which bounds the broadcast below.
+    touched = batch.select(part.alias(BUCKET)).distinct()
     current = _read_target(spark, target, schema)
     if current is not None:
         existing = current.join(F.broadcast(touched), BUCKET, "left_semi")
         combined = existing.select(*incoming.columns).unionByName(incoming)
-        merged = _reduce(combined.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(bkeys, buckets))
+        merged = _reduce(combined.drop(BUCKET), keys, order).withColumn(BUCKET, part)
         merged = materialize(merged, "merge-result")
     else:
         merged = incoming
@@ -72,7 +95,7 @@ def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str
 
 
 def read_buckets(spark: SparkSession, target: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
-    """Rows of the merged table in the given buckets (the bucket column kept)."""
+    """Rows of the merged table in the given partitions (the partition column kept)."""
     current = _read_target(spark, target, schema)
     return current.join(F.broadcast(touched), BUCKET, "left_semi")
 
@@ -81,9 +104,9 @@ MARKER = "_marker"
 
 
 def refresh_summary(rows_in_buckets: DataFrame, touched: DataFrame, summary_target: str) -> None:
-    """Replace the summary partitions of the touched buckets with ``rows_in_buckets`` (which hold ``_bucket``).
+    """Replace the summary partitions of the touched partitions with ``rows_in_buckets`` (which hold ``_part``).
 
-    Every touched bucket gets a marker row, so a bucket whose summary became
+    Every touched partition gets a marker row, so one whose summary became
     empty is still rewritten instead of keeping its old rows.
     """
     data = rows_in_buckets.withColumn(MARKER, F.lit(False))
@@ -94,9 +117,9 @@ def refresh_summary(rows_in_buckets: DataFrame, touched: DataFrame, summary_targ
 
 
 def read_summary(spark: SparkSession, summary_target: str, schema: T.StructType) -> DataFrame:
-    """All bucket summaries, markers removed, with the declared schema."""
+    """All partition summaries, markers removed, with the declared schema."""
     full = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()),
-                                               T.StructField(BUCKET, T.IntegerType())])
+                                               T.StructField(BUCKET, T.LongType())])
     try:
         rows = spark.read.schema(full).parquet(summary_target)
     except Exception:

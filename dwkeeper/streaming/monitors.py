@@ -79,7 +79,8 @@ COUNT_KEYS = ["table_name", "statistics_date"]
 def count_history_handler(paths: StreamPaths):
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge.merge_latest(batch.select("table_name", "statistics_date", "table_desc", "table_cnt", "create_time"),
-                           paths.table("latest_counts"), COUNT_KEYS, ["create_time", "table_cnt", "table_desc"])
+                           paths.table("latest_counts"), COUNT_KEYS, ["create_time", "table_cnt", "table_desc"],
+                           merge.day_number("statistics_date"))
     return handle
 
 
@@ -102,8 +103,9 @@ def count_history_stream(spark: SparkSession, tables_dir: str, paths: StreamPath
 # --- run state shared by the run monitors --------------------------------------------
 
 def merge_run_state(batch: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Merge fetched run rows into the run state; returns the touched buckets."""
-    return merge.merge_latest(batch, paths.table("run_state"), ["exec_id"], list(runs.CURRENT_ORDER))
+    """Merge fetched run rows into the run state (partitioned by exec id block); returns the touched blocks."""
+    return merge.merge_latest(batch, paths.table("run_state"), ["exec_id"], list(runs.CURRENT_ORDER),
+                              merge.id_block("exec_id"))
 
 
 def outcome_counts_handler(paths: StreamPaths, schema: T.StructType):
@@ -177,13 +179,16 @@ def summarize_captures(rows: DataFrame) -> DataFrame:
     return per.join(locks.snapshot_times(rows), "snapshot_id").select(*LOCK_SUMMARY_SCHEMA.names)
 
 
+#: Lock captures per state partition (captures are numbered in increasing order).
+LOCK_CAPTURE_BLOCK = 10_000
+
+
 def lock_capture_handler(paths: StreamPaths, schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge.merge_latest(batch, paths.table("lock_rows"), list(schema.names), [],
-                                     bucket_keys=["snapshot_id"])
+        block = merge.id_block("snapshot_id", LOCK_CAPTURE_BLOCK)
+        touched = merge.merge_latest(batch, paths.table("lock_rows"), list(schema.names), [], block)
         rows = merge.read_buckets(batch.sparkSession, paths.table("lock_rows"), schema, touched)
-        summary = summarize_captures(rows.drop(merge.BUCKET)).withColumn(
-            merge.BUCKET, merge.bucket_of(["snapshot_id"], merge.DEFAULT_BUCKETS))
+        summary = summarize_captures(rows.drop(merge.BUCKET)).withColumn(merge.BUCKET, block)
         merge.refresh_summary(summary, touched, paths.table("lock_summary"))
     return handle
 
@@ -225,7 +230,7 @@ def execution_ingest_handler(paths: StreamPaths):
             F.col("e.startTime").alias("start_time"), F.col("e.endTime").alias("end_time"),
             F.col("e.submitUser").alias("submit_user"), F.col("e.status").alias("status"),
             "fetched_at").where(F.col("exec_id").isNotNull())
-        merge.merge_latest(flat, paths.table("executions"), ["exec_id"], ["fetched_at"])
+        merge.merge_latest(flat, paths.table("executions"), ["exec_id"], ["fetched_at"], merge.id_block("exec_id"))
     return handle
 
 
