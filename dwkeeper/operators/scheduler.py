@@ -9,6 +9,7 @@ reports are one global aggregation over tagged rows (no cross join).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,8 +128,12 @@ def job_dependency_levels(nodes: DataFrame) -> DataFrame:
     jobs = nodes.select(*group, "job_id").distinct()
     edges = nodes.select(*group, F.col("job_id").alias("job"), F.explode("upstream").alias("up")) \
         .join(jobs.withColumnRenamed("job_id", "up"), [*group, "up"], "left_semi").distinct()
-    levels = dependency_levels(jobs.withColumnRenamed("job_id", "job"), edges, group)
-    reach = transitive_closure(edges.select(*group, F.col("up").alias("a"), F.col("job").alias("b")), group)
+    # The two iterations are independent; run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        levels_f = pool.submit(dependency_levels, jobs.withColumnRenamed("job_id", "job"), edges, group)
+        reach_f = pool.submit(transitive_closure,
+                              edges.select(*group, F.col("up").alias("a"), F.col("job").alias("b")), group)
+        levels, reach = levels_f.result(), reach_f.result()
     downstream = reach.groupBy(*group, F.col("a").alias("job")).agg(F.count_distinct("b").alias("downstream"))
     return levels.join(downstream, [*group, "job"], "left").select(
         *group, F.col("job").alias("job_id"), F.col("level").cast("int").alias("level"),
