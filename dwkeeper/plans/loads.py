@@ -116,15 +116,21 @@ def ods_database_ingest(spark: SparkSession, tables_dir: str, run: RunConfig = D
                            run.deny_tables)
 
 
-def replicate_database(wh: Warehouse, source, table_names: list[str], parallel: int = 4) -> DataFrame:
+def replicate_database(wh: Warehouse, source, table_names: list[str], parallel: int = 4,
+                       target=None) -> DataFrame:
     """Copy each table to a same-named target table, names, types and column order unchanged.
 
-    Each target is replaced only after its new rows are fully written, so a
-    failed copy leaves the old rows; a failure is recorded and the other
-    tables are still copied. Up to ``parallel`` tables are copied at once.
+    The target is the warehouse ``wh`` by default, where each table is
+    replaced only after its new rows are fully written (a failed copy leaves
+    the old rows); or any object with ``replace(name, df) -> rows``, such as a
+    :class:`~dwkeeper.sources.jdbc.JdbcTarget`, which truncates and reloads.
+    A failure is recorded and the other tables are still copied; up to
+    ``parallel`` tables are copied at once. The report is built in ``wh``'s session.
     """
     def one(name: str) -> tuple:
         try:
+            if target is not None:
+                return (name, name, "copied", target.replace(name, source.read(name)), None)
             report = wh.replace_table(name, source.read(name))
             return (name, name, "copied", report["rows_written"], None)
         except Exception as exc:

@@ -67,3 +67,31 @@ def split_by_key_ranges(df: DataFrame, key: str, num_ranges: int) -> DataFrame:
     key range and every row lands in exactly one range.
     """
     return df.repartitionByRange(num_ranges, F.col(key))
+
+
+@dataclass(frozen=True)
+class JdbcTables:
+    """A database's tables as a source for the ingest and copy jobs (``read(name)``).
+
+    ``split_columns`` names, per table, a numeric or date key to read in
+    parallel ranges; other tables are read in one pass.
+    """
+    spark: SparkSession
+    source: JdbcSource
+    split_columns: dict = field(default_factory=dict)
+    num_partitions: int = 8
+
+    def read(self, table: str) -> DataFrame:
+        return jdbc_scan(self.spark, self.source, table, self.split_columns.get(table), self.num_partitions)
+
+
+@dataclass(frozen=True)
+class JdbcTarget:
+    """A database as the target of a copy: each table is emptied and reloaded (``replace``)."""
+    source: JdbcSource
+
+    def replace(self, table: str, df: DataFrame) -> int:
+        """Reload ``table`` with ``df``; returns the rows written. Validates the rows can be read first."""
+        rows = df.count()
+        jdbc_replace(df, self.source, table)
+        return rows
