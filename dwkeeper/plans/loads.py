@@ -117,7 +117,8 @@ def ods_database_ingest(spark: SparkSession, tables_dir: str, run: RunConfig = D
 
 
 def replicate_database(wh: Warehouse, source, table_names: list[str], parallel: int = 4,
-                       target=None) -> DataFrame:
+                       target=None, rules: dict | None = None, max_records: int | None = 0,
+                       max_fraction: float | None = 0.02) -> DataFrame:
     """Copy each table to a same-named target table, names, types and column order unchanged.
 
     The target is the warehouse ``wh`` by default, where each table is
@@ -126,9 +127,17 @@ def replicate_database(wh: Warehouse, source, table_names: list[str], parallel:
     :class:`~dwkeeper.sources.jdbc.JdbcTarget`, which truncates and reloads.
     A failure is recorded and the other tables are still copied; up to
     ``parallel`` tables are copied at once. The report is built in ``wh``'s session.
+    Tables with copy ``rules`` (name -> :class:`~dwkeeper.operators.ingest.CopyRules`)
+    are copied only when their bad rows stay within both error limits.
     """
     def one(name: str) -> tuple:
         try:
+            table_rules = (rules or {}).get(name)
+            if table_rules is not None:
+                verdict = ingest.error_limit_verdict(source.read(name), table_rules, max_records, max_fraction).first()
+                if not verdict["passed"]:
+                    return (name, name, "refused", None,
+                            f"{verdict['bad_rows']} bad of {verdict['total_rows']} rows")
             if target is not None:
                 return (name, name, "copied", target.replace(name, source.read(name)), None)
             report = wh.replace_table(name, source.read(name))

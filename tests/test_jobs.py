@@ -57,3 +57,14 @@ def test_caller_sql_with_bound_arguments(spark, odd_dir):
     got = loads.warehouse_sql_query(spark, odd_dir, sql=sql, args={"status": 70, "low": 0}).first().n
     expected = load_table(spark, odd_dir, "flow_runs").where((F.col("status") == 70) & (F.col("project_id") >= 0)).count()
     assert got == expected
+
+
+def test_replication_refuses_tables_over_the_error_limits(spark, odd_dir):
+    from dwkeeper.operators import ingest
+    wh = Warehouse.fresh(spark, "test-copy-limits")
+    report = loads.replicate_database(wh, loads.FolderSource(spark, odd_dir), ["source_orders", "table_counts"],
+                                      rules={"source_orders": ingest.SOURCE_ORDERS_RULES})
+    status = {r.source_table: r.status for r in report.collect()}
+    verdict = ingest.error_limit_verdict(load_table(spark, odd_dir, "source_orders"), ingest.SOURCE_ORDERS_RULES).first()
+    assert status["source_orders"] == ("copied" if verdict["passed"] else "refused")
+    assert status["table_counts"] == "copied"
