@@ -25,7 +25,8 @@ def log_lines(logs: DataFrame) -> DataFrame:
 def failed_run_error_lines(runs: DataFrame, job_logs: DataFrame) -> DataFrame:
     """Lines containing 'ERROR' in the job logs of every failed run."""
     failed = runs.where(F.col("status") == FAILED).select("exec_id", "flow_id")
-    logs = job_logs.distinct().join(failed, "exec_id")
+    # Join first so only failed runs' logs are de-duplicated and split.
+    logs = job_logs.join(failed, "exec_id").distinct()
     lines = log_lines(logs).where(F.col("line").contains(ERROR_MARK))
     return lines.select("exec_id", "flow_id", "job_id", "attempt", "line_no", "line")
 

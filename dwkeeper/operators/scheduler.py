@@ -145,15 +145,18 @@ def last_job_log(runs: DataFrame, job_logs: DataFrame, nodes: DataFrame) -> Data
 
     Jobs that are not nodes of the flow are flagged and get no log.
     """
-    logs = job_logs.distinct()
     keyed = runs.select("exec_id", "project_name", "flow_id", "submit_time")
-    requests = logs.select("exec_id", "job_id").join(keyed, "exec_id").select(
+    requests = job_logs.select("exec_id", "job_id").distinct().join(keyed, "exec_id").select(
         "project_name", "flow_id", "job_id").distinct()
     newest = latest_by(keyed.select("project_name", "flow_id", "submit_time", "exec_id"),
                        ["project_name", "flow_id"], ["submit_time", "exec_id"]).select(
         "project_name", "flow_id", F.col("exec_id").alias("newest_exec_id"))
     node_keys = nodes.select("project_name", "flow_id", "job_id").distinct().withColumn("is_node", F.lit(True))
-    last_attempt = latest_by(logs.select(F.col("exec_id").alias("newest_exec_id"), "job_id", "attempt", "log_text"),
+    # Only the logs of each flow's newest run are needed; the semi-join drops
+    # every other log text before the per-job reduction shuffles it.
+    newest_logs = job_logs.join(newest.select(F.col("newest_exec_id").alias("exec_id")), "exec_id", "left_semi")
+    last_attempt = latest_by(newest_logs.select(F.col("exec_id").alias("newest_exec_id"), "job_id", "attempt",
+                                                "log_text"),
                              ["newest_exec_id", "job_id"], ["attempt"])
     out = requests.join(newest, ["project_name", "flow_id"], "left") \
         .join(node_keys, ["project_name", "flow_id", "job_id"], "left") \

@@ -312,13 +312,15 @@ def flows_due_tomorrow(spark: SparkSession, tables_dir: str, run: RunConfig = DE
 
 def missed_schedules(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Due flows with no run submitted on their due day."""
-    return scheduler.missed_schedules(pages.flows_due_next_day(_pages(spark, tables_dir)), _runs(spark, tables_dir))
+    return scheduler.missed_schedules(pages.flows_due_next_day(_pages(spark, tables_dir)),
+                                      _runs(spark, tables_dir, "flow_id", "submit_time"))
 
 
 def run_health_monitor(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The monitored day's run health against the flows expected that day."""
     pg = _pages(spark, tables_dir)
-    return scheduler.run_health(_runs(spark, tables_dir), pages.flows_due_next_day(pg), pg, run.day)
+    return scheduler.run_health(_runs(spark, tables_dir, "flow_id", "project_id", "start_time"),
+                                pages.flows_due_next_day(pg), pg, run.day)
 
 
 def run_health_digest(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -329,7 +331,7 @@ def run_health_digest(spark: SparkSession, tables_dir: str, run: RunConfig = DEF
 def execution_payload_reconcile(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Stored execution responses against the run history."""
     return scheduler.execution_payload_reconcile(payloads.parse_execution_payloads(_payloads(spark, tables_dir)),
-                                                 _runs(spark, tables_dir))
+                                                 _runs(spark, tables_dir, "submit_time", "start_time"))
 
 
 def project_flow_inventory(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -337,7 +339,7 @@ def project_flow_inventory(spark: SparkSession, tables_dir: str, run: RunConfig
     p = _payloads(spark, tables_dir)
     return scheduler.project_flow_inventory(
         payloads.parse_project_payloads(p), payloads.parse_flow_payloads(p), payloads.parse_schedule_payloads(p),
-        payloads.parse_flow_node_payloads(p), _runs(spark, tables_dir))
+        payloads.parse_flow_node_payloads(p), _runs(spark, tables_dir, "project_id", "submit_time"))
 
 
 def project_dimension(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -355,13 +357,14 @@ def job_dependency_levels(spark: SparkSession, tables_dir: str, run: RunConfig =
 
 def last_job_log(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each logged job's log in the newest run of its flow."""
-    return scheduler.last_job_log(_runs(spark, tables_dir), load_table(spark, tables_dir, "job_logs"),
+    return scheduler.last_job_log(_runs(spark, tables_dir, "project_name", "flow_id", "submit_time"),
+                                  load_table(spark, tables_dir, "job_logs"),
                                   payloads.parse_flow_node_payloads(_payloads(spark, tables_dir)))
 
 
 def failed_run_error_lines(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Error lines of the job logs of failed runs."""
-    return logs.failed_run_error_lines(_runs(spark, tables_dir), load_table(spark, tables_dir, "job_logs"))
+    return logs.failed_run_error_lines(_runs(spark, tables_dir, "flow_id"), load_table(spark, tables_dir, "job_logs"))
 
 
 def job_log_error_summary(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
