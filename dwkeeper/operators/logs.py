@@ -32,13 +32,18 @@ def failed_run_error_lines(runs: DataFrame, job_logs: DataFrame) -> DataFrame:
 
 
 def job_log_error_summary(job_logs: DataFrame) -> DataFrame:
-    """Per job: logged attempts, error and warning line totals, attempts with errors, empty logs."""
+    """Per job: logged attempts, error and warning line totals, attempts with errors, empty logs.
+
+    Lines are counted where the logs are read; repeated log rows are then
+    collapsed on (run, job, attempt, SHA-256 of the text), so the shuffle
+    carries a digest and three counts per log instead of the log text.
+    """
     lines = F.split(F.col("log_text"), "\n", -1)
-    per_log = job_logs.distinct().select(
-        "job_id", "exec_id", "attempt",
+    per_log = job_logs.select(
+        "job_id", "exec_id", "attempt", F.sha2(F.col("log_text"), 256).alias("digest"),
         F.size(F.filter(lines, lambda l: l.contains(ERROR_MARK))).alias("errors"),
         F.size(F.filter(lines, lambda l: l.contains(WARN_MARK))).alias("warns"),
-        (F.col("log_text") == "").alias("empty"))
+        (F.col("log_text") == "").alias("empty")).dropDuplicates(["job_id", "exec_id", "attempt", "digest"])
     return per_log.groupBy("job_id").agg(
         F.count_distinct("exec_id", "attempt").alias("attempts"),
         F.sum("errors").cast("bigint").alias("error_lines"),
