@@ -17,23 +17,23 @@ def lock_blocker_report(lock_samples: DataFrame) -> DataFrame:
     """Waiter/holder pairs on the same relation within a capture, both sessions named.
 
     Pairs where a session waits on a lock it holds itself are kept and marked
-    ``is_self``. The join key is (capture, relation); the pairs are the
-    report itself.
+    ``is_self``. Each side is de-duplicated on exactly the columns it
+    contributes, so the joined pairs are already distinct and the wide query
+    texts are shuffled once per side. The join key is (capture, relation);
+    the pairs are the report itself.
     """
-    rows = lock_samples.select("snapshot_id", "relation", "rel_schema", "rel_name", "pid", "usename",
-                               "current_query", "granted").distinct()
-    waiting = rows.where(~F.col("granted") & F.col("relation").isNotNull()).select(
-        "snapshot_id", "relation", "rel_schema", "rel_name", F.col("pid").alias("waiting_pid"),
-        F.col("usename").alias("waiting_user"), F.col("current_query").alias("waiting_query"))
-    holding = rows.where(F.col("granted")).select(
-        "snapshot_id", "relation", F.col("pid").alias("blocking_pid"), F.col("usename").alias("blocking_user"),
-        F.col("current_query").alias("blocking_query"))
     table_ref = F.when(F.col("rel_schema").isNotNull() & F.col("rel_name").isNotNull(),
                        F.concat(F.col("rel_schema"), F.lit("."), F.col("rel_name")))
+    waiting = lock_samples.where(~F.col("granted") & F.col("relation").isNotNull()).select(
+        "snapshot_id", "relation", table_ref.alias("table_ref"), F.col("pid").alias("waiting_pid"),
+        F.col("usename").alias("waiting_user"), F.col("current_query").alias("waiting_query")).distinct()
+    holding = lock_samples.where(F.col("granted") & F.col("relation").isNotNull()).select(
+        "snapshot_id", "relation", F.col("pid").alias("blocking_pid"), F.col("usename").alias("blocking_user"),
+        F.col("current_query").alias("blocking_query")).distinct()
     return waiting.join(holding, ["snapshot_id", "relation"]).select(
-        "snapshot_id", "relation", table_ref.alias("table_ref"), "waiting_pid", "waiting_user", "waiting_query",
+        "snapshot_id", "relation", "table_ref", "waiting_pid", "waiting_user", "waiting_query",
         "blocking_pid", "blocking_user", "blocking_query",
-        (F.col("waiting_pid") == F.col("blocking_pid")).alias("is_self")).distinct()
+        (F.col("waiting_pid") == F.col("blocking_pid")).alias("is_self"))
 
 
 def blocking_pids(report: DataFrame) -> DataFrame:
