@@ -41,6 +41,9 @@ class RunConfig:
     #: Error limits of a copy: bad records allowed and bad fraction allowed.
     max_bad_records: int | None = 0
     max_bad_fraction: float | None = 0.02
+    #: Run fact table kept by the merge job (one row per execution); when set,
+    #: run reports read it instead of reducing every fetched row again.
+    current_runs_path: str | None = None
     extra: dict = field(default_factory=dict)
 
 

@@ -17,8 +17,17 @@ from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs
 from dwkeeper.sources.tables import load_table
 
 
-def _runs(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    """Current runs with only the columns ``keep`` (plus id and fetch order) read from storage."""
+def _runs(spark: SparkSession, tables_dir: str, run: RunConfig, *keep: str) -> DataFrame:
+    """Current runs with only the columns ``keep`` (plus id and fetch order) read from storage.
+
+    When ``run.current_runs_path`` names a run fact table maintained by the
+    merge job (one row per execution already), it is read directly instead of
+    reducing every fetched row of ``flow_runs`` again.
+    """
+    if run.current_runs_path:
+        facts = spark.read.parquet(run.current_runs_path)
+        cols = ["exec_id", *runs.CURRENT_ORDER, *[c for c in keep if c not in runs.CURRENT_ORDER]]
+        return facts.select(*cols) if keep else facts.drop("_part")
     return runs.current_runs(load_table(spark, tables_dir, "flow_runs"), keep or None)
 
 
@@ -26,49 +35,49 @@ def _runs(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
 
 def decode_runs(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each run's times as UTC text, status name and outcome bucket."""
-    return runs.decode_runs(_runs(spark, tables_dir, "flow_id", "submit_time", "start_time"))
+    return runs.decode_runs(_runs(spark, tables_dir, run, "flow_id", "submit_time", "start_time"))
 
 
 def latest_run_per_flow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Latest run of each flow among runs started on the monitored day."""
-    return runs.latest_run_per_flow(_runs(spark, tables_dir, "flow_id", "project_id", "start_time"), run.day)
+    return runs.latest_run_per_flow(_runs(spark, tables_dir, run, "flow_id", "project_id", "start_time"), run.day)
 
 
 def recent_flow_runs(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The newest runs of every flow, as the scheduler's run list shows them."""
-    return runs.recent_flow_runs(_runs(spark, tables_dir, "project_id", "flow_id", "submit_time", "start_time"),
+    return runs.recent_flow_runs(_runs(spark, tables_dir, run, "project_id", "flow_id", "submit_time", "start_time"),
                                  run.recent_runs)
 
 
 def run_duration_by_flow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Duration statistics of successful runs per flow."""
-    return runs.run_duration_by_flow(_runs(spark, tables_dir, "project_id", "flow_id", "start_time"))
+    return runs.run_duration_by_flow(_runs(spark, tables_dir, run, "project_id", "flow_id", "start_time"))
 
 
 def queue_delay_by_flow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Wait between submission and start per flow."""
-    return runs.queue_delay_by_flow(_runs(spark, tables_dir, "project_id", "flow_id", "start_time", "submit_time"))
+    return runs.queue_delay_by_flow(_runs(spark, tables_dir, run, "project_id", "flow_id", "start_time", "submit_time"))
 
 
 def daily_flow_outcomes(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Runs per project and submit day by outcome bucket."""
-    return runs.daily_flow_outcomes(_runs(spark, tables_dir, "project_id", "submit_time"))
+    return runs.daily_flow_outcomes(_runs(spark, tables_dir, run, "project_id", "submit_time"))
 
 
 def submit_user_activity(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Runs and failures per submitting user and day."""
-    return runs.submit_user_activity(_runs(spark, tables_dir, "submit_user", "submit_time", "project_id",
+    return runs.submit_user_activity(_runs(spark, tables_dir, run, "submit_user", "submit_time", "project_id",
                                                  "flow_id"))
 
 
 def running_run_ages(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Runs still shown as running and how long they have run."""
-    return runs.running_run_ages(_runs(spark, tables_dir, "project_id", "flow_id", "start_time"), run.as_of)
+    return runs.running_run_ages(_runs(spark, tables_dir, run, "project_id", "flow_id", "start_time"), run.as_of)
 
 
 def flow_failure_streaks(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Current and longest failure streak of each flow."""
-    return runs.flow_failure_streaks(_runs(spark, tables_dir, "project_id", "flow_id", "submit_time"))
+    return runs.flow_failure_streaks(_runs(spark, tables_dir, run, "project_id", "flow_id", "submit_time"))
 
 
 # --- row counts ------------------------------------------------------------
@@ -313,13 +322,13 @@ def flows_due_tomorrow(spark: SparkSession, tables_dir: str, run: RunConfig = DE
 def missed_schedules(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Due flows with no run submitted on their due day."""
     return scheduler.missed_schedules(pages.flows_due_next_day(_pages(spark, tables_dir)),
-                                      _runs(spark, tables_dir, "flow_id", "submit_time"))
+                                      _runs(spark, tables_dir, run, "flow_id", "submit_time"))
 
 
 def run_health_monitor(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The monitored day's run health against the flows expected that day."""
     pg = _pages(spark, tables_dir)
-    return scheduler.run_health(_runs(spark, tables_dir, "flow_id", "project_id", "start_time"),
+    return scheduler.run_health(_runs(spark, tables_dir, run, "flow_id", "project_id", "start_time"),
                                 pages.flows_due_next_day(pg), pg, run.day)
 
 
@@ -331,7 +340,7 @@ def run_health_digest(spark: SparkSession, tables_dir: str, run: RunConfig = DEF
 def execution_payload_reconcile(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Stored execution responses against the run history."""
     return scheduler.execution_payload_reconcile(payloads.parse_execution_payloads(_payloads(spark, tables_dir)),
-                                                 _runs(spark, tables_dir, "submit_time", "start_time"))
+                                                 _runs(spark, tables_dir, run, "submit_time", "start_time"))
 
 
 def project_flow_inventory(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -339,7 +348,7 @@ def project_flow_inventory(spark: SparkSession, tables_dir: str, run: RunConfig
     p = _payloads(spark, tables_dir)
     return scheduler.project_flow_inventory(
         payloads.parse_project_payloads(p), payloads.parse_flow_payloads(p), payloads.parse_schedule_payloads(p),
-        payloads.parse_flow_node_payloads(p), _runs(spark, tables_dir, "project_id", "submit_time"))
+        payloads.parse_flow_node_payloads(p), _runs(spark, tables_dir, run, "project_id", "submit_time"))
 
 
 def project_dimension(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -357,14 +366,14 @@ def job_dependency_levels(spark: SparkSession, tables_dir: str, run: RunConfig =
 
 def last_job_log(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each logged job's log in the newest run of its flow."""
-    return scheduler.last_job_log(_runs(spark, tables_dir, "project_name", "flow_id", "submit_time"),
+    return scheduler.last_job_log(_runs(spark, tables_dir, run, "project_name", "flow_id", "submit_time"),
                                   load_table(spark, tables_dir, "job_logs"),
                                   payloads.parse_flow_node_payloads(_payloads(spark, tables_dir)))
 
 
 def failed_run_error_lines(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Error lines of the job logs of failed runs."""
-    return logs.failed_run_error_lines(_runs(spark, tables_dir, "flow_id"), load_table(spark, tables_dir, "job_logs"))
+    return logs.failed_run_error_lines(_runs(spark, tables_dir, run, "flow_id"), load_table(spark, tables_dir, "job_logs"))
 
 
 def job_log_error_summary(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:

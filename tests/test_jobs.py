@@ -68,3 +68,18 @@ def test_replication_refuses_tables_over_the_error_limits(spark, odd_dir):
     verdict = ingest.error_limit_verdict(load_table(spark, odd_dir, "source_orders"), ingest.SOURCE_ORDERS_RULES).first()
     assert status["source_orders"] == ("copied" if verdict["passed"] else "refused")
     assert status["table_counts"] == "copied"
+
+
+def test_reports_read_a_maintained_run_fact_table(spark, odd_dir):
+    from dataclasses import replace
+    from conftest import normalized_rows
+    from dwkeeper.config import DEFAULT_RUN
+    from dwkeeper.plans import reports
+    from dwkeeper.session import new_work_dir
+    target = new_work_dir(spark, "test-facts") + "/runs"
+    loads.upsert_runs(load_table(spark, odd_dir, "flow_runs"), target)
+    from_facts = replace(DEFAULT_RUN, current_runs_path=target)
+    for job in (reports.decode_runs, reports.flow_failure_streaks, reports.run_health_monitor, reports.last_job_log,
+                upkeep.run_duration_quantiles):
+        assert normalized_rows(job(spark, odd_dir, from_facts).collect()) == \
+            normalized_rows(job(spark, odd_dir).collect()), job.__name__
