@@ -90,13 +90,17 @@ def parse_flow_payloads(payloads: DataFrame) -> DataFrame:
         .select("project_name", "project_id", F.col("f.flowId").alias("flow_id"), "position")
 
 
+#: ``fetchSchedule:<projectId>:<flowId>``; the flow id is everything after the second colon.
+SCHEDULE_KEY = r"^[^:]*:([^:]*):(.*)$"
+
+
 def parse_schedule_payloads(payloads: DataFrame) -> DataFrame:
     """One row per scheduled flow; ids come from ``fetchSchedule:<projectId>:<flowId>`` keys."""
     rows = valid_payloads(payloads, "schedule")
     latest = latest_by(rows.select("request_key", "fetched_at", "j"), ["request_key"], ["fetched_at"])
     return latest.where(F.col("j.schedule").isNotNull()).select(
-        F.split_part("request_key", F.lit(":"), F.lit(2)).try_cast("bigint").alias("project_id"),
-        F.split_part("request_key", F.lit(":"), F.lit(3)).alias("flow_id"),
+        F.regexp_extract("request_key", SCHEDULE_KEY, 1).try_cast("bigint").alias("project_id"),
+        F.regexp_extract("request_key", SCHEDULE_KEY, 2).alias("flow_id"),
         F.col("j.schedule.scheduleId").alias("schedule_id"),
         F.col("j.schedule.cronExpression").alias("cron_expression"),
         F.col("j.schedule.nextExecTime").alias("next_exec_time"))
@@ -183,7 +187,8 @@ SELECT project_name, project_id, fl.flowId AS flow_id, CAST(position AS INTEGER)
 PARSE_SCHEDULE_PAYLOADS_SQL = f"""WITH v AS (SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC) AS rn
     FROM {_valid_sql('schedule', _NEED['schedule'])}) WHERE rn = 1)
-SELECT TRY_CAST(split_part(request_key, ':', 2) AS BIGINT) AS project_id, split_part(request_key, ':', 3) AS flow_id,
+SELECT TRY_CAST(regexp_extract(request_key, '^[^:]*:([^:]*):(.*)$', 1) AS BIGINT) AS project_id,
+  regexp_extract(request_key, '^[^:]*:([^:]*):(.*)$', 2) AS flow_id,
   json_extract_string(body, '$.schedule.scheduleId') AS schedule_id,
   json_extract_string(body, '$.schedule.cronExpression') AS cron_expression,
   CAST(json_extract(body, '$.schedule.nextExecTime') AS BIGINT) AS next_exec_time
