@@ -30,9 +30,12 @@ def utc_text_from_seconds(seconds: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC for whole epoch seconds."""
     day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
     sod = F.pmod(seconds, F.lit(86400))
-    return F.format_string("%s %02d:%02d:%02d", day.cast("string"),
-                           (sod / 3600).cast("int"), (F.pmod(sod, F.lit(3600)) / 60).cast("int"),
-                           F.pmod(sod, F.lit(60)).cast("int"))
+
+    def two(v):
+        return F.lpad(v.cast("int").cast("string"), 2, "0")
+
+    return F.concat(day.cast("string"), F.lit(" "), two(F.floor(sod / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(sod, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(sod, F.lit(60))))
 
 
 def utc_text_from_millis(ms: Column, missing: str | None = "-1") -> Column:

@@ -250,3 +250,12 @@ SELECT q.project_name, q.flow_id, q.job_id, n.newest_exec_id, nk.job_id IS NOT N
 FROM req q LEFT JOIN newest n USING (project_name, flow_id)
   LEFT JOIN nk USING (project_name, flow_id, job_id)
   LEFT JOIN last_attempt la ON la.exec_id = n.newest_exec_id AND la.job_id = q.job_id"""
+
+RUN_HEALTH_DIGEST_SQL = f"""SELECT day, alert, concat_ws(chr(10),
+    'flow runs ' || strftime(day, '%Y-%m-%d'),
+    'succeeded: ' || CAST(succeeded AS VARCHAR),
+    CASE WHEN running > 0 THEN 'running: ' || CAST(running AS VARCHAR) END,
+    'not succeeded: ' || CAST(not_succeeded AS VARCHAR),
+    CASE WHEN expected IS NOT NULL THEN 'expected: ' || CAST(expected AS VARCHAR) END,
+    CASE WHEN failed_flows <> '' THEN failed_flows END) AS message
+FROM ({RUN_HEALTH_MONITOR_SQL})"""
