@@ -390,3 +390,7 @@ BULK_TEXT_EXPORT_SQL = """SELECT CAST(OrderId AS VARCHAR) AS orderid, OrderNo AS
 SOURCE_TABLE_READ_SQL = "SELECT * FROM source_orders"
 
 PROJECT_DIMENSION_REFRESH_SQL = scheduler.PROJECT_DIMENSION_SQL
+
+WAREHOUSE_SQL_QUERY_SQL = f"""WITH {runs.CURRENT_RUNS_CTE}
+SELECT project_id, DATE '1970-01-01' + CAST(floor(submit_time / 86400000) AS INTEGER) AS day, count(*) AS failed_runs
+FROM current_runs WHERE status = 70 AND submit_time >= 0 GROUP BY 1, 2"""

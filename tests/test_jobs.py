@@ -52,6 +52,11 @@ def test_dictionary_upkeep_covers_entries_and_missing_tables(spark, odd_dir):
     assert wh.table("dictionary_columns").select("table_name").distinct().count() <= live
 
 
+def test_default_caller_sql_matches_duckdb(spark, odd_dir):
+    from conftest import assert_same_rows, duck
+    assert_same_rows(loads.warehouse_sql_query(spark, odd_dir), duck(odd_dir), loads.WAREHOUSE_SQL_QUERY_SQL)
+
+
 def test_caller_sql_with_bound_arguments(spark, odd_dir):
     sql = "SELECT count(*) AS n FROM flow_runs WHERE status = :status AND project_id >= :low"
     got = loads.warehouse_sql_query(spark, odd_dir, sql=sql, args={"status": 70, "low": 0}).first().n
