@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, pages, runs, scheduler,
                                 statistics)
