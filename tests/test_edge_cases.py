@@ -233,3 +233,38 @@ def test_job_outside_the_flow_is_flagged(spark):
                                   "upstream array<string>")
     got = {r.job_id: (r.is_node, r.log_text) for r in scheduler.last_job_log(runs_df, logs_df, nodes).collect()}
     assert got == {"j1": (True, "log b"), "stray": (False, None)}
+
+
+def test_catalogs_from_each_systems_catalog_tables(spark):
+    # Made-up catalog rows for the test.
+    tbls = spark.createDataFrame([(1, 10, 100, "dwd_a"), (2, 10, 200, "tmp_empty")],
+                                 "tbl_id bigint, db_id bigint, sd_id bigint, tbl_name string")
+    sds = spark.createDataFrame([(100, 1000), (200, 2000)], "sd_id bigint, cd_id bigint")
+    cols = spark.createDataFrame([(1000, "id", "bigint", "key", 0), (1000, "v", "string", None, 1)],
+                                 "cd_id bigint, column_name string, type_name string, comment string, integer_idx int")
+    dbs = spark.createDataFrame([(10, "dw")], "db_id bigint, name string")
+    params = spark.createDataFrame([(1, "comment", "table a"), (1, "numRows", "5")],
+                                   "tbl_id bigint, param_key string, param_value string")
+    hive = catalog.catalog_hive(catalog.capture_from_metastore(tbls, sds, cols, dbs, params)).collect()
+    got = sorted((r.table_name, r.integer_idx, r.column_name, r.tbl_comment, r.layer_rank) for r in hive)
+    assert got == [("dwd_a", 0, "id", "table a", 2), ("dwd_a", 1, "v", "table a", 2),
+                   ("tmp_empty", None, None, "", 7)]
+
+    pg_tables = spark.createDataFrame([("public", "t")], "schemaname string, tablename string")
+    classes = spark.createDataFrame([(7, "t", "public")], "oid bigint, relname string, schemaname string")
+    desc = spark.createDataFrame([(7, 0, "table t"), (7, 1, "first")], "objoid bigint, objsubid int, description string")
+    attrs = spark.createDataFrame([(7, 1, "a", True, "numeric(5,2)"), (7, 2, "b", False, "date"),
+                                   (7, -1, "ctid", True, "tid")],
+                                  "attrelid bigint, attnum int, attname string, attnotnull boolean, formatted_type string")
+    pg = catalog.catalog_postgres(catalog.capture_from_pg_catalog(pg_tables, classes, desc, attrs)).collect()
+    assert [(r.integer_idx, r.column_name, r.column_type_name, r.tbl_comment) for r in pg] == [
+        (0, "a", "NUMBER(5,2)", "table t")]
+
+    info_tables = spark.createDataFrame([("app", "t_x", None)], "table_schema string, table_name string, "
+                                                                 "table_comment string")
+    info_cols = spark.createDataFrame([("app", "t_x", "Id", "int", "int(11)", None, 1)],
+                                      "table_schema string, table_name string, column_name string, data_type string, "
+                                      "column_type string, column_comment string, ordinal_position bigint")
+    my = catalog.catalog_mysql(catalog.capture_from_information_schema(info_tables, info_cols)).collect()
+    assert [(r.column_name, r.column_type_name, r.tbl_comment, r.column_comment) for r in my] == [
+        ("id", "int(11)", "", "")]
