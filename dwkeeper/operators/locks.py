@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 from dwkeeper.operators.graphs import transitive_closure
 
 
+def capture_lock_samples(locks: DataFrame, activity: DataFrame, user_tables: DataFrame) -> DataFrame:
+    """Lock samples from captured lock, session-activity and table lists.
+
+    ``locks``: snapshot_id, pid, relation, lock_mode, granted. ``activity``:
+    snapshot_id, captured_at, procpid, usename, current_query. ``user_tables``:
+    relid, schemaname, relname. Locks on non-relations keep NULL table names.
+    """
+    act = activity.select("snapshot_id", F.col("procpid").alias("pid"), "captured_at", "usename", "current_query")
+    rel = user_tables.select(F.col("relid").alias("relation"), F.col("schemaname").alias("rel_schema"),
+                             F.col("relname").alias("rel_name"))
+    return locks.join(act, ["snapshot_id", "pid"]).join(rel, "relation", "left").select(
+        "snapshot_id", "captured_at", "pid", "usename", "current_query", "relation", "rel_schema", "rel_name",
+        "lock_mode", "granted")
+
+
 def lock_blocker_report(lock_samples: DataFrame) -> DataFrame:
     """Waiter/holder pairs on the same relation within a capture, both sessions named.
 

@@ -268,3 +268,20 @@ def test_catalogs_from_each_systems_catalog_tables(spark):
     my = catalog.catalog_mysql(catalog.capture_from_information_schema(info_tables, info_cols)).collect()
     assert [(r.column_name, r.column_type_name, r.tbl_comment, r.column_comment) for r in my] == [
         ("id", "int(11)", "", "")]
+
+
+def test_lock_samples_from_captured_lists(spark):
+    # Made-up lock, session and table lists for the test.
+    lock_rows = spark.createDataFrame([(1, 10, 500, "ExclusiveLock", True), (1, 11, 500, "ShareLock", False),
+                                       (1, 11, None, "ExclusiveLock", True)],
+                                      "snapshot_id bigint, pid bigint, relation bigint, lock_mode string, granted boolean")
+    activity = spark.createDataFrame([(1, ts("2026-10-01 00:00:00"), 10, "u1", "update t"),
+                                      (1, ts("2026-10-01 00:00:00"), 11, "u2", "select t")],
+                                     "snapshot_id bigint, captured_at timestamp, procpid bigint, usename string, "
+                                     "current_query string")
+    tables = spark.createDataFrame([(500, "public", "t")], "relid bigint, schemaname string, relname string")
+    samples = locks.capture_lock_samples(lock_rows, activity, tables)
+    assert samples.count() == 3
+    pairs = locks.lock_blocker_report(samples).collect()
+    assert [(r.waiting_pid, r.blocking_pid, r.table_ref, r.waiting_query) for r in pairs] == [
+        (11, 10, "public.t", "select t")]
