@@ -54,6 +54,20 @@ def growth_lookup(requests: DataFrame, table_params: DataFrame, at) -> DataFrame
                 _zero_default(F.col("s")).alias("total_size"))
 
 
+def growth_from_history(requests: DataFrame, growth: DataFrame, at) -> DataFrame:
+    """Row and byte totals of each requested ``table_id`` recorded exactly at ``at``.
+
+    ``growth``: table_id, create_time, total_records, total_size (text as
+    stored). Several rows at that time take the larger value; no row, NULL,
+    blank or ``-1`` gives 0.
+    """
+    moment = growth.where(F.col("create_time") == instant_literal(at)).groupBy("table_id").agg(
+        F.max(stored_number(F.col("total_records"))).alias("n"), F.max(stored_number(F.col("total_size"))).alias("s"))
+    return requests.select("table_id").distinct().join(moment, "table_id", "left").select(
+        "table_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("total_records"),
+        F.coalesce("s", F.lit(0)).cast("bigint").alias("total_size"))
+
+
 def hive_tables(catalog: DataFrame) -> DataFrame:
     """Distinct (db_name, table_name) of the warehouse catalog."""
     return catalog.where(F.col("source_system") == "hive").select("db_name", "table_name").distinct()

@@ -285,3 +285,13 @@ def test_lock_samples_from_captured_lists(spark):
     pairs = locks.lock_blocker_report(samples).collect()
     assert [(r.waiting_pid, r.blocking_pid, r.table_ref, r.waiting_query) for r in pairs] == [
         (11, 10, "public.t", "select t")]
+
+
+def test_growth_history_lookup(spark):
+    growth = spark.createDataFrame([(1, ts("2026-10-20 06:00:00"), "10", ""), (1, ts("2026-10-20 06:00:00"), "12", None),
+                                    (1, ts("2026-10-19 06:00:00"), "99", "99"), (2, ts("2026-10-20 06:00:00"), "-1", "7")],
+                                   "table_id bigint, create_time timestamp, total_records string, total_size string")
+    requests = spark.createDataFrame([(1,), (2,), (3,)], "table_id bigint")
+    got = {r.table_id: (r.total_records, r.total_size)
+           for r in statistics.growth_from_history(requests, growth, "2026-10-20 06:00:00").collect()}
+    assert got == {1: (12, 0), 2: (0, 7), 3: (0, 0)}
