@@ -46,12 +46,13 @@ def growth_lookup(requests: DataFrame, table_params: DataFrame, at) -> DataFrame
     """
     moment = table_params.where((F.col("recorded_at") == instant_literal(at))
                                 & F.col("param_key").isin("numRows", "totalSize"))
+    value = stored_number(F.col("param_value"))
     pivot = moment.groupBy(F.col("db_name"), F.col("tbl_name").alias("table_name")).agg(
-        F.max(F.when(F.col("param_key") == "numRows", F.col("param_value"))).alias("n"),
-        F.max(F.when(F.col("param_key") == "totalSize", F.col("param_value"))).alias("s"))
+        F.max(F.when(F.col("param_key") == "numRows", value)).alias("n"),
+        F.max(F.when(F.col("param_key") == "totalSize", value)).alias("s"))
     return requests.select("db_name", "table_name").distinct().join(pivot, ["db_name", "table_name"], "left") \
-        .select("db_name", "table_name", _zero_default(F.col("n")).alias("total_records"),
-                _zero_default(F.col("s")).alias("total_size"))
+        .select("db_name", "table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("total_records"),
+                F.coalesce("s", F.lit(0)).cast("bigint").alias("total_size"))
 
 
 def growth_from_history(requests: DataFrame, growth: DataFrame, at) -> DataFrame:
@@ -73,6 +74,8 @@ def hive_tables(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("source_system") == "hive").select("db_name", "table_name").distinct()
 
 
+_NUMBER = "CASE WHEN TRY_CAST(trim({v}) AS BIGINT) = -1 THEN NULL ELSE TRY_CAST(trim({v}) AS BIGINT) END"
+
 _WHOLE = ("coalesce(CASE WHEN TRY_CAST(trim({v}) AS BIGINT) = -1 THEN NULL "
           "ELSE TRY_CAST(trim({v}) AS BIGINT) END, 0)")
 
@@ -86,8 +89,8 @@ FROM latest GROUP BY tbl_id, recorded_at"""
 
 GROWTH_LOOKUP_SQL = f"""WITH req AS (SELECT DISTINCT db_name, table_name FROM catalog_columns WHERE source_system = 'hive'),
 p AS (SELECT db_name, tbl_name AS table_name,
-        max(CASE WHEN param_key = 'numRows' THEN param_value END) AS n,
-        max(CASE WHEN param_key = 'totalSize' THEN param_value END) AS s
+        max(CASE WHEN param_key = 'numRows' THEN {_NUMBER.format(v='param_value')} END) AS n,
+        max(CASE WHEN param_key = 'totalSize' THEN {_NUMBER.format(v='param_value')} END) AS s
       FROM table_params WHERE recorded_at = TIMESTAMPTZ '{DEFAULT_RUN.growth_at}+00' GROUP BY ALL)
-SELECT r.db_name, r.table_name, {_WHOLE.format(v='p.n')} AS total_records, {_WHOLE.format(v='p.s')} AS total_size
+SELECT r.db_name, r.table_name, coalesce(p.n, 0) AS total_records, coalesce(p.s, 0) AS total_size
 FROM req r LEFT JOIN p USING (db_name, table_name)"""
