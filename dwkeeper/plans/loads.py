@@ -336,6 +336,12 @@ def store_flows_due(wh: Warehouse, due: DataFrame, table: str = "flows_due") ->
                                                      "next_execution_time")
 
 
+def flows_due_tomorrow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Flows due the day after each schedule-page capture, stored by due day and read back."""
+    due = pages.flows_due_next_day(load_table(spark, tables_dir, "scheduler_pages"))
+    return store_flows_due(Warehouse.fresh(spark, "due"), due)
+
+
 def warehouse_sql_query(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN,
                         sql: str | None = None, args: dict | None = None) -> DataFrame:
     """Run caller SQL with bound named arguments over the stored tables (registered as views).
