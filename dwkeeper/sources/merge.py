@@ -94,7 +94,7 @@ def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str
     return touched
 
 
-def read_buckets(spark: SparkSession, target: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
+def read_partitions(spark: SparkSession, target: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
     """Rows of the merged table in the given partitions (the partition column kept)."""
     current = _read_target(spark, target, schema)
     return current.join(F.broadcast(touched), BUCKET, "left_semi")
@@ -103,13 +103,13 @@ def read_buckets(spark: SparkSession, target: str, schema: T.StructType, touched
 MARKER = "_marker"
 
 
-def refresh_summary(rows_in_buckets: DataFrame, touched: DataFrame, summary_target: str) -> None:
-    """Replace the summary partitions of the touched partitions with ``rows_in_buckets`` (which hold ``_part``).
+def refresh_summary(rows_in_parts: DataFrame, touched: DataFrame, summary_target: str) -> None:
+    """Replace the summaries of the touched partitions with ``rows_in_parts`` (which hold ``_part``).
 
     Every touched partition gets a marker row, so one whose summary became
     empty is still rewritten instead of keeping its old rows.
     """
-    data = rows_in_buckets.withColumn(MARKER, F.lit(False))
+    data = rows_in_parts.withColumn(MARKER, F.lit(False))
     markers = touched.select(BUCKET, F.lit(True).alias(MARKER))
     full = data.unionByName(markers, allowMissingColumns=True)
     full.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

@@ -4,15 +4,16 @@ Each stream reads a table's files as they arrive (declared schema, any number
 of files per trigger) and handles every micro-batch with ``foreachBatch``:
 
 * the batch is merged into a keyed state table (newest version per key wins,
-  exact repeats collapse) -- see :mod:`dwkeeper.sources.merge`;
-* summaries are recomputed only for the hash buckets the batch touched and
-  replace those buckets' summary partitions.
+  exact repeats collapse), partitioned by a value derived from the key such as
+  an id block or a date -- see :mod:`dwkeeper.sources.merge`;
+* summaries are recomputed only for the state partitions the batch touched
+  and replace those partitions' summaries.
 
 Both steps are pure functions of the stored state, so a micro-batch that is
 replayed after a failure rewrites the same partitions; with the checkpoint,
 a stopped stream resumes without loss or double counting. Because a run can
-change outcome after it was first seen, outcome counts must retract old
-buckets; recounting touched buckets does that, which an append-only
+change outcome after it was first seen, outcome counts must retract its old
+outcome; recounting touched partitions does that, which an append-only
 watermarked aggregation cannot. Rows arriving any time late are counted.
 """
 
@@ -111,7 +112,7 @@ def merge_run_state(batch: DataFrame, paths: StreamPaths) -> DataFrame:
 def outcome_counts_handler(paths: StreamPaths, schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = merge_run_state(batch, paths)
-        state = merge.read_buckets(batch.sparkSession, paths.table("run_state"), schema, touched)
+        state = merge.read_partitions(batch.sparkSession, paths.table("run_state"), schema, touched)
         counts = state.groupBy(merge.BUCKET, utc_date_from_millis(F.col("submit_time")).alias("day"),
                                run_bucket(F.col("status")).alias("bucket")).agg(F.count(F.lit(1)).alias("runs"))
         merge.refresh_summary(counts, touched, paths.table("outcome_counts"))
@@ -136,7 +137,7 @@ def run_outcomes_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths
 def failure_windows_handler(paths: StreamPaths, schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = merge_run_state(batch, paths)
-        state = merge.read_buckets(batch.sparkSession, paths.table("run_state"), schema, touched)
+        state = merge.read_partitions(batch.sparkSession, paths.table("run_state"), schema, touched)
         hour = F.timestamp_millis(F.floor(F.col("submit_time") / F.lit(3_600_000)) * F.lit(3_600_000))
         failures = state.where(F.col("status") == FAILED).groupBy(
             merge.BUCKET, "project_id", "flow_id", hour.alias("window_start")).agg(F.count(F.lit(1)).alias("failures"))
@@ -187,7 +188,7 @@ def lock_capture_handler(paths: StreamPaths, schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
         block = merge.id_block("snapshot_id", LOCK_CAPTURE_BLOCK)
         touched = merge.merge_latest(batch, paths.table("lock_rows"), list(schema.names), [], block)
-        rows = merge.read_buckets(batch.sparkSession, paths.table("lock_rows"), schema, touched)
+        rows = merge.read_partitions(batch.sparkSession, paths.table("lock_rows"), schema, touched)
         summary = summarize_captures(rows.drop(merge.BUCKET)).withColumn(merge.BUCKET, block)
         merge.refresh_summary(summary, touched, paths.table("lock_summary"))
     return handle
