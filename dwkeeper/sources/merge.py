@@ -89,7 +89,9 @@ def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str
         merged = materialize(merged, "merge-result")
     else:
         merged = incoming
-    merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    # Rebalance keeps each partition's rows together for few output files,
+    # while adaptive execution splits a partition that is too large.
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(BUCKET).parquet(target)
     return touched
 
@@ -112,7 +114,7 @@ def refresh_summary(rows_in_parts: DataFrame, touched: DataFrame, summary_target
     data = rows_in_parts.withColumn(MARKER, F.lit(False))
     markers = touched.select(BUCKET, F.lit(True).alias(MARKER))
     full = data.unionByName(markers, allowMissingColumns=True)
-    full.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    full.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(BUCKET).parquet(summary_target)
 
 

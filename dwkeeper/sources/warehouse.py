@@ -142,7 +142,7 @@ class Warehouse:
 
     def overwrite_partitions(self, table: str, df: DataFrame, partition_cols: list[str]) -> None:
         """Write ``df`` partitioned by its own values, replacing only the partitions it holds."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*partition_cols).parquet(self.location(table))
 
     def read_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
