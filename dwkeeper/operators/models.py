@@ -117,11 +117,13 @@ def run_failure_classifier(runs: DataFrame, cutoff: str) -> DataFrame:
 
 # --- run-time forecast ---------------------------------------------------------------
 
-def run_duration_forecast(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def run_duration_forecast(runs: DataFrame, accuracy: int = 10_000, as_of=None) -> DataFrame:
     """Forecast the finish of runs still running from the flow's typical successful run time.
 
     The typical time is the flow's median successful duration; flows without
     history fall back to their project's median, then to the overall median.
+    With ``as_of``, a run is ``overdue`` once it has run longer than the
+    90th percentile of its flow's successful runs.
     """
     ok = runs.where((F.col("status") == SUCCEEDED) & (F.col("start_time") > 0) & (F.col("end_time") > 0)) \
         .select("project_id", "flow_id", ((F.col("end_time") - F.col("start_time")) / F.lit(1000.0)).alias("d"))
@@ -137,7 +139,9 @@ def run_duration_forecast(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     basis = F.when(F.col("fq").isNotNull(), F.lit("flow")).when(F.col("pq").isNotNull(), F.lit("project")) \
         .otherwise(F.lit("overall"))
     end_ms = (F.col("start_time") + F.round(q[0] * F.lit(1000.0))).cast("bigint")
+    overdue = F.lit(None).cast("boolean") if as_of is None else \
+        (F.lit(epoch_millis(as_of)) - F.col("start_time") > q[1] * F.lit(1000.0))
     return j.select("exec_id", "project_id", "flow_id", "start_time", q[0].alias("expected_s"),
                     q[1].alias("p90_s"), end_ms.alias("forecast_end_time"),
                     utc_text_from_millis(end_ms, missing=None).alias("forecast_end_text"), basis.alias("basis"),
-                    F.coalesce("history_runs", F.lit(0)).alias("history_runs"))
+                    F.coalesce("history_runs", F.lit(0)).alias("history_runs"), overdue.alias("overdue"))

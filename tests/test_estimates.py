@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -105,3 +106,14 @@ def test_count_anomalies_flag_zero_counts(spark):
 def test_sketch_columns(spark, odd_dir):
     cur = runs.current_runs(load_table(spark, odd_dir, "flow_runs"))
     assert sketches.run_duration_quantiles(cur).columns == ["project_id", "flow_id", "runs", "p50_s", "p90_s", "p99_s"]
+
+
+def test_forecast_flags_overdue_runs(spark):
+    base = 1_790_000_000_000
+    rows = [(i, 1, "f", 50, base + i * 10_000_000, base + i * 10_000_000 + 60_000) for i in range(1, 21)]
+    rows += [(100, 1, "f", 30, base + 900_000_000, -1), (101, 1, "f", 30, base + 1_000_000_000 - 30_000, -1)]
+    df = spark.createDataFrame(rows, "exec_id bigint, project_id bigint, flow_id string, status int, "
+                                     "start_time bigint, end_time bigint")
+    as_of = dt.datetime.fromtimestamp((base + 1_000_000_000) / 1000, dt.timezone.utc)
+    got = {r.exec_id: (r.expected_s, r.overdue, r.basis) for r in models.run_duration_forecast(df, as_of=as_of).collect()}
+    assert got == {100: (60.0, True, "flow"), 101: (60.0, False, "flow")}
