@@ -17,6 +17,13 @@ from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs
 from dwkeeper.sources.tables import load_table
 
 
+def _runs_started_on_day(spark: SparkSession, tables_dir: str, run: RunConfig, *keep: str) -> DataFrame:
+    """Current runs started on the monitored day (only executions touching the day are reduced)."""
+    if run.current_runs_path:
+        return runs.started_on(_runs(spark, tables_dir, run, *keep), run.day)
+    return runs.current_runs_started_on(load_table(spark, tables_dir, "flow_runs"), run.day, keep or None)
+
+
 def _runs(spark: SparkSession, tables_dir: str, run: RunConfig, *keep: str) -> DataFrame:
     """Current runs with only the columns ``keep`` (plus id and fetch order) read from storage.
 
@@ -40,7 +47,8 @@ def decode_runs(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_R
 
 def latest_run_per_flow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Latest run of each flow among runs started on the monitored day."""
-    return runs.latest_run_per_flow(_runs(spark, tables_dir, run, "flow_id", "project_id", "start_time"), run.day)
+    return runs.latest_run_per_flow(_runs_started_on_day(spark, tables_dir, run, "flow_id", "project_id",
+                                                         "start_time"), run.day)
 
 
 def recent_flow_runs(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -328,7 +336,7 @@ def missed_schedules(spark: SparkSession, tables_dir: str, run: RunConfig = DEFA
 def run_health_monitor(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The monitored day's run health against the flows expected that day."""
     pg = _pages(spark, tables_dir)
-    return scheduler.run_health(_runs(spark, tables_dir, run, "flow_id", "project_id", "start_time"),
+    return scheduler.run_health(_runs_started_on_day(spark, tables_dir, run, "flow_id", "project_id", "start_time"),
                                 pages.flows_due_next_day(pg), pg, run.day)
 
 

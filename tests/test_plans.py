@@ -47,3 +47,8 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
 def test_current_runs_aggregate_partially(spark, sf_dir):
     plan = _plan(reports.decode_runs(spark, sf_dir))
     assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2
+
+
+def test_day_filter_of_latest_runs_reaches_the_scan(spark, sf_dir):
+    plan = _plan(reports.latest_run_per_flow(spark, sf_dir))
+    assert "GreaterThanOrEqual(start_time" in plan and "LessThan(start_time" in plan
