@@ -117,3 +117,20 @@ def test_forecast_flags_overdue_runs(spark):
     as_of = dt.datetime.fromtimestamp((base + 1_000_000_000) / 1000, dt.timezone.utc)
     got = {r.exec_id: (r.expected_s, r.overdue, r.basis) for r in models.run_duration_forecast(df, as_of=as_of).collect()}
     assert got == {100: (60.0, True, "flow"), 101: (60.0, False, "flow")}
+
+
+def test_weekend_dips_are_not_anomalies(spark):
+    start = dt.date(2026, 8, 3)
+    rows = []
+    for i in range(42):
+        day = start + dt.timedelta(days=i)
+        cnt = 200 if day.weekday() >= 5 else 1000
+        rows.append(("t", day, cnt, dt.datetime.combine(day, dt.time(1), dt.timezone.utc)))
+    rows.append(("t", start + dt.timedelta(days=42), 200, dt.datetime.combine(start + dt.timedelta(days=42),
+                                                                               dt.time(1), dt.timezone.utc)))
+    df = spark.createDataFrame(rows, "table_name string, statistics_date date, table_cnt bigint, "
+                                     "create_time timestamp").withColumn("table_desc", F.lit(None).cast("string"))
+    flagged = models.count_anomaly_model(df).where("is_anomaly").collect()
+    # Weekends after the first weeks are expected; the last (a Monday at weekend level) is flagged.
+    assert [str(r.statistics_date) for r in flagged if r.statistics_date >= start + dt.timedelta(days=28)] == [
+        str(start + dt.timedelta(days=42))]
