@@ -37,9 +37,9 @@ def count_anomaly_model(table_counts: DataFrame, history_days: int = 28, min_his
     flagged every weekend (the spread is then that weekday's too). A day is an
     anomaly when at least ``min_history`` earlier days exist and its log count
     is more than ``threshold`` spreads from the expected level (the spread is
-    at least ``min_spread``, about
-    5 %), or when its count is zero. Zero-count days are left out of the
-    pattern so one failed load does not hide the next anomaly.
+    at least ``min_spread``, about 5 %), or when its count is zero. Zero-count
+    days are left out of the pattern so one failed load does not hide the
+    next anomaly.
     """
     latest = latest_count(table_counts).select("table_name", "statistics_date", "table_cnt")
     x = F.log1p(F.col("table_cnt").cast("double"))
