@@ -72,21 +72,27 @@ def started_on(runs: DataFrame, day) -> DataFrame:
     return runs.where((F.col("start_time") >= F.lit(start)) & (F.col("start_time") < F.lit(start + MS_PER_DAY)))
 
 
-def current_runs_started_on(flow_runs: DataFrame, day, keep: list[str] | tuple | None = None) -> DataFrame:
-    """Current runs whose start falls on ``day``, reducing only the executions that can qualify.
+def current_runs_within(flow_runs: DataFrame, column: str, lo_ms: int, hi_ms: int,
+                        keep: list[str] | tuple | None = None) -> DataFrame:
+    """Current runs whose ``column`` (an epoch-ms time) lies in ``[lo_ms, hi_ms)``, reducing only candidates.
 
-    An execution qualifies only if some fetched row of it starts on the day
-    (its current row does), so the start-time filter is pushed to the scan
+    An execution qualifies only if some fetched row of it has the time in
+    range (its current row does), so the range filter is pushed to the scan
     to find those executions, all their rows are kept with a semi-join, and
     only they are reduced to their current row. The result is exact; the
     reduction no longer shuffles the whole history. Adaptive execution turns
-    the semi-join into a broadcast when the day's executions are few.
+    the semi-join into a broadcast when the candidates are few.
     """
-    start = epoch_millis(str(as_date(day)))
-    in_day = (F.col("start_time") >= F.lit(start)) & (F.col("start_time") < F.lit(start + MS_PER_DAY))
-    candidates = flow_runs.where(in_day).select("exec_id").distinct()
+    in_range = (F.col(column) >= F.lit(lo_ms)) & (F.col(column) < F.lit(hi_ms))
+    candidates = flow_runs.where(in_range).select("exec_id").distinct()
     rows = flow_runs.join(candidates, "exec_id", "left_semi")
-    return started_on(current_runs(rows, keep), day)
+    return current_runs(rows, keep).where(in_range)
+
+
+def current_runs_started_on(flow_runs: DataFrame, day, keep: list[str] | tuple | None = None) -> DataFrame:
+    """Current runs whose start falls on the UTC ``day`` (see :func:`current_runs_within`)."""
+    start = epoch_millis(str(as_date(day)))
+    return current_runs_within(flow_runs, "start_time", start, start + MS_PER_DAY, keep)
 
 
 def latest_run_per_flow(runs: DataFrame, day) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwkeeper.config import DEFAULT_RUN, RunConfig
+from dwkeeper.functions.times import MS_PER_DAY, epoch_millis
 from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs, pages, partitions, payloads,
                                 runs, scheduler, statistics)
 from dwkeeper.sources.tables import load_table
@@ -328,9 +329,23 @@ def flows_due_tomorrow(spark: SparkSession, tables_dir: str, run: RunConfig = DE
 
 
 def missed_schedules(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Due flows with no run submitted on their due day."""
-    return scheduler.missed_schedules(pages.flows_due_next_day(_pages(spark, tables_dir)),
-                                      _runs(spark, tables_dir, run, "flow_id", "submit_time"))
+    """Due flows with no run submitted on their due day.
+
+    Only runs submitted within the span of due days can match, so only
+    executions with a fetched row in that span are reduced to their current
+    row (the span's two bounds are the only values brought to the driver).
+    """
+    due = pages.flows_due_next_day(_pages(spark, tables_dir))
+    if run.current_runs_path:
+        return scheduler.missed_schedules(due, _runs(spark, tables_dir, run, "flow_id", "submit_time"))
+    span = due.agg(F.min("due_day").alias("lo"), F.max("due_day").alias("hi")).first()
+    if span["lo"] is None:
+        return due.select("due_day", "flow_id", "next_execution_time")
+    lo = epoch_millis(str(span["lo"]))
+    hi = epoch_millis(str(span["hi"])) + MS_PER_DAY
+    submitted = runs.current_runs_within(load_table(spark, tables_dir, "flow_runs"), "submit_time", lo, hi,
+                                        ["flow_id", "submit_time"])
+    return scheduler.missed_schedules(due, submitted)
 
 
 def run_health_monitor(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
