@@ -64,8 +64,13 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
 
 
 def valid_payloads(payloads: DataFrame, kind: str) -> DataFrame:
-    """Distinct payloads of one kind whose body is usable, parsed into column ``j``."""
-    rows = payloads.where(F.col("kind") == kind).select("request_key", "fetched_at", "body").distinct()
+    """Payloads of one kind whose body is usable, parsed into column ``j``.
+
+    Repeated payload rows are not removed here: every parser keeps one
+    version per key (execution, project, flow or request) afterwards, which
+    collapses repeats without shuffling whole response bodies.
+    """
+    rows = payloads.where(F.col("kind") == kind).select("request_key", "fetched_at", "body")
     return rows.where(payload_problem(F.lit(kind), F.col("body")).isNull()) \
         .withColumn("j", F.from_json("body", SCHEMAS[kind]))
 
