@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. ``run`` writes them to the shared
-work folder in between, so a lost executor repeats part of one stage at most.
+work folder in between, so a lost executor repeats part of one stage at most. All stages but the
+last return ``COLUMNS``; other columns are left out, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,25 +20,29 @@ from dwkeeper.sources.scratch import materialize
 from dwkeeper.sources.tables import load_table
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return judge(materialize(with_measures(docs), "measures")).where("kept").select(*docs.columns)
+    return judge(materialize(with_measures(docs.select(COLUMNS)), "measures")).where("kept").select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of rows that share its id."""
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").select(
+        COLUMNS).dropDuplicates(["doc_id"])
 
 
 def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in angle brackets."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return mask_personal_data(docs.select(COLUMNS)).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of words."""
-    return repeat_copies(mix(docs)).select(*docs.columns)
+    return repeat_copies(mix(docs.select(COLUMNS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Kinds whose spans depend on the span alone, then those that this module adds.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -121,5 +122,5 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     columns pass through; one named ``pii_spans`` is replaced.
     """
     documents = documents.drop("pii_spans")
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(_run, f"{fields}, pii_spans array<struct<start: long, end: long, kind: string>>")
+    spans = T.StructType.fromDDL("pii_spans array<struct<start: long, end: long, kind: string>>")
+    return documents.mapInArrow(_run, T.StructType([*documents.schema.fields, *spans.fields]))

@@ -16,12 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwkeeper.llm.words import text_bytes, windows, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURE_FIELDS = ", ".join(f"{m} long" for m in MEASURES)
 
 
 def _count_bytes(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -79,8 +79,8 @@ def with_measures(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, measure(batch["text"])], [*batch.schema.names, "measures"])
 
     documents = documents.drop("measures")
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(run, f"{fields}, measures struct<{MEASURE_FIELDS.replace(' long', ': long')}>")
+    measures = T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])
+    return documents.mapInArrow(run, T.StructType([*documents.schema.fields, T.StructField("measures", measures)]))
 
 
 def base_failed(m: Column) -> Column:

@@ -118,12 +118,15 @@ def learn(labelled: DataFrame, sample: int = 20_000, support: int = 8, entries:
 
     A word beginning enters when it stands in toxic documents after at least ``support``
     different words, so that the wording of one much-copied document doesn't, and is far rarer
-    in others. At most ``entries`` enter, the strongest first.
+    in others. At most ``entries`` enter, the strongest first. Without toxic rows the lexicon is
+    empty and every document scores low.
     """
     rows = materialize(labelled.where("toxic is not null").select("text", "toxic").withColumn(
         "draw", F.xxhash64("text")).orderBy("draw").limit(sample), "labelled")
     rows = rows.repartition(max(1, rows.count() // 500)).select("text", "toxic")
     size = {bool(r["toxic"]): r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if not size.get(True):
+        return Lexicon({})
     bad, fine = rows.where("toxic = 1").select("text"), rows.where("toxic = 0").select("text")
     seen = bad.mapInArrow(_settings, "word string, before string").distinct().groupBy("word").count().where(
         F.col("count") >= support).orderBy(F.desc("count"), "word").limit(20 * entries)
