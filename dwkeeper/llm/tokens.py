@@ -24,7 +24,8 @@ class _Pieces(dict):
 
     def __init__(self, tokenizer: Tokenizer, most: int, longest: int):
         super().__init__()
-        self.tokenizer, self.most, self.longest = tokenizer, most, longest
+        self.tokenizer, self.most, self.longest = tokenizer, most // 2, longest
+        self.older: dict[str, bytes] = {}
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.lowers = self.normalize("A") == "a"
@@ -38,7 +39,9 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _Irregular
-        if _LATIN.fullmatch(piece):
+        if piece in self.older:
+            ids = self.older.pop(piece)
+        elif _LATIN.fullmatch(piece):
             word = self.lead + (piece.lower() if self.lowers else piece).translate(self.spelling)
             ids = _packed([token.id for token in self.tokenizer.model.tokenize(word)])
         elif piece[-1] in _ENDS and _LATIN.fullmatch(piece, 0, len(piece) - 1):
@@ -47,6 +50,7 @@ class _Pieces(dict):
             ids = self.encode(" " + piece)
         if len(piece) <= self.longest:
             if len(self) >= self.most:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
