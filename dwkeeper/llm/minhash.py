@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwkeeper.llm.components import connected_components
-from dwkeeper.llm.words import mix, shingle_sets
+from dwkeeper.llm.words import by_size, mix, shingle_sets
 from dwkeeper.sources.scratch import materialize
 
 #: A pair at a similarity of 0.85 shares none of 32 bands of 8 bins once in 26,000 times.
@@ -54,7 +54,7 @@ def _set_id(shingles: np.ndarray) -> bytes:
 
 def _sign(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             sets, at = shingle_sets(batch["text"], width)
             each = [sets[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays([
@@ -66,7 +66,7 @@ def _sign(width: int):
 
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             sets, at = shingle_sets(batch["text"], width)
             each = [sets[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in each], pa.binary()),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwkeeper.llm.tokens import encoder
-from dwkeeper.llm.words import word_hashes
+from dwkeeper.llm.words import by_size, word_hashes
 from dwkeeper.sources.scratch import materialize
 
 FEATURES, AXES, BITS = 256, 3, 16
@@ -65,7 +65,7 @@ def curve_positions(texts: pa.Array) -> np.ndarray:
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_size(batches):
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"],
                                "position": pa.array(curve_positions(batch["text"]), pa.int64())})
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dwkeeper.llm.words import text_bytes, windows, word_hashes
+from dwkeeper.llm.words import by_size, text_bytes, windows, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -75,7 +75,7 @@ def measure(texts: pa.Array) -> pa.StructArray:
 def with_measures(documents: DataFrame) -> DataFrame:
     """``documents`` with a struct column ``measures``; one of that name is replaced."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, measure(batch["text"])], [*batch.schema.names, "measures"])
 
     documents = documents.drop("measures")

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 #: Letters that are stable under normalization and lower-cased one by one.
 _LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_ENDS = frozenset(".,;:!?")
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 class _Irregular(Exception):
@@ -20,18 +20,21 @@ class _Irregular(Exception):
 
 
 class _Pieces(dict):
-    """Little-endian 32-bit ids of ``" " + piece``, filled as pieces appear."""
+    """Little-endian 32-bit ids of ``space + piece``, filled as pieces appear."""
 
-    def __init__(self, tokenizer: Tokenizer, most: int, longest: int):
+    def __init__(self, tokenizer: Tokenizer, space: str, most: int, longest: int):
         super().__init__()
-        self.tokenizer, self.most, self.longest = tokenizer, most // 2, longest
+        self.tokenizer, self.space, self.most, self.longest = tokenizer, space, most // 2, longest
         self.older: dict[str, bytes] = {}
+        #: Ids of pieces that follow a line end or start a text.
+        self.starts = self if not space else _Pieces(tokenizer, "", most // 4, longest)
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self.lowers = self.normalize("A") == "a"
-        self.lead = spell(self.normalize(" a"))[0][0][:-1]
-        letters = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(192, 256)) if chr(c).isalpha()]
-        self.spelling = str.maketrans({c: spell(self.normalize(c))[0][0] for c in letters if not c.isascii()})
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.lowers = normalize("A") == "a"
+        self.lead = spell(normalize(f"{space}a"))[0][0][:-1]
+        letters = [chr(c) for c in range(192, 256) if chr(c).isalpha()]
+        self.spelling = str.maketrans({c: spell(normalize(c))[0][0] for c in letters})
+        self.ends = {mark: self.encode(mark) for mark in ".,;:!?\n"}
 
     def encode(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -44,10 +47,13 @@ class _Pieces(dict):
         elif _LATIN.fullmatch(piece):
             word = self.lead + (piece.lower() if self.lowers else piece).translate(self.spelling)
             ids = _packed([token.id for token in self.tokenizer.model.tokenize(word)])
-        elif piece[-1] in _ENDS and _LATIN.fullmatch(piece, 0, len(piece) - 1):
-            ids = self[piece[:-1]] + self.end(piece[-1])
+        elif piece[-1] in self.ends and _LATIN.fullmatch(piece, 0, len(piece) - 1):
+            ids = self[piece[:-1]] + self.ends[piece[-1]]
+        elif _LINE_END.search(piece):
+            before, after = _LINE_END.split(piece, maxsplit=1)
+            return self[before] + self.ends["\n"] + self.starts[after]
         else:
-            ids = self.encode(" " + piece)
+            ids = self.encode(self.space + piece)
         if len(piece) <= self.longest:
             if len(self) >= self.most:
                 self.older = dict(self)
@@ -55,12 +61,6 @@ class _Pieces(dict):
             self[piece] = ids
         return ids
 
-    @lru_cache(maxsize=None)
-    def end(self, mark: str) -> bytes:
-        return self.encode(mark)
-
-    __hash__ = object.__hash__
-
 
 def _packed(ids: list[int]) -> bytes:
     ids = array("I", ids)
@@ -73,13 +73,13 @@ class Encoder:
     """Encodes texts exactly as the tokenizer in ``path`` does without added special tokens.
 
     For byte-level word BPE. A single space between two other characters always starts a new
-    token there, so what lies between such spaces is encoded on its own and remembered; a word
-    of Latin letters needs only the merges. ``most`` bounds the pieces that are remembered, not
+    token there, and a single line end is one of its own or none, so what lies between them is
+    encoded on its own and remembered; a word of Latin letters needs only the merges. ``most`` bounds the pieces that are remembered, not
     those that are encoded.
     """
 
     def __init__(self, path: str, most: int = 1_200_000, longest: int = 40):
-        self.pieces = _Pieces(Tokenizer.from_file(path), most, longest)
+        self.pieces = _Pieces(Tokenizer.from_file(path), " ", most, longest)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
@@ -87,9 +87,7 @@ class Encoder:
             return b""
         first, *rest = text.split(" ")
         try:
-            if not first or first[-1].isspace():
-                raise _Irregular
-            return self.pieces.encode(first) + b"".join(map(self.pieces.__getitem__, rest))
+            return self.pieces.starts[first] + b"".join(map(self.pieces.__getitem__, rest))
         except _Irregular:
             first, *rest = _GAP.split(text)
             return self.pieces.encode(first) + b"".join([

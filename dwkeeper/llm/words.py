@@ -8,10 +8,14 @@ is made for a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -36,6 +40,19 @@ def _is_space(data: np.ndarray) -> np.ndarray:
     return ((data - np.uint8(9)) < 5) | (data == 32)
 
 
+def by_size(batches: Iterator[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in pieces of about ``most`` bytes of ``text``, one row at least.
+
+    Array work on a piece then needs a small multiple of that, or of one long text, in memory.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        piece = np.cumsum(sizes) // most
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield batch.slice(begin, end - begin)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the offset of each text in them; null counts as empty."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
