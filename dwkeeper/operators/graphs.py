@@ -15,30 +15,29 @@ from pyspark.sql import functions as F
 from dwkeeper.sources.scratch import materialize
 
 
-def transitive_closure(edges: DataFrame, group: list[str], src: str = "a", dst: str = "b",
-                       max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, group: list[str], src: str = "a", dst: str = "b") -> DataFrame:
     """All (group, a, b) with a path a -> ... -> b of one or more edges.
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge, so every path is joined once.
+    Each round joins the pairs it found last with all pairs so far, so paths
+    double in length and a graph of depth n takes about log n rounds.
     """
-    e = materialize(edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).distinct(), "edges")
-    reach = e
-    frontier = e
-    for _ in range(max_rounds):
-        step = frontier.alias("f").join(e.alias("e"), [*[F.col(f"f.{g}") == F.col(f"e.{g}") for g in group],
-                                                       F.col("f.b") == F.col("e.a")]) \
-            .select(*[F.col(f"f.{g}").alias(g) for g in group], F.col("f.a").alias("a"), F.col("e.b").alias("b"))
-        new = materialize(step.distinct().join(reach, [*group, "a", "b"], "left_anti"), "closure")
-        if new.isEmpty():
-            break
+    reach = materialize(edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).distinct(), "edges")
+    newest = reach
+
+    def join(first: DataFrame, second: DataFrame) -> DataFrame:
+        return first.withColumnRenamed("b", "via").join(
+            second.withColumnRenamed("a", "via"), [*group, "via"]).select(*group, "a", "b")
+
+    while True:
+        found = join(newest, reach).unionByName(join(reach, newest)).distinct()
+        newest = materialize(found.join(reach, [*group, "a", "b"], "left_anti"), "closure")
+        if newest.isEmpty():
+            return reach
         # Every part of the union is already written, so the plan stays a union of file scans.
-        reach = reach.unionByName(new)
-        frontier = new
-    return reach
+        reach = reach.unionByName(newest)
 
 
-def dependency_levels(nodes: DataFrame, edges: DataFrame, group: list[str], max_rounds: int = 10_000) -> DataFrame:
+def dependency_levels(nodes: DataFrame, edges: DataFrame, group: list[str]) -> DataFrame:
     """Depth of each node: 0 without upstream, else 1 + the deepest upstream.
 
     ``nodes`` has ``group`` + ``job``; ``edges`` has ``group`` + ``up``, ``job``
@@ -49,7 +48,7 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, group: list[str], max_
     n = nodes.select(*group, "job").distinct()
     assigned = materialize(n.join(e.select(*group, "job"), [*group, "job"], "left_anti")
                            .withColumn("level", F.lit(0)), "levels")
-    for _ in range(max_rounds):
+    while True:
         ups = e.join(assigned.select(*group, F.col("job").alias("up"), F.col("level").alias("up_level")),
                      [*group, "up"], "left")
         ready = ups.groupBy(*group, "job").agg(

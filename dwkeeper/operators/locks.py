@@ -51,31 +51,43 @@ def lock_blocker_report(lock_samples: DataFrame) -> DataFrame:
         (F.col("waiting_pid") == F.col("blocking_pid")).alias("is_self"))
 
 
-def blocking_pids(report: DataFrame) -> DataFrame:
+def blocking_pairs(lock_samples: DataFrame) -> DataFrame:
+    """Distinct (capture, relation, waiting_pid, blocking_pid) of different sessions, without their queries."""
+    on_relation = lock_samples.where(F.col("relation").isNotNull())
+    waiting = on_relation.where(~F.col("granted")).select(
+        "snapshot_id", "relation", F.col("pid").alias("waiting_pid")).distinct()
+    holding = on_relation.where("granted").select(
+        "snapshot_id", "relation", F.col("pid").alias("blocking_pid")).distinct()
+    return waiting.join(holding, ["snapshot_id", "relation"]).where("waiting_pid <> blocking_pid")
+
+
+def blocking_pids(lock_samples: DataFrame) -> DataFrame:
     """Distinct sessions holding a lock that another session awaits, per capture."""
-    return report.where(~F.col("is_self")).select("snapshot_id", "blocking_pid").distinct()
+    return blocking_pairs(lock_samples).select("snapshot_id", "blocking_pid").distinct()
 
 
 def snapshot_times(lock_samples: DataFrame) -> DataFrame:
-    """Capture time of each capture (the earliest if its rows differ)."""
-    return lock_samples.groupBy("snapshot_id").agg(F.min("captured_at").alias("captured_at"))
+    """First and last capture time of each capture; ``captured_at`` is the first."""
+    return lock_samples.groupBy("snapshot_id").agg(
+        F.min("captured_at").alias("captured_at"), F.max("captured_at").alias("last_captured_at"))
 
 
 def lock_wait_by_table(lock_samples: DataFrame) -> DataFrame:
     """Contention per relation over all captures: waits, sessions, pairs, first and last seen."""
-    pairs = lock_blocker_report(lock_samples).where(~F.col("is_self"))
-    timed = pairs.join(snapshot_times(lock_samples), "snapshot_id")
-    return timed.groupBy("relation").agg(
-        F.max("table_ref").alias("table_ref"),
+    waits = blocking_pairs(lock_samples).join(snapshot_times(lock_samples), "snapshot_id").groupBy("relation").agg(
         F.count_distinct("snapshot_id").alias("snapshots"),
         F.count_distinct("snapshot_id", "waiting_pid").alias("waiting_sessions"),
         F.count_distinct("snapshot_id", "waiting_pid", "blocking_pid").alias("pairs"),
-        F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"))
+        F.min("captured_at").alias("first_seen"), F.max("last_captured_at").alias("last_seen"))
+    names = lock_samples.where(~F.col("granted") & F.col("relation").isNotNull()).groupBy("relation").agg(
+        F.max(F.concat("rel_schema", F.lit("."), "rel_name")).alias("table_ref"))
+    return waits.join(names, "relation").select(
+        "relation", "table_ref", "snapshots", "waiting_sessions", "pairs", "first_seen", "last_seen")
 
 
 def wait_edges(lock_samples: DataFrame) -> DataFrame:
     """Waits-for edges (snapshot_id, a waits on b) between distinct sessions."""
-    return lock_blocker_report(lock_samples).where(~F.col("is_self")).select(
+    return blocking_pairs(lock_samples).select(
         "snapshot_id", F.col("waiting_pid").alias("a"), F.col("blocking_pid").alias("b")).distinct()
 
 
@@ -108,11 +120,12 @@ LOCK_BLOCKER_REPORT_SQL = f"WITH {LOCK_PAIRS_CTE} SELECT * FROM pairs"
 LOCK_BLOCKING_PIDS_SQL = f"WITH {LOCK_PAIRS_CTE} SELECT DISTINCT snapshot_id, blocking_pid FROM pairs WHERE NOT is_self"
 
 LOCK_WAIT_BY_TABLE_SQL = f"""WITH {LOCK_PAIRS_CTE},
-snap AS (SELECT snapshot_id, min(captured_at) AS captured_at FROM lock_samples GROUP BY snapshot_id)
+snap AS (SELECT snapshot_id, min(captured_at) AS first_at, max(captured_at) AS last_at
+         FROM lock_samples GROUP BY snapshot_id)
 SELECT relation, max(table_ref) AS table_ref, count(DISTINCT p.snapshot_id) AS snapshots,
   count(DISTINCT (p.snapshot_id, waiting_pid)) AS waiting_sessions,
   count(DISTINCT (p.snapshot_id, waiting_pid, blocking_pid)) AS pairs,
-  min(captured_at) AS first_seen, max(captured_at) AS last_seen
+  min(first_at) AS first_seen, max(last_at) AS last_seen
 FROM pairs p JOIN snap s USING (snapshot_id) WHERE NOT is_self GROUP BY relation"""
 
 LOCK_WAIT_CHAINS_SQL = f"""WITH RECURSIVE {LOCK_PAIRS_CTE},

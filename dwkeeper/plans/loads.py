@@ -22,7 +22,6 @@ from dwkeeper.functions.times import as_date, instant_literal
 from dwkeeper.operators import catalog, counts, ingest, payloads, pages, runs, scheduler
 from dwkeeper.session import new_work_dir
 from dwkeeper.sources import merge, text_export
-from dwkeeper.sources.jdbc import split_by_key_ranges
 from dwkeeper.sources.tables import load_table
 from dwkeeper.sources.warehouse import Warehouse
 
@@ -98,7 +97,7 @@ def ingest_database(wh: Warehouse, source, table_names: list[str], partition_day
             report = load_snapshot(wh, source.read(name), name, partition_day, loaded_at)
             return (name, ods_table_name(name), "loaded", report["rows_written"], None)
         except Exception as exc:
-            return (name, ods_table_name(name), "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}")
+            return (name, ods_table_name(name), "failed", None, f"{type(exc).__name__}: {exc}")
 
     names = [n for n in sorted(set(table_names)) if n not in deny]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -143,7 +142,7 @@ def replicate_database(wh: Warehouse, source, table_names: list[str], parallel:
             report = wh.replace_table(name, source.read(name))
             return (name, name, "copied", report["rows_written"], None)
         except Exception as exc:
-            return (name, name, "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}")
+            return (name, name, "failed", None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         rows = list(pool.map(one, sorted(set(table_names))))
@@ -256,10 +255,10 @@ def runs_upsert(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_R
     """Apply ``flow_runs`` as a change feed, one batch per fetch month, and read the fact table back."""
     feed = load_table(spark, tables_dir, "flow_runs")
     target = new_work_dir(spark, "run-facts") + "/table"
-    month = F.date_format(F.col("fetched_at"), "yyyy-MM")
-    months = [r[0] for r in feed.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for m in months:
-        upsert_runs(feed.where(month == m), target)
+    month = F.date_trunc("month", "fetched_at")
+    bounds = feed.groupBy(month.alias("m")).agg(F.min("fetched_at"), F.max("fetched_at")).orderBy("m").collect()
+    for _, first, last in bounds:
+        upsert_runs(feed.where(F.col("fetched_at").between(F.lit(first), F.lit(last))), target)
     return merge.read_merged(spark, target, feed.schema)
 
 
@@ -274,10 +273,9 @@ def bulk_text_export(spark: SparkSession, tables_dir: str, run: RunConfig = DEFA
     return back.select(*[F.col(c).alias(c.lower()) for c in cols])
 
 
-def source_table_read(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN,
-                      ranges: int = 8) -> DataFrame:
-    """``source_orders`` laid out in contiguous ``OrderId`` ranges, schema and values unchanged."""
-    return split_by_key_ranges(load_table(spark, tables_dir, "source_orders"), "OrderId", ranges)
+def source_table_read(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """``source_orders`` read in parallel splits of its files, schema and values unchanged."""
+    return load_table(spark, tables_dir, "source_orders")
 
 
 def gated_copy(wh: Warehouse, source: DataFrame, target_table: str, rules: ingest.CopyRules,
@@ -342,6 +340,11 @@ def flows_due_tomorrow(spark: SparkSession, tables_dir: str, run: RunConfig = DE
     return store_flows_due(Warehouse.fresh(spark, "due"), due)
 
 
+#: Tables that caller SQL can name.
+QUERY_TABLES = ("flow_runs", "job_logs", "scheduler_payloads", "scheduler_pages", "table_counts", "catalog_columns",
+                "table_params", "data_dictionary", "lock_samples", "source_orders", "partition_dirs")
+
+
 def warehouse_sql_query(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN,
                         sql: str | None = None, args: dict | None = None) -> DataFrame:
     """Run caller SQL with bound named arguments over the stored tables (registered as views).
@@ -349,8 +352,7 @@ def warehouse_sql_query(spark: SparkSession, tables_dir: str, run: RunConfig = D
     The default query lists each project's failed current runs per submit day
     on or after ``:since`` (epoch ms).
     """
-    for name in ("flow_runs", "job_logs", "table_counts", "catalog_columns", "table_params", "lock_samples",
-                 "source_orders"):
+    for name in QUERY_TABLES:
         load_table(spark, tables_dir, name).createOrReplaceTempView(name)
     if sql is None:
         sql = WAREHOUSE_SQL_DEFAULT

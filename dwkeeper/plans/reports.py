@@ -15,6 +15,7 @@ from dwkeeper.config import DEFAULT_RUN, RunConfig
 from dwkeeper.functions.times import MS_PER_DAY, epoch_millis
 from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs, pages, partitions, payloads,
                                 runs, scheduler, statistics)
+from dwkeeper.sources.merge import read_merged
 from dwkeeper.sources.tables import load_table
 
 
@@ -33,9 +34,9 @@ def _runs(spark: SparkSession, tables_dir: str, run: RunConfig, *keep: str) -> D
     reducing every fetched row of ``flow_runs`` again.
     """
     if run.current_runs_path:
-        facts = spark.read.parquet(run.current_runs_path)
+        facts = read_merged(spark, run.current_runs_path)
         cols = ["exec_id", *runs.CURRENT_ORDER, *[c for c in keep if c not in runs.CURRENT_ORDER]]
-        return facts.select(*cols) if keep else facts.drop("_part")
+        return facts.select(*cols) if keep else facts
     return runs.current_runs(load_table(spark, tables_dir, "flow_runs"), keep or None)
 
 
@@ -265,7 +266,7 @@ def lock_wait_by_table(spark: SparkSession, tables_dir: str, run: RunConfig = DE
 
 def lock_blocking_pids(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Distinct sessions blocking another session, per lock capture (report only)."""
-    return locks.blocking_pids(locks.lock_blocker_report(load_table(spark, tables_dir, "lock_samples")))
+    return locks.blocking_pids(load_table(spark, tables_dir, "lock_samples"))
 
 
 def lock_wait_chains(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -4,9 +4,11 @@ The target is a Parquet table partitioned by a value computed from the key
 (``_part``): a block of ids, a date, or a hash bucket. Because the partition
 is a function of the key, every version of a key lands in the same partition,
 so a batch only has to rewrite the partitions it touches: their current rows
-and the batch are reduced to the newest row per key, materialized in the
-shared work folder (so the write does not read the files it replaces), and
-written with dynamic partition overwrite.
+and the batch are reduced to the newest row per key and written to a new folder.
+
+A commit lists the folder of each partition; the newest commit is the table.
+It appears in one step, by a rename, after all rows are written. A merge that
+stops earlier leaves the table as it was, and its batch can be applied again.
 
 Choose the partition so changes stay local: ids assigned in increasing order
 (executions, lock captures) partition by id block, histories by date, so a
@@ -19,12 +21,14 @@ because "newest wins" is order-independent and exact repeats collapse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwkeeper.operators.runs import latest_by
-from dwkeeper.sources.scratch import materialize
+from dwkeeper.sources import storage
 
 BUCKET = "_part"
 
@@ -50,12 +54,40 @@ def day_number(column: str) -> Column:
     return F.unix_date(F.col(column)).cast("long")
 
 
-def _read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(target)
-    except Exception:
-        return None
+def _commits(target: str) -> str:
+    return f"{target}/_commits"
+
+
+def _folders(spark: SparkSession, target: str) -> dict[int, str]:
+    """The folder of each partition by the newest commit; none for a table that doesn't exist yet."""
+    names = [n for n in storage.names_in(spark, _commits(target)) if n.isdigit()]
+    if not names:
+        return {}
+    return dict(spark.read.parquet(f"{_commits(target)}/{names[-1]}").collect())
+
+
+def _read(spark: SparkSession, target: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
+    """Rows of the table, or of some of its partitions, with the partition column."""
+    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])
+    folders = _folders(spark, target)
+    wanted = [f for k, f in folders.items() if parts is None or k in set(parts)]
+    return spark.read.schema(full).parquet(*wanted) if wanted else spark.createDataFrame([], full)
+
+
+def _replace_parts(rows: DataFrame, target: str, touched: list[int]) -> None:
+    """Make ``rows``, which hold the partition column, all that the ``touched`` partitions have."""
+    spark = rows.sparkSession
+    folder = f"{target}/rows-{uuid.uuid4().hex}"
+    # Rebalance keeps each partition's rows together for few output files,
+    # while adaptive execution splits a partition that is too large.
+    rows.withColumn("_folder", F.col(BUCKET)).hint("rebalance", BUCKET).write.partitionBy("_folder").parquet(folder)
+    written = {int(n.removeprefix("_folder=")): f"{folder}/{n}"
+               for n in storage.names_in(spark, folder) if n.startswith("_folder=")}
+    kept = {k: f for k, f in _folders(spark, target).items() if k not in set(touched)}
+    names = [n for n in storage.names_in(spark, _commits(target)) if n.isdigit()]
+    draft = f"{_commits(target)}/draft-{uuid.uuid4().hex}"
+    spark.createDataFrame([*(kept | written).items()], "part long, folder string").coalesce(1).write.parquet(draft)
+    storage.rename(spark, draft, f"{_commits(target)}/{int(names[-1]) + 1 if names else 1:012d}")
 
 
 def _reduce(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -66,72 +98,37 @@ def _reduce(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str],
-                 partition: Column | None = None) -> DataFrame:
+                 partition: Column | None = None) -> list[int]:
     """Upsert ``batch`` into the table at ``target``: per key the row greatest on ``order`` wins.
 
     ``partition`` must be computed from the key columns only (default: a hash
-    bucket of ``keys``). With an empty ``order`` the table keeps one row per
-    distinct ``keys``. Returns the partitions the batch touched, so callers
-    can refresh summaries of just those partitions.
+    bucket of ``keys``) and not be null. With an empty ``order`` the table keeps one
+    row per distinct ``keys``. Returns the partitions the batch touched (dates, id
+    blocks or buckets, so few), for callers that refresh summaries of just those.
     """
-    spark = batch.sparkSession
-    schema = batch.schema
     part = partition if partition is not None else bucket_of(keys)
-    incoming = _reduce(batch, keys, order).withColumn(BUCKET, part)
-    # The distinct partition values of one batch are few (dates, id blocks or
-    # buckets), which bounds the broadcast below.
-    touched = batch.select(part.alias(BUCKET)).distinct()
-    current = _read_target(spark, target, schema)
-    if current is not None:
-        existing = current.join(F.broadcast(touched), BUCKET, "left_semi")
-        combined = existing.select(*incoming.columns).unionByName(incoming)
-        merged = _reduce(combined.drop(BUCKET), keys, order).withColumn(BUCKET, part)
-        merged = materialize(merged, "merge-result")
-    else:
-        merged = incoming
-    # Rebalance keeps each partition's rows together for few output files,
-    # while adaptive execution splits a partition that is too large.
-    merged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BUCKET).parquet(target)
+    touched = [r[0] for r in batch.select(part.alias(BUCKET)).distinct().collect()]
+    existing = _read(batch.sparkSession, target, batch.schema, touched).drop(BUCKET)
+    merged = _reduce(existing.unionByName(batch), keys, order).withColumn(BUCKET, part)
+    _replace_parts(merged, target, touched)
     return touched
 
 
-def read_partitions(spark: SparkSession, target: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
+def read_partitions(spark: SparkSession, target: str, schema: T.StructType, touched: list[int]) -> DataFrame:
     """Rows of the merged table in the given partitions (the partition column kept)."""
-    current = _read_target(spark, target, schema)
-    return current.join(F.broadcast(touched), BUCKET, "left_semi")
+    return _read(spark, target, schema, touched)
 
 
-MARKER = "_marker"
+def refresh_summary(rows_in_parts: DataFrame, touched: list[int], summary_target: str) -> None:
+    """Replace the summaries of the touched partitions with ``rows_in_parts`` (which hold ``_part``)."""
+    _replace_parts(rows_in_parts, summary_target, touched)
 
 
-def refresh_summary(rows_in_parts: DataFrame, touched: DataFrame, summary_target: str) -> None:
-    """Replace the summaries of the touched partitions with ``rows_in_parts`` (which hold ``_part``).
+def read_merged(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
+    """The merged table's rows, with their declared schema or else the stored one."""
+    if schema is None:
+        schema = spark.read.parquet(*_folders(spark, target).values()).drop(BUCKET).schema
+    return _read(spark, target, schema).drop(BUCKET)
 
-    Every touched partition gets a marker row, so one whose summary became
-    empty is still rewritten instead of keeping its old rows.
-    """
-    data = rows_in_parts.withColumn(MARKER, F.lit(False))
-    markers = touched.select(BUCKET, F.lit(True).alias(MARKER))
-    full = data.unionByName(markers, allowMissingColumns=True)
-    full.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BUCKET).parquet(summary_target)
-
-
-def read_summary(spark: SparkSession, summary_target: str, schema: T.StructType) -> DataFrame:
-    """All partition summaries, markers removed, with the declared schema."""
-    full = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()),
-                                               T.StructField(BUCKET, T.LongType())])
-    try:
-        rows = spark.read.schema(full).parquet(summary_target)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return rows.where(~F.col(MARKER)).select(*schema.names)
-
-
-def read_merged(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The merged table's rows with their declared schema."""
-    current = _read_target(spark, target, schema)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return current.drop(BUCKET)
+
+read_summary = read_merged

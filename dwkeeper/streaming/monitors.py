@@ -30,7 +30,8 @@ from dwkeeper.functions.times import utc_date_from_millis
 from dwkeeper.operators import locks, payloads, runs
 from dwkeeper.session import new_work_dir
 from dwkeeper.sources import merge
-from dwkeeper.sources.tables import table_schema
+from dwkeeper.sources.storage import is_folder
+from dwkeeper.sources.tables import table_path, table_schema
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,10 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, name_glo
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over a stored table ``<tables_dir>/<name>.parquet`` with its declared schema."""
+    """A stream over a stored table ``<tables_dir>/<name>.parquet``, one file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, table_schema(spark, tables_dir, name), "*.parquet", files_per_trigger)
     return file_stream(spark, tables_dir, table_schema(spark, tables_dir, name), f"{name}.parquet",
                        files_per_trigger)
 
@@ -172,7 +176,7 @@ LOCK_SUMMARY_SCHEMA = T.StructType([
 
 def summarize_captures(rows: DataFrame) -> DataFrame:
     """Per capture with a blocking pair: pairs, distinct waiting and blocking sessions, capture time."""
-    pairs = locks.lock_blocker_report(rows).where(~F.col("is_self"))
+    pairs = locks.blocking_pairs(rows)
     per = pairs.groupBy("snapshot_id").agg(
         F.count_distinct("waiting_pid", "blocking_pid", "relation").alias("pairs"),
         F.count_distinct("waiting_pid").alias("waiting_pids"),
