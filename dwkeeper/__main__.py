@@ -11,7 +11,6 @@ folder is given). Jobs that write tables put them under the session's
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import datetime as dt
 import inspect
 import sys
@@ -32,6 +31,10 @@ def jobs() -> dict:
     return found
 
 
+#: Rows printed when no output folder is given.
+SHOWN_ROWS = 50
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dwkeeper")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -61,14 +64,17 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    config = DEFAULT_RUN if not args.day else dataclasses.replace(DEFAULT_RUN, day=dt.date.fromisoformat(args.day))
+    config = DEFAULT_RUN if not args.day else DEFAULT_RUN.for_day(dt.date.fromisoformat(args.day))
     fn = available[args.job]
     result = fn(spark, args.tables_dir, config) if "run" in inspect.signature(fn).parameters else \
         fn(spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(50, truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
+        more = result.count() - SHOWN_ROWS
+        if more > 0:
+            print(f"{more} more rows; --out writes them all")
     return 0
 
 

@@ -8,7 +8,7 @@ different :class:`RunConfig` to run a job for another day.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,20 @@ class RunConfig:
     #: Run fact table kept by the merge job (one row per execution); when set,
     #: run reports read it instead of reducing every fetched row again.
     current_runs_path: str | None = None
+    #: Bytes a warehouse table may reach before the growth report counts it as full.
+    size_limit: int = 1_000_000_000
     extra: dict = field(default_factory=dict)
 
+    def for_day(self, day: dt.date) -> RunConfig:
+        """The same run for another monitored day: every date and time moves by as many days."""
+        by = day - self.day
+
+        def moved(text: str, form: str) -> str:
+            return (dt.datetime.strptime(text, form) + by).strftime(form)
+
+        times = {name: moved(getattr(self, name), "%Y-%m-%d %H:%M:%S")
+                 for name in ("run_time", "as_of", "loaded_at", "growth_at", "train_cutoff")}
+        return replace(self, day=day, partition_day=moved(self.partition_day, "%Y%m%d"), **times)
+
 
 DEFAULT_RUN = RunConfig()

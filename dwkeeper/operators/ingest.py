@@ -25,9 +25,10 @@ def ods_text(col: Column, data_type: T.DataType) -> Column:
     """The ODS text form of a value of ``data_type``."""
     if isinstance(data_type, T.StringType):
         return col
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        ts = col if isinstance(data_type, T.TimestampType) else F.to_utc_timestamp(col, "UTC")
-        return utc_text_of(ts)
+    if isinstance(data_type, T.TimestampType):
+        return utc_text_of(col)
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.substring(col.cast("string"), 1, 19)
     if isinstance(data_type, T.BinaryType):
         return F.base64(col)
     return col.cast("string")

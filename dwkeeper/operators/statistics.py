@@ -38,6 +38,29 @@ def table_statistics(table_params: DataFrame) -> DataFrame:
                       _zero_default(value_at("r")).alias("raw_data_size"))
 
 
+def table_growth_trend(table_params: DataFrame, size_limit: int) -> DataFrame:
+    """Bytes and rows each table gains per day, and the days left until it has ``size_limit`` bytes.
+
+    The trend is the least-squares line through all captured values; values that aren't plain
+    whole numbers are left out. Repeated rows of one capture count once.
+    """
+    number = F.when(F.col("param_value").rlike("^[0-9]+$"), F.col("param_value").try_cast("bigint"))
+    captures = table_params.groupBy("tbl_id", "recorded_at").agg(
+        F.max(F.struct("db_name", "tbl_name")).alias("name"),
+        F.max(F.when(F.col("param_key") == "totalSize", number)).alias("size"),
+        F.max(F.when(F.col("param_key") == "numRows", number)).alias("rows"))
+    days = F.unix_micros("recorded_at") / 86_400_000_000
+    newest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("recorded_at", c)))[c]
+    trend = captures.groupBy("tbl_id").agg(
+        F.max(F.struct("recorded_at", "name"))["name"].alias("name"), newest("size").alias("size_bytes"),
+        F.round(F.regr_slope("size", days), 3).alias("bytes_per_day"), newest("rows").alias("num_rows"),
+        F.round(F.regr_slope("rows", days), 3).alias("rows_per_day"))
+    left = F.when(F.col("size_bytes") >= size_limit, 0.0).when(
+        F.col("bytes_per_day") > 0, F.try_divide(F.lit(size_limit) - F.col("size_bytes"), "bytes_per_day"))
+    return trend.select("tbl_id", "name.db_name", "name.tbl_name", "size_bytes", "bytes_per_day", "num_rows",
+                        "rows_per_day", left.cast("double").alias("days_to_limit"))
+
+
 def growth_lookup(requests: DataFrame, table_params: DataFrame, at) -> DataFrame:
     """Recorded row and byte totals of each requested (db_name, table_name) at exactly ``at``.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,6 +210,35 @@ def run_row_count_monitor(wh: Warehouse, table_counts: DataFrame, day, run_time:
     return appended, (message_rows[0]["message"] if message_rows else "")
 
 
+def record_row_counts(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Append the monitored day's counts to the history, store the day's message, and return the day's rows."""
+    wh = Warehouse.fresh(spark, "monitor")
+    appended, message = run_row_count_monitor(wh, load_table(spark, tables_dir, "table_counts"), run.day, run.run_time)
+    wh.append_batch("count_messages", spark.createDataFrame([(message,)], "message string"), f"monitor-{run.day}")
+    return appended.drop("create_time")
+
+
+def quarantine_payloads(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Store responses that cannot be parsed in the table ``payload_quarantine`` and return it."""
+    wh = Warehouse.fresh(spark, "quarantine")
+    wh.replace_table("payload_quarantine", payloads.payload_quarantine(load_table(spark, tables_dir, "scheduler_payloads")))
+    return wh.table("payload_quarantine")
+
+
+def copy_orders_within_limits(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Copy ``source_orders`` if its bad rows stay within the limits; returns the verdict either way.
+
+    Bad rows and their reasons are stored in any case. A caller that must stop on a refused copy
+    uses :func:`gated_copy`, which raises.
+    """
+    source, rules = load_table(spark, tables_dir, "source_orders"), ingest.SOURCE_ORDERS_RULES
+    try:
+        gated_copy(Warehouse.fresh(spark, "copy"), source, "source_orders", rules, run.max_bad_records, run.max_bad_fraction)
+    except CopyRefused as refused:
+        return spark.createDataFrame([refused.verdict])
+    return ingest.error_limit_verdict(source, rules, run.max_bad_records, run.max_bad_fraction)
+
+
 def count_history_append(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Append the monitored day's counts and ratios to the history and read back what was appended."""
     wh = Warehouse.fresh(spark, "history")
@@ -278,6 +307,15 @@ def source_table_read(spark: SparkSession, tables_dir: str, run: RunConfig = DEF
     return load_table(spark, tables_dir, "source_orders")
 
 
+class CopyRefused(RuntimeError):
+    """A copy whose bad rows exceed a limit; ``verdict`` holds the counts."""
+
+    def __init__(self, table: str, verdict: Row):
+        super().__init__(f"copy of {table} refused: {verdict['bad_rows']} bad of {verdict['total_rows']} rows "
+                         f"({verdict['bad_fraction']:.4f})")
+        self.verdict = verdict
+
+
 def gated_copy(wh: Warehouse, source: DataFrame, target_table: str, rules: ingest.CopyRules,
                max_records: int | None, max_fraction: float | None) -> dict:
     """Copy ``source`` only if its bad rows stay within both limits.
@@ -290,8 +328,7 @@ def gated_copy(wh: Warehouse, source: DataFrame, target_table: str, rules: inges
     good, bad = ingest.split_rows(source, rules)
     wh.replace_table(f"{target_table}_rejects", bad)
     if not verdict["passed"]:
-        raise RuntimeError(f"copy of {target_table} refused: {verdict['bad_rows']} bad of "
-                           f"{verdict['total_rows']} rows ({verdict['bad_fraction']:.4f})")
+        raise CopyRefused(target_table, verdict)
     report = wh.replace_table(target_table, good)
     report.update(verdict.asDict())
     return report

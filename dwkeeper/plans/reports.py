@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dwkeeper.config import DEFAULT_RUN, RunConfig
 from dwkeeper.functions.times import MS_PER_DAY, epoch_millis
 from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs, pages, partitions, payloads,
-                                runs, scheduler, statistics)
+                                runs, scheduler, service, statistics)
 from dwkeeper.sources.merge import read_merged
 from dwkeeper.sources.tables import load_table
 
@@ -421,3 +421,22 @@ def error_limit_gate(spark: SparkSession, tables_dir: str, run: RunConfig = DEFA
     """Whether ``source_orders`` may be copied under the error limits."""
     return ingest.error_limit_verdict(load_table(spark, tables_dir, "source_orders"), ingest.SOURCE_ORDERS_RULES,
                                       run.max_bad_records, run.max_bad_fraction)
+
+
+# --- service levels and trends --------------------------------------------------------
+
+def schedule_drift(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Delay between each announced execution and the run that answered it."""
+    return service.schedule_drift(pages.announced_runs(_pages(spark, tables_dir)),
+                                  _runs(spark, tables_dir, run, "project_name", "flow_id", "submit_time"))
+
+
+def flow_sla_breaches(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Runs that broke their flow's agreed duration or due time."""
+    current = _runs(spark, tables_dir, run, "project_id", "flow_id", "submit_time", "start_time")
+    return service.sla_breaches(current, load_table(spark, tables_dir, "flow_sla"), run.as_of)
+
+
+def table_growth_trend(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Growth of each table per day and the days until it reaches the size limit."""
+    return statistics.table_growth_trend(load_table(spark, tables_dir, "table_params"), run.size_limit)
