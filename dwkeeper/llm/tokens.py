@@ -78,7 +78,7 @@ class Encoder:
     those that are encoded.
     """
 
-    def __init__(self, path: str, most: int = 1_200_000, longest: int = 40):
+    def __init__(self, path: str, most: int = 600_000, longest: int = 40):
         self.pieces = _Pieces(Tokenizer.from_file(path), " ", most, longest)
 
     def encode(self, text: str | None) -> bytes:
