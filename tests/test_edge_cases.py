@@ -104,7 +104,7 @@ def test_two_waiters_one_holder(spark):
     report = locks.lock_blocker_report(df)
     assert sorted((r.waiting_pid, r.blocking_pid, r.table_ref) for r in report.collect()) == [
         (11, 10, "public.t"), (12, 10, "public.t")]
-    assert [r.blocking_pid for r in locks.blocking_pids(report).collect()] == [10]
+    assert [r.blocking_pid for r in locks.blocking_pids(df).collect()] == [10]
 
 
 def _dictionary(spark, rows):
