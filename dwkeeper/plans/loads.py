@@ -213,9 +213,10 @@ def run_row_count_monitor(wh: Warehouse, table_counts: DataFrame, day, run_time:
 def record_row_counts(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Append the monitored day's counts to the history, store the day's message, and return the day's rows."""
     wh = Warehouse.fresh(spark, "monitor")
-    appended, message = run_row_count_monitor(wh, load_table(spark, tables_dir, "table_counts"), run.day, run.run_time)
+    table_counts = load_table(spark, tables_dir, "table_counts")
+    _, message = run_row_count_monitor(wh, table_counts, run.day, run.run_time)
     wh.append_batch("count_messages", spark.createDataFrame([(message,)], "message string"), f"monitor-{run.day}")
-    return appended.drop("create_time")
+    return counts.day_counts(table_counts, run.day)
 
 
 def quarantine_payloads(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
