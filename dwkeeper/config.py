@@ -44,6 +44,8 @@ class RunConfig:
     #: Run fact table kept by the merge job (one row per execution); when set,
     #: run reports read it instead of reducing every fetched row again.
     current_runs_path: str | None = None
+    #: First day of the week whose scheduled starts are compared with the submitted runs.
+    week_start: dt.date = dt.date(2026, 10, 19)
     #: Bytes a warehouse table may reach before the growth report counts it as full.
     size_limit: int = 1_000_000_000
     extra: dict = field(default_factory=dict)
@@ -57,7 +59,7 @@ class RunConfig:
 
         times = {name: moved(getattr(self, name), "%Y-%m-%d %H:%M:%S")
                  for name in ("run_time", "as_of", "loaded_at", "growth_at", "train_cutoff")}
-        return replace(self, day=day, partition_day=moved(self.partition_day, "%Y%m%d"), **times)
+        return replace(self, day=day, week_start=self.week_start + by, partition_day=moved(self.partition_day, "%Y%m%d"), **times)
 
 
 DEFAULT_RUN = RunConfig()

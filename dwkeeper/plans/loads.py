@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwkeeper.config import DEFAULT_RUN, RunConfig
+from dwkeeper.functions.numbers import ratio_e4, ratio_value
 from dwkeeper.functions.times import as_date, instant_literal
 from dwkeeper.operators import catalog, counts, ingest, payloads, pages, runs, scheduler
 from dwkeeper.session import new_work_dir
@@ -248,6 +249,45 @@ def count_history_append(spark: SparkSession, tables_dir: str, run: RunConfig =
     return appended.where(F.col("create_time") == instant_literal(run.run_time))
 
 
+def backfill_snapshots(wh: Warehouse, source_of, source_table: str, days: list[dt.date]) -> None:
+    """Load the full copy of each day that isn't finished yet and append its row count to the history.
+
+    ``source_of(day)`` gives the source as of a day. A day is finished once its count is recorded, so
+    a stopped backfill goes on where it was; :func:`backfill_day` loads any day again.
+    """
+    finished = wh.committed(HISTORY_TABLE)
+    for day in days:
+        if _count_batch(source_table, day) not in finished:
+            backfill_day(wh, source_of(day), source_table, day)
+
+
+def _count_batch(source_table: str, day: dt.date) -> str:
+    return f"{day:%Y%m%d}-{ods_table_name(source_table)}"
+
+
+def backfill_day(wh: Warehouse, source: DataFrame, source_table: str, day: dt.date) -> None:
+    """Replace one day's snapshot, stamped 01:00 of the day after, and its row in the count history."""
+    loaded_at = f"{day + dt.timedelta(days=1)} 01:00:00"
+    report = load_snapshot(wh, source, source_table, f"{day:%Y%m%d}", loaded_at)
+    count = wh.spark.createDataFrame([(report["table_name"], report["rows_written"], day)],
+                                     "table_name string, table_cnt bigint, statistics_date date")
+    wh.append_batch(HISTORY_TABLE, count.withColumn("create_time", instant_literal(loaded_at)),
+                    _count_batch(source_table, day))
+
+
+def snapshot_days(wh: Warehouse, source_table: str, days: list[dt.date]) -> DataFrame:
+    """Each day's stored rows against the day before, read from the whole snapshot table."""
+    stored = wh.table(ods_table_name(source_table)).groupBy(PARTITION_COL).agg(
+        F.count("*").alias("rows"), F.max("data_create_time").alias("loaded_at"))
+    wanted = wh.spark.createDataFrame([(f"{d:%Y%m%d}", f"{d - dt.timedelta(days=1):%Y%m%d}") for d in days],
+                                      f"{PARTITION_COL} string, day_before string")
+    counted = wanted.join(stored, PARTITION_COL, "left").withColumn("row_cnt", F.coalesce("rows", F.lit(0)).cast("long"))
+    before = counted.select(F.col(PARTITION_COL).alias("day_before"), F.col("row_cnt").alias("previous_cnt"))
+    return counted.join(before, "day_before", "left").select(
+        PARTITION_COL, "row_cnt", "previous_cnt",
+        ratio_value(ratio_e4(F.col("row_cnt"), F.col("previous_cnt"))).alias("ratio"), "loaded_at")
+
+
 # --- run fact tables --------------------------------------------------------------
 
 RUN_FACT_SCHEMA = T.StructType([
@@ -335,6 +375,36 @@ def gated_copy(wh: Warehouse, source: DataFrame, target_table: str, rules: inges
     return report
 
 
+#: Response kind -> what turns its responses into rows.
+PAYLOAD_PARSERS = {
+    "projects": payloads.parse_project_payloads, "flows": payloads.parse_flow_payloads,
+    "schedule": payloads.parse_schedule_payloads, "executions": payloads.parse_execution_payloads,
+    "flow_nodes": payloads.parse_flow_node_payloads}
+
+
+def load_scheduler_metadata(wh: Warehouse, responses: DataFrame) -> DataFrame:
+    """Fill one table per response kind and a quarantine of bad responses; returns a report per kind.
+
+    Every table is replaced by what the responses hold, so loading them again adds nothing.
+    """
+    loaded = [(kind, wh.replace_table(f"scheduler_{kind}", parse(responses))["rows_written"])
+              for kind, parse in PAYLOAD_PARSERS.items()]
+    wh.replace_table("payload_quarantine", payloads.payload_quarantine(responses))
+
+    def per_kind(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("kind", "request_key", "fetched_at").distinct().groupBy("kind").agg(F.count("*").alias(name))
+
+    return wh.spark.createDataFrame(loaded, "kind string, rows_loaded bigint").join(
+        per_kind(responses, "payloads"), "kind", "left").join(
+        per_kind(wh.table("payload_quarantine"), "quarantined"), "kind", "left").fillna(0).select(
+        "kind", "payloads", "quarantined", "rows_loaded")
+
+
+def scheduler_metadata_load(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Load stored scheduler responses of all kinds into a table each and report what was loaded."""
+    return load_scheduler_metadata(Warehouse.fresh(spark, "scheduler"), load_table(spark, tables_dir, "scheduler_payloads"))
+
+
 # --- scheduler dimension and due flows ------------------------------------------------
 
 def refresh_project_dimension(wh: Warehouse, rows: DataFrame, table: str = "dim_scheduler_project") -> DataFrame:

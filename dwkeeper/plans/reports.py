@@ -440,3 +440,33 @@ def flow_sla_breaches(spark: SparkSession, tables_dir: str, run: RunConfig = DEF
 def table_growth_trend(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Growth of each table per day and the days until it reaches the size limit."""
     return statistics.table_growth_trend(load_table(spark, tables_dir, "table_params"), run.size_limit)
+
+
+def cron_coverage(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Starts that each flow's cron expression asks for in a week against the runs submitted."""
+    first = epoch_millis(str(run.week_start))
+    submitted = runs.current_runs_within(load_table(spark, tables_dir, "flow_runs"), "submit_time", first,
+                                         first + 7 * MS_PER_DAY, ["project_id", "flow_id", "submit_time"])
+    return service.cron_coverage(payloads.parse_schedule_payloads(_payloads(spark, tables_dir)), submitted, run.week_start)
+
+
+def run_concurrency_by_hour(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Runs going per hour, the most at once, and the run time that fell into it."""
+    return service.run_concurrency_by_hour(_runs(spark, tables_dir, run, "start_time"), run.as_of)
+
+
+def error_signatures(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Recurring error messages of all job logs."""
+    return logs.error_signatures(load_table(spark, tables_dir, "job_logs"), _runs(spark, tables_dir, run, "submit_time"))
+
+
+def failed_run_root_jobs(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The jobs at which each failed run's failure began."""
+    return logs.failed_run_root_jobs(_runs(spark, tables_dir, run, "project_id", "project_name", "flow_id"),
+                                     load_table(spark, tables_dir, "job_logs"),
+                                     payloads.parse_flow_node_payloads(_payloads(spark, tables_dir)))
+
+
+def metadata_gaps(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Live tables that lack comments, with the person responsible."""
+    return dictionary.metadata_gaps(_catalog(spark, tables_dir), dictionary_manual_merge(spark, tables_dir, run))

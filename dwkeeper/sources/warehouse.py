@@ -6,11 +6,13 @@ folder complete only when the job commits) and then points the catalog
 partition at it with one ``ALTER TABLE ... SET LOCATION``. A reader sees the
 old rows or the new rows, never a half-written partition, and a stopped load
 leaves only an unattached attempt folder behind. A small journal table
-records each attempt's start and commit so a restart can find unfinished ones.
+records each attempt's start and commit so a restart can find unfinished ones,
+and so a process whose catalog doesn't know a table yet attaches its partitions.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -18,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dwkeeper.operators.runs import latest_by
 from dwkeeper.session import new_work_dir
+from dwkeeper.sources import storage
 
 
 def _quote(name: str) -> str:
@@ -65,7 +69,8 @@ class Warehouse:
     JOURNAL_SCHEMA = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("partition_value", T.StringType()),
         T.StructField("attempt_id", T.StringType()), T.StructField("state", T.StringType()),
-        T.StructField("rows_written", T.LongType()), T.StructField("location", T.StringType())])
+        T.StructField("rows_written", T.LongType()), T.StructField("location", T.StringType()),
+        T.StructField("noted_at", T.LongType())])
 
     def _journal_path(self) -> str:
         return f"{self.root}/_load_journal"
@@ -73,15 +78,20 @@ class Warehouse:
     def note(self, table: str, partition: str, attempt: str, state: str, rows: int | None,
              location: str) -> None:
         """Append one journal row (a tiny single-file write)."""
-        row = [(table, partition, attempt, state, rows, location)]
+        row = [(table, partition, attempt, state, rows, location, time.time_ns())]
         self.spark.createDataFrame(row, self.JOURNAL_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(self._journal_path())
 
     def journal(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.JOURNAL_SCHEMA).parquet(self._journal_path())
-        except Exception:
+        if not storage.exists(self.spark, self._journal_path()):
             return self.spark.createDataFrame([], self.JOURNAL_SCHEMA)
+        return self.spark.read.schema(self.JOURNAL_SCHEMA).parquet(self._journal_path())
+
+    def committed(self, table: str) -> dict[str, str]:
+        """The folder that each partition's newest finished load wrote."""
+        done = self.journal().where((F.col("table_name") == table) & (F.col("state") == "committed"))
+        newest = latest_by(done.select("partition_value", "noted_at", "location"), ["partition_value"], ["noted_at"])
+        return {r["partition_value"]: r["location"] for r in newest.collect()}
 
     def unfinished_attempts(self, table: str, partition: str) -> DataFrame:
         """Attempts of a partition that started but never committed."""
@@ -94,13 +104,19 @@ class Warehouse:
 
     def ensure_partitioned(self, table: str, schema: T.StructType, partition_col: str,
                            fmt: str = "orc", comment: str | None = None) -> None:
-        """Create the table (partitioned by a string column) if it is absent."""
+        """Create the table (partitioned by a string column) if the catalog lacks it, with all finished partitions."""
+        if self.exists(table):
+            return
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         extra = f" COMMENT {_literal(comment)}" if comment else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}, {_quote(partition_col)} string) "
             f"USING {fmt} PARTITIONED BY ({_quote(partition_col)}){extra} "
             f"LOCATION {_literal(self.location(table))}")
+        parts = [f"PARTITION ({_quote(partition_col)}={_literal(value)}) LOCATION {_literal(folder)}"
+                 for value, folder in self.committed(table).items()]
+        if parts:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(parts)}")
 
     def replace_partition(self, table: str, df: DataFrame, partition_col: str, value: str,
                           fmt: str = "orc") -> dict:
