@@ -22,8 +22,8 @@ from dwkeeper.functions.numbers import ratio_e4, ratio_value
 from dwkeeper.functions.times import as_date, instant_literal
 from dwkeeper.operators import catalog, counts, ingest, payloads, pages, runs, scheduler
 from dwkeeper.session import new_work_dir
-from dwkeeper.sources import merge, text_export
-from dwkeeper.sources.tables import load_table
+from dwkeeper.sources import merge, storage, text_export
+from dwkeeper.sources.tables import load_table, table_path
 from dwkeeper.sources.warehouse import Warehouse
 
 PARTITION_COL = "partition_day"
@@ -84,6 +84,15 @@ class FolderSource:
     def read(self, table: str) -> DataFrame:
         return load_table(self.spark, self.tables_dir, table)
 
+    def holds(self, table: str) -> bool:
+        return storage.exists(self.spark, table_path(self.tables_dir, table))
+
+
+def _with_absent(report: DataFrame, absent: list[str]) -> DataFrame:
+    """A load report with a row for each catalogued table that the source doesn't hold."""
+    rows = [(name, None, "absent", None, None) for name in absent]
+    return report.unionByName(report.sparkSession.createDataFrame(rows, LOAD_REPORT_SCHEMA))
+
 
 def ingest_database(wh: Warehouse, source, table_names: list[str], partition_day: str, loaded_at: str,
                     deny: tuple = (), parallel: int = 4) -> DataFrame:
@@ -110,10 +119,11 @@ def ods_database_ingest(spark: SparkSession, tables_dir: str, run: RunConfig = D
     """Snapshot the source tables the MySQL catalog lists (plus ``source_orders``) and report each load."""
     listed = catalog.select_tables(load_table(spark, tables_dir, "catalog_columns"), run.deny_tables) \
         .where(F.col("source_system") == "mysql").select("table_name")
-    names = [r["table_name"] for r in listed.collect()] + ["source_orders"]
-    wh = Warehouse.fresh(spark, "ods")
-    return ingest_database(wh, FolderSource(spark, tables_dir), names, run.partition_day, run.loaded_at,
-                           run.deny_tables)
+    names = {r["table_name"] for r in listed.collect()} | {"source_orders"}
+    source = FolderSource(spark, tables_dir)
+    held = [n for n in sorted(names) if source.holds(n)]
+    report = ingest_database(Warehouse.fresh(spark, "ods"), source, held, run.partition_day, run.loaded_at, run.deny_tables)
+    return _with_absent(report, sorted(names - set(held)))
 
 
 def replicate_database(wh: Warehouse, source, table_names: list[str], parallel: int = 4,
@@ -151,12 +161,15 @@ def replicate_database(wh: Warehouse, source, table_names: list[str], parallel:
 
 
 def database_replication(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Copy the catalogued source tables (plus ``source_orders``) to a fresh target database."""
+    """Copy the catalogued source tables (plus ``source_orders``) whose bad rows stay within the error limits."""
     listed = catalog.select_tables(load_table(spark, tables_dir, "catalog_columns")) \
         .where(F.col("source_system") == "mysql").select("table_name")
-    names = [r["table_name"] for r in listed.collect()] + ["source_orders"]
-    wh = Warehouse.fresh(spark, "replica")
-    return replicate_database(wh, FolderSource(spark, tables_dir), names)
+    names = {r["table_name"] for r in listed.collect()} | {"source_orders"}
+    source = FolderSource(spark, tables_dir)
+    held = [n for n in sorted(names) if source.holds(n)]
+    report = replicate_database(Warehouse.fresh(spark, "replica"), source, held, rules={"source_orders": ingest.SOURCE_ORDERS_RULES},
+                                max_records=run.max_bad_records, max_fraction=run.max_bad_fraction)
+    return _with_absent(report, sorted(names - set(held)))
 
 
 def row_count_snapshot_check(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:

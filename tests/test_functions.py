@@ -142,3 +142,10 @@ def test_failure_streaks_cross_time_buckets(spark):
     df = spark.createDataFrame(rows, "exec_id bigint, project_id bigint, flow_id string, status int, submit_time bigint")
     got = {r.flow_id: (r.current_streak, r.longest_streak) for r in flow_failure_streaks(df).collect()}
     assert got == expected
+
+
+def test_entities_are_decoded_once(spark):
+    cases = {"caf&eacute; &#20013;&#x6587; &#x1F600;": "café 中文 😀", "&amp;lt; &amp;#65;": "&lt; &#65;", "a & b &nosuch; &#0; &#xD800;": "a & b &nosuch; &#0; &#xD800;",
+             "&apos;&quot;&#39;": "'\"'", "": "", "plain": "plain"}
+    df = spark.createDataFrame([(h,) for h in [*cases, None]], "h string")
+    assert [r.t for r in df.select(html_text(F.col("h")).alias("t")).collect()] == [*cases.values(), None]

@@ -88,3 +88,10 @@ def test_reports_read_a_maintained_run_fact_table(spark, odd_dir):
                 upkeep.run_duration_quantiles):
         assert normalized_rows(job(spark, odd_dir, from_facts).collect()) == \
             normalized_rows(job(spark, odd_dir).collect()), job.__name__
+
+
+def test_whole_database_jobs_tell_absent_tables_from_failed_ones(spark, odd_dir):
+    for job in (loads.ods_database_ingest, loads.database_replication):
+        report = {r["source_table"]: r["status"] for r in job(spark, odd_dir).collect()}
+        assert report.pop("source_orders") in ("loaded", "copied", "refused")
+        assert set(report.values()) == {"absent"}
