@@ -26,20 +26,17 @@ from dwkeeper.sources.scratch import materialize
 
 # --- count anomalies ---------------------------------------------------------------
 
-def count_anomaly_model(table_counts: DataFrame, history_days: int = 28, min_history: int = 7,
-                        threshold: float = 3.0, min_spread: float = 0.05, min_same_weekday: int = 3) -> DataFrame:
+def count_anomaly_model(table_counts: DataFrame, history_days: int = 28, threshold: float = 3.0,
+                        min_spread: float = 0.05) -> DataFrame:
     """Flag days whose count departs from the table's recent pattern.
 
-    The pattern is the mean and spread of ``log(1 + count)`` over the
-    ``history_days`` calendar days before each day. When at least
-    ``min_same_weekday`` of those days fall on the same weekday, their mean is
-    the expected level instead, so tables that load less at weekends are not
-    flagged every weekend (the spread is then that weekday's too). A day is an
-    anomaly when at least ``min_history`` earlier days exist and its log count
-    is more than ``threshold`` spreads from the expected level (the spread is
-    at least ``min_spread``, about 5 %), or when its count is zero. Zero-count
-    days are left out of the pattern so one failed load does not hide the
-    next anomaly.
+    The pattern is the mean and spread of ``log(1 + count)`` over the ``history_days`` calendar days
+    before each day, blended with those of the same weekday: n such days weigh n * n against 1, so
+    tables that load less at weekends are soon not flagged every weekend. One over the number of
+    earlier days is added to the spread, as a short history says little. A day is an anomaly when its
+    log count is more than ``threshold`` spreads from the expected level (the spread is at least
+    ``min_spread``, about 5 %), or when it is zero after days that were not. Zero-count days are left
+    out of the pattern so one failed load does not hide the next anomaly.
     """
     latest = latest_count(table_counts).select("table_name", "statistics_date", "table_cnt")
     x = F.log1p(F.col("table_cnt").cast("double"))
@@ -49,19 +46,21 @@ def count_anomaly_model(table_counts: DataFrame, history_days: int = 28, min_his
     same_day = Window.partitionBy("table_name", F.dayofweek("statistics_date")).orderBy(order) \
         .rangeBetween(-history_days, -1)
     scored = latest.withColumn("x", x).withColumn("mean", F.avg(base).over(w)) \
-        .withColumn("spread", F.stddev_samp(base).over(w)).withColumn("history", F.count(base).over(w)) \
+        .withColumn("spread", F.stddev_pop(base).over(w)).withColumn("history", F.count(base).over(w)) \
         .withColumn("weekday_mean", F.avg(base).over(same_day)).withColumn("weekday_n", F.count(base).over(same_day)) \
-        .withColumn("weekday_spread", F.stddev_samp(base).over(same_day))
-    by_weekday = F.col("weekday_n") >= min_same_weekday
-    level = F.when(by_weekday, F.col("weekday_mean")).otherwise(F.col("mean"))
-    spread = F.when(by_weekday, F.col("weekday_spread")).otherwise(F.col("spread"))
-    z = (F.col("x") - level) / F.greatest(F.coalesce(spread, F.lit(0.0)), F.lit(min_spread))
-    enough = F.col("history") >= min_history
+        .withColumn("weekday_spread", F.stddev_pop(base).over(same_day))
+    weight = F.col("weekday_n") * F.col("weekday_n")
+
+    def blend(weekday: str, overall: str):
+        return (weight * F.coalesce(weekday, F.lit(0.0)) + F.col(overall)) / (weight + 1)
+
+    level = blend("weekday_mean", "mean")
+    spread = F.greatest(blend("weekday_spread", "spread"), F.lit(min_spread)) + F.try_divide(F.lit(1.0), F.col("history"))
+    z = (F.col("x") - level) / spread
     return scored.select(
-        "table_name", "statistics_date", "table_cnt",
-        F.when(level.isNotNull(), F.round(F.expm1(level))).alias("expected_cnt"),
-        F.when(enough, z).alias("z_score"), F.col("history").alias("history_days"),
-        (enough & ((F.abs(z) > threshold) | (F.col("table_cnt") == 0))).alias("is_anomaly"))
+        "table_name", "statistics_date", "table_cnt", F.round(F.expm1(level)).alias("expected_cnt"), z.alias("z_score"),
+        F.col("history").alias("history_days"),
+        F.coalesce((F.abs(z) > threshold) | ((F.col("table_cnt") == 0) & (F.col("history") > 0)), F.lit(False)).alias("is_anomaly"))
 
 
 # --- failure classifier ------------------------------------------------------------

@@ -134,3 +134,12 @@ def test_weekend_dips_are_not_anomalies(spark):
     # Weekends after the first weeks are expected; the last (a Monday at weekend level) is flagged.
     assert [str(r.statistics_date) for r in flagged if r.statistics_date >= start + dt.timedelta(days=28)] == [
         str(start + dt.timedelta(days=42))]
+
+
+def test_a_drop_to_zero_is_flagged_after_a_short_history(spark):
+    days = [(f"2026-10-{d:02d}", 1000 if d < 4 else 0) for d in range(1, 5)]
+    df = spark.createDataFrame([("t", "", n, d, 0.0, f"{d} 02:00:00") for d, n in days],
+                               "table_name string, table_desc string, table_cnt long, statistics_date string, ratio double, create_time string") \
+        .withColumns({"statistics_date": F.to_date("statistics_date"), "create_time": F.to_timestamp("create_time")})
+    flagged = models.count_anomaly_model(df).where("is_anomaly").collect()
+    assert [str(r.statistics_date) for r in flagged] == ["2026-10-04"]
