@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import sys
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -12,6 +13,8 @@ from tokenizers import Tokenizer
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 #: Letters that are stable under normalization and lower-cased one by one.
 _LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Such a word and marks that always start a token of their own after it.
+_MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]+)")
 _LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
 
@@ -32,28 +35,35 @@ class _Pieces(dict):
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.lowers = normalize("A") == "a"
         self.lead = spell(normalize(f"{space}a"))[0][0][:-1]
-        letters = [chr(c) for c in range(192, 256) if chr(c).isalpha()]
-        self.spelling = str.maketrans({c: spell(normalize(c))[0][0] for c in letters})
-        self.ends = {mark: self.encode(mark) for mark in ".,;:!?\n"}
+        #: How the model's vocabulary writes each byte of a Latin letter.
+        shown = [chr(c) for c in range(256)]
+        for letter in filter(str.isalpha, map(chr, range(192, 256))):
+            for byte, sign in zip(letter.encode(), spell(letter)[0][0]):
+                shown[byte] = sign
+        self.shown = "".join(shown)
+        self.tokenize = tokenizer.model.tokenize
+        self.line_end = self.encode("\n")
 
     def encode(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise _Irregular
-        if piece in self.older:
-            ids = self.older.pop(piece)
-        elif _LATIN.fullmatch(piece):
-            word = self.lead + (piece.lower() if self.lowers else piece).translate(self.spelling)
-            ids = _packed([token.id for token in self.tokenizer.model.tokenize(word)])
-        elif piece[-1] in self.ends and _LATIN.fullmatch(piece, 0, len(piece) - 1):
-            ids = self[piece[:-1]] + self.ends[piece[-1]]
-        elif _LINE_END.search(piece):
-            before, after = _LINE_END.split(piece, maxsplit=1)
-            return self[before] + self.ends["\n"] + self.starts[after]
-        else:
-            ids = self.encode(self.space + piece)
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            if not piece or piece[0].isspace() or piece[-1].isspace():
+                raise _Irregular
+            if _LATIN.fullmatch(piece):
+                word = piece.lower() if self.lowers else piece
+                if not word.isascii():
+                    word = charmap_decode(word.encode(), "strict", self.shown)[0]
+                ids = _packed([token.id for token in self.tokenize(self.lead + word)])
+            elif marked := _MARKED.fullmatch(piece):
+                ids = self[marked[1]] + self.starts[marked[2]]
+            elif _LINE_END.search(piece):
+                before, after = _LINE_END.split(piece, maxsplit=1)
+                return self[before] + self.line_end + self.starts[after]
+            else:
+                ids = self.encode(self.space + piece)
         if len(piece) <= self.longest:
             if len(self) >= self.most:
                 self.older = dict(self)

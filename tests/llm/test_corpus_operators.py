@@ -43,7 +43,7 @@ def odd_texts() -> list[str | None]:
     draw = random.Random(3)
     plain = ["".join(draw.choice("abcdeé") for _ in range(draw.randint(1, 7))) for _ in range(300)]
     return [None, "", " ", "\n\n", "one", "Two  words", " lead and trail ", "a b　c d", "\x1cx\x1f y",
-            "é" * 2000, "x " * 3000, "l\nl\nl\n m\n m", "<|endoftext|> it's 12,5 ½", "ΑΣ Σ ß ŉ ﬁ é ́x",
+            "End... ÀÉÿ### (les&&&, un,*** x*5 it's! 's.\nÇa,$ b?!\nc", "é" * 2000, "x " * 3000, "l\nl\nl\n m\n m", "<|endoftext|> it's 12,5 ½", "ΑΣ Σ ß ŉ ﬁ é ́x",
             " ".join(draw.choices(plain, k=400)), " ".join(draw.choices(plain, k=90_000))]
 
 
