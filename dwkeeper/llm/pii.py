@@ -72,7 +72,7 @@ def find_spans(text: str | None) -> list[tuple[int, int, str]]:
         return []
     found = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if m[2] and all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m.groups()):
+        if m[2] and all(len(x := part.lstrip("0")) <= 3 and int(x or 0) <= 255 for part in m.groups()):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         if m.end() - m.start() < 40 and 12 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):

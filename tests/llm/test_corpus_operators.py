@@ -113,6 +113,7 @@ def test_personal_data_needs_its_checks():
     assert [k for _, _, k in find_spans("ssn 123-45-6789")] == ["ssn"]
     assert find_spans(None) == find_spans("") == [] and mask(None, []) is None
     assert find_spans("1" * 200_000 + "a" * 200_000 + "@") == []
+    assert find_spans("1.2.3." + "0" * 5000) == [(0, 5006, "ip")]
 
 
 @pytest.mark.parametrize("text", ["a@b.c_d@e.f", "a@@b.cc x@b.c@d.ee", "é@b.cc.a@b", "1.2.3.4.5.6.7.8", "1.2.3 4.5.6.7", "@a.b"])
