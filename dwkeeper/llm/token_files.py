@@ -27,6 +27,8 @@ from dwkeeper.sources.scratch import materialize
 MAGIC = b"TOKRANS1"
 BLOCK_IDS = 1 << 18
 FILE_IDS = 1 << 25
+#: Words whose ids a worker remembers, at about 250 bytes each.
+REMEMBERED = 1_200_000
 _TAIL = struct.Struct("<QQ8s")
 _MANIFEST = ("path string, part int, number int, block int, position long, bytes long, documents long, "
              "ids long, before long, checksum long")
@@ -78,7 +80,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, size, doc_ids, texts = TaskContext.get().partitionId(), 0, 0, [], []
-        encode_text, end = encoder(tokenizer).encode, struct.pack("<I", end_id)
+        encode_text, end = encoder(tokenizer, REMEMBERED).encode, struct.pack("<I", end_id)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 doc_ids.append(doc_id)

@@ -105,6 +105,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, most: int = 600_000) -> Encoder:
     """One encoder per file and Python worker."""
-    return Encoder(path)
+    return Encoder(path, most)
