@@ -3,9 +3,11 @@
 The range of a hash is cut into bins and each bin keeps the smallest shingle hash that falls
 into it, so one pass over a document's shingles gives the whole signature. An empty bin
 borrows from the first filled bin in a random order of its own (optimal densification).
-Documents that agree on a whole band of bins meet in a bucket; a bucket proposes edges to two
-hubs only, so its pairs grow with its size and not with the square of it, and every proposed
-edge is confirmed on the full shingle sets.
+Documents that agree on a whole band of bins meet in a bucket. Each bucket first compares its
+members with two hubs, which joins most groups at a cost that grows with the bucket's size. Where
+members are still apart afterwards, all of them are compared with each other in blocks of bounded
+size, so every two documents that meet are linked if they should be. All comparisons are made on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,16 +17,21 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwkeeper.llm.components import connected_components
+from dwkeeper.llm.embeddings import _forest
 from dwkeeper.llm.words import by_size, mix, shingle_sets
 from dwkeeper.sources.scratch import materialize
 
 #: A pair at a similarity of 0.85 shares none of 32 bands of 8 bins once in 26,000 times.
 BANDS, ROWS = 32, 8
 BINS = BANDS * ROWS
+#: Sets, and shingles in them, of one block; a task compares two blocks at a time.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Shingles in more sets than this are counted by matrix products, others pair by pair.
+FEW_SETS = 32
 _EDGES = (np.arange(BINS, dtype=np.uint64) * np.uint64(2**64 // BINS))
 _DONORS = np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
@@ -91,24 +98,103 @@ def _confirm(percent: int):
     return run
 
 
-def candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs ``(u, v)`` to confirm, from ``(set_id, bucket)``.
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values sets ``i < j`` have in common, at ``[i, j]``."""
+    n, sizes = len(sets), [len(s) for s in sets]
+    values, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    count = np.diff(np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])))
+    often = np.repeat(count > FEW_SETS, count)
+    shared = np.zeros((n, n))
+    rare, rare_owner = values[~often], owner[~often]
+    for lag in range(1, FEW_SETS):
+        same = rare[lag:] == rare[:-lag]
+        if not same.any():
+            break
+        shared += np.bincount(rare_owner[:-lag][same] * n + rare_owner[lag:][same], minlength=n * n).reshape(n, n)
+    count, owner = count[count > FEW_SETS], owner[often]
+    ends = np.concatenate([[0], np.cumsum(count)])
+    for k in range(0, len(count), 2048):
+        part = count[k:k + 2048]
+        holds = np.zeros((n, len(part)), np.float32)
+        holds[owner[ends[k]:ends[k + len(part)]], np.repeat(np.arange(len(part)), part)] = 1
+        shared += holds @ holds.T
+    return np.triu(shared, 1)
+
+
+def _compare(percent: int):
+    def run(rows: pa.Table) -> pa.Table:
+        nodes, sets = rows["set_id"].to_pylist(), [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
+        shared, sizes = shared_counts(sets), np.array([len(s) for s in sets])
+        linked = (shared > 0) & (100 * shared >= percent * (sizes[:, None] + sizes - shared))
+        root = _forest(linked | linked.T)
+        found = np.flatnonzero((root >= 0) & (root != np.arange(len(root))))
+        return pa.table([pa.array([nodes[i] for i in found], pa.binary()),
+                         pa.array([nodes[root[i]] for i in found], pa.binary())], ["u", "v"])
+    return run
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets (set_id, bucket)`` that meet others, with the bucket's two hubs.
 
-    Each bucket links its members to two hubs: the member that meets most others over all its
-    buckets, which in a group of edited copies is the text they were edited from, and one drawn
-    at random, which joins members that resemble each other more than that centre.
+    The hubs are ``centre``, the member that meets most others over all its buckets, which in a
+    group of edited copies is the text they were edited from, and ``other``, one drawn at random,
+    which joins members that resemble each other more than that centre.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(buckets.join(sizes, "bucket"), "buckets")
     met = shared.groupBy("set_id").agg(F.sum("size").alias("met"))
-    hubs = shared.join(met, "set_id").groupBy("bucket").agg(
+    hubs = materialize(shared.join(met, "set_id").groupBy("bucket").agg(
         F.max(F.struct("met", "set_id"))["set_id"].alias("centre"),
-        F.max(F.struct(F.xxhash64("set_id", "bucket"), "set_id"))["set_id"].alias("other"))
-    return (shared.join(hubs, "bucket")
-            .select("set_id", F.explode(F.array("centre", "other")).alias("hub")).where("set_id <> hub")
+        F.max(F.struct(F.xxhash64("set_id", "bucket"), "set_id"))["set_id"].alias("other")), "hubs")
+    return shared.select("bucket", "set_id").join(hubs, "bucket")
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``(u, v)`` of each member of a bucket and its hubs."""
+    return (shared.select("set_id", F.explode(F.array("centre", "other")).alias("hub")).where("set_id <> hub")
             .select(F.least("set_id", "hub").alias("u"), F.greatest("set_id", "hub").alias("v")).distinct())
 
 
+def _parts() -> Column:
+    return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def remaining_links(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(u, v)`` that join members of a bucket which comparing with its hubs left apart.
+
+    Buckets with common members form a cluster. A large family meets again and again in different
+    buckets, so the cluster is compared as a whole where that moves less data than doing it bucket
+    by bucket. Of the links within two blocks a spanning forest is returned.
+    """
+    members = shared.where("set_id <> centre and set_id <> other").select("bucket", "set_id")
+    apart = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")).groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("set_id").alias("first")).where("low < high")
+    left = materialize(members.join(apart.select("bucket", "first"), "bucket"), "apart")
+    if left.isEmpty():
+        return left.select(F.col("set_id").alias("u"), F.col("first").alias("v"))
+
+    clusters = connected_components(left.select(F.col("set_id").alias("u"), F.col("first").alias("v")))
+    rows = materialize(left.select("bucket", "set_id").join(clusters.select(
+        F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id").join(
+        sets.select("set_id", (F.octet_length("shingles") / 8).alias("n_shingles")), "set_id"), "clusters")
+    moved = (_parts() * F.sum("n_shingles")).alias("moved")
+    single = rows.groupBy("cluster", "bucket").agg(moved).groupBy("cluster").agg(F.sum("moved").alias("single"))
+    whole = rows.drop("bucket").distinct().groupBy("cluster").agg(moved)
+    chosen = single.join(whole, "cluster").select("cluster", (F.col("moved") <= F.col("single")).alias("whole"))
+    placed = materialize(rows.join(chosen, "cluster").withColumn(
+        "bucket", F.when(~F.col("whole"), F.col("bucket")).otherwise(0)).drop("whole").distinct(), "placed")
+
+    parts = placed.groupBy("cluster", "bucket").agg(_parts().alias("parts"))
+    cells = placed.join(parts, ["cluster", "bucket"]).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part <> with").select(
+        "cluster", "bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "set_id")
+    return cells.join(sets, "set_id").groupBy("cluster", "bucket", "low", "high").applyInArrow(
+        _compare(percent), "u binary, v binary")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``documents (doc_id, text)``.
 
@@ -124,7 +210,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         _sign(width), "doc_id long, n_shingles long, set_id binary, buckets array<long>"), "signatures")
     classes = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets"))
-    pairs = materialize(candidate_pairs(classes.select("set_id", F.explode("buckets").alias("bucket"))), "pairs")
+    shared = shared_buckets(classes.select("set_id", F.explode("buckets").alias("bucket")))
+    pairs = materialize(hub_pairs(shared), "pairs")
 
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("set_id")).distinct()
     owners = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(
@@ -137,6 +224,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
              .mapInArrow(_confirm(percent), "u binary, v binary"))
 
     groups = materialize(connected_components(links), "groups")
+    more = materialize(remaining_links(shared, groups, sets, percent), "more-links")
+    if not more.isEmpty():
+        groups = materialize(connected_components(
+            groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more)), "groups")
     first = signed.groupBy("set_id").agg(F.min("doc_id").alias("first"))
     grouped = groups.join(first, groups.node == first.set_id).select("component", "set_id", "first")
     smallest = grouped.groupBy("component").agg(F.min("first").alias("linked_first"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dwkeeper.llm import jobs
 from dwkeeper.llm.components import connected_components
 from dwkeeper.llm.embeddings import similar_vectors
-from dwkeeper.llm.minhash import near_duplicates
+from dwkeeper.llm.minhash import near_duplicates, shared_counts
 from dwkeeper.llm.mixing import mix, repeat_copies
 from dwkeeper.llm.packing import hilbert_key, pack
 from dwkeeper.llm.pii import find_spans, mask, mask_personal_data
@@ -101,6 +101,30 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (expected[i] == i) for i, r in found.items())
 
 
+def test_near_duplicates_in_a_family_just_under_the_threshold(spark):
+    # Forms that share 84 % with each other, and pairs of them at 88 %; all words are made up for the test.
+    draw, form = random.Random(8), [f"w{k}" for k in range(300)]
+    texts = []
+    for k in range(1500):
+        own = [f"own{k}x{i}" for i in range(29)]
+        texts.append(" ".join(form + own))
+        if k % 10 == 0:
+            texts.append(" ".join(form + own[:8] + [f"new{k}x{i}" for i in range(21)]))
+    pairs = [i for i, t in enumerate(texts) if "new" in t]
+    order = draw.sample(range(len(texts)), len(texts))
+    given = spark.createDataFrame([(i, texts[i]) for i in order], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(given, width=1, percent=85).collect()}
+    assert found == {i: i - (i in set(pairs)) for i in range(len(texts))}
+
+
+def test_shared_counts_equal_intersections(monkeypatch):
+    monkeypatch.setattr("dwkeeper.llm.minhash.FEW_SETS", 4)
+    draw = np.random.default_rng(4)
+    sets = [np.unique(draw.zipf(1.3, size).astype(np.uint64)) for size in draw.integers(1, 400, 40)]
+    expected = [[len(np.intersect1d(a, b)) if i < j else 0 for j, b in enumerate(sets)] for i, a in enumerate(sets)]
+    assert shared_counts(sets).tolist() == expected
+
+
 def test_personal_data_needs_its_checks():
     # Numbers and addresses are made up for the test.
     text = ("ask a.b@c-d.org or x@y, call +49 (30) 1234-567 now; 4111 1111 1111 1111 not 4111 1111 1111 1112; "
