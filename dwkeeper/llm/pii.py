@@ -20,6 +20,12 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
+#: Letters and digits of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 #: Words that make a nearby span of the kind likelier, and those that speak against it.
 CONTEXT = {"iban": (("iban", "account", "bank", "konto", "compte", "cuenta"), ()),
            "ssn": (("ssn", "social", "security", "taxpayer"), ("order", "invoice", "part", "version", "isbn"))}
@@ -53,6 +59,26 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their check, without the upper-case words that may follow them.
+
+    A number ends where its country's length is reached; without such an end the whole match is
+    tried, and for other countries every end at a space, the longest first.
+    """
+    at = 0
+    while match := _IBAN.search(text, at):
+        start, at = match.start(), match.start() + 1
+        ends = [match.end(), *(start + k for k in range(len(match[0]) - 1, 0, -1) if match[0][k] == " ")]
+        length = IBAN_LENGTHS.get(match[0][:2])
+        fitting = [end for end in ends if end - start - text.count(" ", start, end) == length]
+        for end in fitting or (ends[:1] if length else ends):
+            iban = text[start:end].replace(" ", "")
+            if 15 <= len(iban) <= 34 and mod97(iban):
+                yield start, end
+                at = end
+                break
+
+
 def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
@@ -80,10 +106,9 @@ def find_spans(text: str | None) -> list[tuple[int, int, str]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             found.append((*m.span(), "phone"))
-    for m in _IBAN.finditer(text):
-        iban = m[0].replace(" ", "")
-        if 15 <= len(iban) <= 34 and mod97(iban) and _score("iban", text, *m.span()) >= THRESHOLD:
-            found.append((*m.span(), "iban"))
+    for span in _ibans(text):
+        if _score("iban", text, *span) >= THRESHOLD:
+            found.append((*span, "iban"))
     for m in _SSN.finditer(text):
         if _score("ssn", text, *m.span()) >= THRESHOLD:
             found.append((*m.span(), "ssn"))

@@ -140,6 +140,14 @@ def test_personal_data_needs_its_checks():
     assert find_spans("1.2.3." + "0" * 5000) == [(0, 5006, "ip")]
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Specimen numbers that belong to nobody.
+    numbers = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "SE4550000000058398257466",
+               "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    for text in (" BIC ".join(numbers) + " BIC X", " ".join(numbers), " 2024 ".join(numbers), "NR12 3456 7890 " + ", ".join(numbers)):
+        assert [text[a:b] for a, b, k in find_spans(text) if k == "iban"] == numbers
+
+
 @pytest.mark.parametrize("text", ["a@b.c_d@e.f", "a@@b.cc x@b.c@d.ee", "é@b.cc.a@b", "1.2.3.4.5.6.7.8", "1.2.3 4.5.6.7", "@a.b"])
 def test_personal_data_equals_plain_patterns(text):
     email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
