@@ -29,10 +29,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one of rows that share its id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").select(
-        COLUMNS).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Ids may be missing or shared by different documents, so a row is known by its content as well.
+    """
+    row = F.concat_ws(" ", F.when(F.col("doc_id").isNull(), "none").otherwise(F.lpad(
+        (F.col("doc_id").cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")).cast("string"), 20, "0")),
+        F.md5("text"), F.hex(F.xxhash64("lang", "source", "n_chars")))
+    docs = docs.select(*COLUMNS, row.alias("row"))
+    kept = near_duplicates(docs.select(F.col("row").alias("doc_id"), "text")).where("kept").select(
+        F.col("doc_id").alias("row")).distinct()
+    return docs.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

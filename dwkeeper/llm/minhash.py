@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwkeeper.llm.components import connected_components
 from dwkeeper.llm.embeddings import _forest
@@ -204,10 +205,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     shingle; an empty or null text has none, links with nothing and stays its own component.
     Repeated rows come back as often as they are given. A row whose ``doc_id`` is null takes the
     component of what it is linked with, or else null, and is kept only without a component.
+    ``doc_id`` may be of any type that sorts.
     """
     documents = documents.select("doc_id", "text")
+    signatures = T.StructType.fromDDL("n_shingles long, set_id binary, buckets array<long>")
     signed = materialize(documents.mapInArrow(
-        _sign(width), "doc_id long, n_shingles long, set_id binary, buckets array<long>"), "signatures")
+        _sign(width), T.StructType([documents.schema["doc_id"], *signatures.fields])), "signatures")
     classes = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets"))
     shared = shared_buckets(classes.select("set_id", F.explode("buckets").alias("bucket")))
