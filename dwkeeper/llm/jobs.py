@@ -5,12 +5,15 @@ Tokenizer files are found in the folder that the environment variable ``TOKENIZE
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwkeeper.llm.centroids import cluster_vectors
 from dwkeeper.llm.embeddings import similar_vectors
+from dwkeeper.llm.licenses import scan_licenses
 from dwkeeper.llm.minhash import near_duplicates
 from dwkeeper.llm.mixing import mix
 from dwkeeper.llm.packing import pack
@@ -99,3 +102,30 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                               new_work_dir(spark, "tokens"), end_id=2)
     return read_token_files(index).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                                           F.crc32("ids").alias("ids_crc32"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, its distance from the centroid, and how tight the clusters are."""
+    assigned, centroids = cluster_vectors(load_table(spark, tables_dir, "embeddings"))
+    assigned = materialize(assigned, "assigned")
+    inertia = dict(assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).cast("long")).collect())
+    known = [(k, v, sum(inertia.values()), hashlib.sha256(",".join(map(str, centroids[k])).encode()).hexdigest())
+             for k, v in inertia.items()]
+    totals = spark.createDataFrame(known, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document mentions, and where its fixed phrases stand."""
+    scanned = scan_licenses(load_table(spark, tables_dir, "documents"))
+    fixed = F.filter("licenses", lambda m: m["fixed"])
+
+    def labels(mentions: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(mentions, lambda m: m["label"]))), ",")
+
+    starts = F.transform(fixed, lambda m: m["start"])
+    best = F.coalesce(F.array_max(F.transform("licenses", lambda m: m["score"])), F.lit(0.0))
+    return scanned.select("doc_id", "n_words", F.size(fixed).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                          F.array_max(starts).alias("last_word"), labels(fixed).alias("base_labels"),
+                          labels(F.col("licenses")).alias("labels"), best.alias("score"))
