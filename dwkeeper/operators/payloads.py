@@ -111,18 +111,22 @@ def parse_schedule_payloads(payloads: DataFrame) -> DataFrame:
         F.col("j.schedule.nextExecTime").alias("next_exec_time"))
 
 
-def parse_execution_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per execution; an execution in several payloads takes the latest fetch."""
+def execution_records(payloads: DataFrame) -> DataFrame:
+    """Every execution with an id in the responses, once per response that lists it, with the response's fetch time."""
     rows = valid_payloads(payloads, "executions").select(
         "fetched_at", F.col("j.projectId").alias("payload_project"), F.explode("j.executions").alias("e"))
-    flat = rows.select(
+    return rows.select(
         F.col("e.execId").alias("exec_id"), "fetched_at",
         F.coalesce(F.col("e.projectId"), F.col("payload_project")).alias("project_id"),
         F.col("e.flowId").alias("flow_id"), F.col("e.submitTime").alias("submit_time"),
         F.col("e.startTime").alias("start_time"), F.col("e.endTime").alias("end_time"),
         F.col("e.submitUser").alias("submit_user"), F.col("e.status").alias("status")) \
         .where(F.col("exec_id").isNotNull())
-    return latest_by(flat, ["exec_id"], ["fetched_at"]).select(
+
+
+def parse_execution_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per execution; an execution in several payloads takes the latest fetch."""
+    return latest_by(execution_records(payloads), ["exec_id"], ["fetched_at"]).select(
         "exec_id", "project_id", "flow_id", "submit_time", "start_time", "end_time", "submit_user", "status")
 
 
@@ -199,18 +203,20 @@ SELECT TRY_CAST(regexp_extract(request_key, '^[^:]*:([^:]*):(.*)$', 1) AS BIGINT
   CAST(json_extract(body, '$.schedule.nextExecTime') AS BIGINT) AS next_exec_time
 FROM v WHERE json_type(body, '$.schedule') = 'OBJECT'"""
 
-EXECUTIONS_PARSED_CTE = f"""execs AS (
-  SELECT exec_id, project_id, flow_id, submit_time, start_time, end_time, submit_user, status FROM (
+EXECUTION_RECORDS_CTE = f"""records AS (
     SELECT e.execId AS exec_id, coalesce(e.projectId, pid) AS project_id, e.flowId AS flow_id,
            e.submitTime AS submit_time, e.startTime AS start_time, e.endTime AS end_time,
-           e.submitUser AS submit_user, e.status AS status,
-           row_number() OVER (PARTITION BY e.execId ORDER BY fetched_at DESC) AS rn
+           e.submitUser AS submit_user, e.status AS status, fetched_at
     FROM (SELECT fetched_at, CAST(json_extract(body, '$.projectId') AS BIGINT) AS pid,
                  unnest(from_json(json_extract(body, '$.executions'),
                    '[{{"execId": "BIGINT", "submitTime": "BIGINT", "submitUser": "VARCHAR", "startTime": "BIGINT",
                       "endTime": "BIGINT", "flowId": "VARCHAR", "projectId": "BIGINT", "status": "VARCHAR"}}]')) AS e
-          FROM {_valid_sql('executions', _NEED['executions'])}))
-  WHERE rn = 1 AND exec_id IS NOT NULL)"""
+          FROM {_valid_sql('executions', _NEED['executions'])})
+    WHERE e.execId IS NOT NULL)"""
+
+EXECUTIONS_PARSED_CTE = f"""{EXECUTION_RECORDS_CTE}, execs AS (
+  SELECT exec_id, project_id, flow_id, submit_time, start_time, end_time, submit_user, status FROM records
+  QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY fetched_at DESC) = 1)"""
 
 PARSE_EXECUTION_PAYLOADS_SQL = f"WITH {EXECUTIONS_PARSED_CTE} SELECT * FROM execs"
 

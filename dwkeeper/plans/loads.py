@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from dwkeeper.config import DEFAULT_RUN, RunConfig
 from dwkeeper.functions.numbers import ratio_e4, ratio_value
+from dwkeeper.functions.status import status_code_from_api_name, status_code_sql
 from dwkeeper.functions.times import as_date, instant_literal
 from dwkeeper.operators import catalog, counts, ingest, payloads, pages, runs, scheduler
 from dwkeeper.session import new_work_dir
@@ -311,17 +312,55 @@ RUN_FACT_SCHEMA = T.StructType([
 
 
 def write_runs_by_day(wh: Warehouse, current: DataFrame, table: str = "flow_runs_by_day") -> DataFrame:
-    """Write runs partitioned by UTC submit day, replacing only the days present; returns the table."""
+    """Write runs partitioned by UTC submit day, replacing only the days present; returns the table.
+
+    All days appear in one commit, so readers never see some of them replaced and others not.
+    """
     rows = current.select(*[f.name for f in RUN_FACT_SCHEMA.fields if f.name != "submit_day"],
                           runs.submit_day(current).cast("string").alias("submit_day"))
-    wh.overwrite_partitions(table, rows, ["submit_day"])
-    return wh.read_partitioned(table, RUN_FACT_SCHEMA)
+    merge.replace_partitions(rows, wh.location(table), F.unix_date(F.col("submit_day").cast("date")).cast("long"))
+    return merge.read_merged(wh.spark, wh.location(table), RUN_FACT_SCHEMA)
 
 
 def runs_partitioned_write(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Current runs written by submit day, read back."""
-    wh = Warehouse.fresh(spark, "runs")
-    return write_runs_by_day(wh, runs.current_runs(load_table(spark, tables_dir, "flow_runs")))
+    needed = [f.name for f in RUN_FACT_SCHEMA.fields if f.name != "submit_day"]
+    return write_runs_by_day(Warehouse.fresh(spark, "runs"), runs.current_runs(load_table(spark, tables_dir, "flow_runs"), needed))
+
+
+#: Ties between records of one execution fetched at the same time go to the greater of these, in this order.
+FEED_ORDER = ["fetched_at", "end_time", "status", "start_time", "submit_time", "project_id", "flow_id", "submit_user"]
+
+
+def merge_feeds(target: str, feeds: list[DataFrame]) -> None:
+    """Merge several feeds of execution records into one run table, each by a writer of its own at the same time.
+
+    A writer commits a batch for each month of fetches. The record that is greatest on
+    ``FEED_ORDER`` wins, so neither the batches nor the order of the commits matter.
+    """
+    def write(feed: DataFrame) -> None:
+        for batch in _by_fetch_month(feed):
+            merge.merge_latest(batch, target, ["exec_id"], FEED_ORDER, merge.id_block("exec_id"))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as writers:
+        list(writers.map(write, feeds))
+
+
+def _by_fetch_month(feed: DataFrame) -> list[DataFrame]:
+    month = F.date_trunc("month", "fetched_at")
+    bounds = feed.groupBy(month.alias("m")).agg(F.min("fetched_at"), F.max("fetched_at")).orderBy("m").collect()
+    return [feed.where(F.col("fetched_at").between(F.lit(first), F.lit(last))) for _, first, last in bounds]
+
+
+def run_feeds_merge(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """One run table from two feeds, the fetched run history and the stored execution responses, merged at the same time."""
+    columns = ["exec_id", "project_id", "flow_id", "status", "submit_user", "submit_time", "start_time", "end_time", "fetched_at"]
+    history = load_table(spark, tables_dir, "flow_runs").select(*columns)
+    responses = payloads.execution_records(load_table(spark, tables_dir, "scheduler_payloads")).withColumn(
+        "status", status_code_from_api_name(F.col("status"))).select(*columns)
+    target = new_work_dir(spark, "run-feeds") + "/table"
+    merge_feeds(target, [history, responses])
+    return merge.read_merged(spark, target, history.schema)
 
 
 def upsert_runs(batch: DataFrame, target: str) -> None:
@@ -338,10 +377,8 @@ def runs_upsert(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_R
     """Apply ``flow_runs`` as a change feed, one batch per fetch month, and read the fact table back."""
     feed = load_table(spark, tables_dir, "flow_runs")
     target = new_work_dir(spark, "run-facts") + "/table"
-    month = F.date_trunc("month", "fetched_at")
-    bounds = feed.groupBy(month.alias("m")).agg(F.min("fetched_at"), F.max("fetched_at")).orderBy("m").collect()
-    for _, first, last in bounds:
-        upsert_runs(feed.where(F.col("fetched_at").between(F.lit(first), F.lit(last))), target)
+    for batch in _by_fetch_month(feed):
+        upsert_runs(batch, target)
     return merge.read_merged(spark, target, feed.schema)
 
 
@@ -446,13 +483,9 @@ def project_dimension_refresh(spark: SparkSession, tables_dir: str, run: RunConf
 
 def store_flows_due(wh: Warehouse, due: DataFrame, table: str = "flows_due") -> DataFrame:
     """Store due flows partitioned by due day (only the days present are replaced)."""
-    rows = due.select("flow_id", "next_execution_time", F.col("due_day").cast("string").alias("due_day"))
-    wh.overwrite_partitions(table, rows, ["due_day"])
-    schema = T.StructType([T.StructField("flow_id", T.StringType()),
-                           T.StructField("next_execution_time", T.StringType()),
-                           T.StructField("due_day", T.StringType())])
-    return wh.read_partitioned(table, schema).select(F.col("due_day").cast("date").alias("due_day"), "flow_id",
-                                                     "next_execution_time")
+    rows = due.select("due_day", "flow_id", "next_execution_time")
+    merge.replace_partitions(rows, wh.location(table), merge.day_number("due_day"))
+    return merge.read_merged(wh.spark, wh.location(table), rows.schema)
 
 
 def flows_due_tomorrow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -511,6 +544,13 @@ SELECT exec_id, project_id, flow_id, status, submit_time, start_time, end_time,
   strftime(DATE '1970-01-01' + CAST(floor(submit_time / 86400000) AS INTEGER), '%Y-%m-%d') AS submit_day
 FROM current_runs"""
 
+RUN_FEEDS_MERGE_SQL = f"""WITH {payloads.EXECUTION_RECORDS_CTE}, feeds AS (
+  SELECT exec_id, project_id, flow_id, status, submit_user, submit_time, start_time, end_time, fetched_at FROM flow_runs
+  UNION ALL
+  SELECT exec_id, project_id, flow_id, {status_code_sql('status')}, submit_user, submit_time, start_time, end_time, fetched_at
+  FROM records)
+SELECT * FROM feeds QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in FEED_ORDER)}) = 1"""
+
 RUNS_UPSERT_SQL = f"WITH {runs.CURRENT_RUNS_CTE} SELECT * FROM current_runs"
 
 BULK_TEXT_EXPORT_SQL = """SELECT CAST(OrderId AS VARCHAR) AS orderid, OrderNo AS orderno, CAST(Amount AS VARCHAR) AS amount,

@@ -6,9 +6,9 @@ is a function of the key, every version of a key lands in the same partition,
 so a batch only has to rewrite the partitions it touches: their current rows
 and the batch are reduced to the newest row per key and written to a new folder.
 
-A commit lists the folder of each partition; the newest commit is the table.
-It appears in one step, by a rename, after all rows are written. A merge that
-stops earlier leaves the table as it was, and its batch can be applied again.
+All changes of a batch appear in one commit (:mod:`~dwkeeper.sources.commits`), and several writers
+may merge into one table at the same time. A merge that stops before its commit leaves the table as
+it was, and its batch can be applied again.
 
 Choose the partition so changes stay local: ids assigned in increasing order
 (executions, lock captures) partition by id block, histories by date, so a
@@ -21,16 +21,14 @@ because "newest wins" is order-independent and exact repeats collapse.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwkeeper.operators.runs import latest_by
-from dwkeeper.sources import storage
-
-BUCKET = "_part"
+from dwkeeper.sources.commits import BUCKET, newest, read_folders, read_parts, rewrite
 
 #: Hash buckets used when no partition expression is given.
 DEFAULT_BUCKETS = 16
@@ -54,42 +52,6 @@ def day_number(column: str) -> Column:
     return F.unix_date(F.col(column)).cast("long")
 
 
-def _commits(target: str) -> str:
-    return f"{target}/_commits"
-
-
-def _folders(spark: SparkSession, target: str) -> dict[int, str]:
-    """The folder of each partition by the newest commit; none for a table that doesn't exist yet."""
-    names = [n for n in storage.names_in(spark, _commits(target)) if n.isdigit()]
-    if not names:
-        return {}
-    return dict(spark.read.parquet(f"{_commits(target)}/{names[-1]}").collect())
-
-
-def _read(spark: SparkSession, target: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
-    """Rows of the table, or of some of its partitions, with the partition column."""
-    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])
-    folders = _folders(spark, target)
-    wanted = [f for k, f in folders.items() if parts is None or k in set(parts)]
-    return spark.read.schema(full).parquet(*wanted) if wanted else spark.createDataFrame([], full)
-
-
-def _replace_parts(rows: DataFrame, target: str, touched: list[int]) -> None:
-    """Make ``rows``, which hold the partition column, all that the ``touched`` partitions have."""
-    spark = rows.sparkSession
-    folder = f"{target}/rows-{uuid.uuid4().hex}"
-    # Rebalance keeps each partition's rows together for few output files,
-    # while adaptive execution splits a partition that is too large.
-    rows.withColumn("_folder", F.col(BUCKET)).hint("rebalance", BUCKET).write.partitionBy("_folder").parquet(folder)
-    written = {int(n.removeprefix("_folder=")): f"{folder}/{n}"
-               for n in storage.names_in(spark, folder) if n.startswith("_folder=")}
-    kept = {k: f for k, f in _folders(spark, target).items() if k not in set(touched)}
-    names = [n for n in storage.names_in(spark, _commits(target)) if n.isdigit()]
-    draft = f"{_commits(target)}/draft-{uuid.uuid4().hex}"
-    spark.createDataFrame([*(kept | written).items()], "part long, folder string").coalesce(1).write.parquet(draft)
-    storage.rename(spark, draft, f"{_commits(target)}/{int(names[-1]) + 1 if names else 1:012d}")
-
-
 def _reduce(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Newest row per key, or plain de-duplication when there is no order."""
     if not order:
@@ -107,28 +69,51 @@ def merge_latest(batch: DataFrame, target: str, keys: list[str], order: list[str
     blocks or buckets, so few), for callers that refresh summaries of just those.
     """
     part = partition if partition is not None else bucket_of(keys)
-    touched = [r[0] for r in batch.select(part.alias(BUCKET)).distinct().collect()]
-    existing = _read(batch.sparkSession, target, batch.schema, touched).drop(BUCKET)
-    merged = _reduce(existing.unionByName(batch), keys, order).withColumn(BUCKET, part)
-    _replace_parts(merged, target, touched)
+    touched = partitions_of(batch, part)
+
+    def merged(current: DataFrame, parts: list[int]) -> DataFrame:
+        changes = batch if len(parts) == len(touched) else batch.where(part.isin(parts))
+        return _reduce(current.drop(BUCKET).unionByName(changes), keys, order).withColumn(BUCKET, part)
+
+    rewrite(batch.sparkSession, target, batch.schema, touched, merged)
+    return touched
+
+
+def partitions_of(rows: DataFrame, part: Column) -> list[int]:
+    """The partitions that rows fall in."""
+    return sorted(r[0] for r in rows.select(part.alias(BUCKET)).distinct().collect())
+
+
+def replace_partitions(rows: DataFrame, target: str, partition: Column) -> list[int]:
+    """Make ``rows`` all that the partitions they fall in hold; others stay as they are."""
+    touched = partitions_of(rows, partition)
+    rewrite(rows.sparkSession, target, rows.schema, touched,
+            lambda _, parts: rows.withColumn(BUCKET, partition).where(F.col(BUCKET).isin(parts)))
     return touched
 
 
 def read_partitions(spark: SparkSession, target: str, schema: T.StructType, touched: list[int]) -> DataFrame:
     """Rows of the merged table in the given partitions (the partition column kept)."""
-    return _read(spark, target, schema, touched)
+    return read_parts(spark, target, schema, touched)
 
 
-def refresh_summary(rows_in_parts: DataFrame, touched: list[int], summary_target: str) -> None:
-    """Replace the summaries of the touched partitions with ``rows_in_parts`` (which hold ``_part``)."""
-    _replace_parts(rows_in_parts, summary_target, touched)
+def refresh_summary(summarize: Callable[[list[int]], DataFrame], touched: list[int], summary_target: str) -> None:
+    """Replace the summaries of the touched partitions with ``summarize(partitions)``, whose rows hold ``_part``.
+
+    It reads the summarized table itself, so that a summary made again after another writer's
+    commit covers that writer's rows.
+    """
+    if touched:
+        one = summarize(touched[:1]).drop(BUCKET)
+        rewrite(one.sparkSession, summary_target, one.schema, touched, lambda _, parts: summarize(parts))
 
 
 def read_merged(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
     """The merged table's rows, with their declared schema or else the stored one."""
+    folders = newest(spark, target)[1].values()
     if schema is None:
-        schema = spark.read.parquet(*_folders(spark, target).values()).drop(BUCKET).schema
-    return _read(spark, target, schema).drop(BUCKET)
+        schema = spark.read.parquet(*[f"{target}/{f}" for f in folders]).drop(BUCKET).schema
+    return read_folders(spark, target, schema, folders).drop(BUCKET)
 
 
 read_summary = read_merged

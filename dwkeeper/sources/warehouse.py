@@ -154,17 +154,6 @@ class Warehouse:
         """
         return self.replace_partition(table, df, batch_col, batch_id, fmt)
 
-    # -- data-partitioned tables -----------------------------------------------------
-
-    def overwrite_partitions(self, table: str, df: DataFrame, partition_cols: list[str]) -> None:
-        """Write ``df`` partitioned by its own values, replacing only the partitions it holds."""
-        df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*partition_cols).parquet(self.location(table))
-
-    def read_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
-        """Read a data-partitioned table with its declared schema (no partition type inference)."""
-        return self.spark.read.schema(schema).parquet(self.location(table))
-
     def replace_table(self, table: str, df: DataFrame, fmt: str = "parquet") -> dict:
         """Replace a whole table's rows atomically, keeping its definition.
 

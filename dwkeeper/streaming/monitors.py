@@ -115,11 +115,12 @@ def merge_run_state(batch: DataFrame, paths: StreamPaths) -> DataFrame:
 
 def outcome_counts_handler(paths: StreamPaths, schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_run_state(batch, paths)
-        state = merge.read_partitions(batch.sparkSession, paths.table("run_state"), schema, touched)
-        counts = state.groupBy(merge.BUCKET, utc_date_from_millis(F.col("submit_time")).alias("day"),
-                               run_bucket(F.col("status")).alias("bucket")).agg(F.count(F.lit(1)).alias("runs"))
-        merge.refresh_summary(counts, touched, paths.table("outcome_counts"))
+        def counts(parts: list[int]) -> DataFrame:
+            state = merge.read_partitions(batch.sparkSession, paths.table("run_state"), schema, parts)
+            return state.groupBy(merge.BUCKET, utc_date_from_millis(F.col("submit_time")).alias("day"),
+                                 run_bucket(F.col("status")).alias("bucket")).agg(F.count(F.lit(1)).alias("runs"))
+
+        merge.refresh_summary(counts, merge_run_state(batch, paths), paths.table("outcome_counts"))
     return handle
 
 
@@ -140,12 +141,14 @@ def run_outcomes_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths
 
 def failure_windows_handler(paths: StreamPaths, schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_run_state(batch, paths)
-        state = merge.read_partitions(batch.sparkSession, paths.table("run_state"), schema, touched)
         hour = F.timestamp_millis(F.floor(F.col("submit_time") / F.lit(3_600_000)) * F.lit(3_600_000))
-        failures = state.where(F.col("status") == FAILED).groupBy(
-            merge.BUCKET, "project_id", "flow_id", hour.alias("window_start")).agg(F.count(F.lit(1)).alias("failures"))
-        merge.refresh_summary(failures, touched, paths.table("failure_windows"))
+
+        def failures(parts: list[int]) -> DataFrame:
+            state = merge.read_partitions(batch.sparkSession, paths.table("run_state"), schema, parts)
+            return state.where(F.col("status") == FAILED).groupBy(
+                merge.BUCKET, "project_id", "flow_id", hour.alias("window_start")).agg(F.count(F.lit(1)).alias("failures"))
+
+        merge.refresh_summary(failures, merge_run_state(batch, paths), paths.table("failure_windows"))
     return handle
 
 
@@ -192,8 +195,11 @@ def lock_capture_handler(paths: StreamPaths, schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
         block = merge.id_block("snapshot_id", LOCK_CAPTURE_BLOCK)
         touched = merge.merge_latest(batch, paths.table("lock_rows"), list(schema.names), [], block)
-        rows = merge.read_partitions(batch.sparkSession, paths.table("lock_rows"), schema, touched)
-        summary = summarize_captures(rows.drop(merge.BUCKET)).withColumn(merge.BUCKET, block)
+
+        def summary(parts: list[int]) -> DataFrame:
+            rows = merge.read_partitions(batch.sparkSession, paths.table("lock_rows"), schema, parts)
+            return summarize_captures(rows.drop(merge.BUCKET)).withColumn(merge.BUCKET, block)
+
         merge.refresh_summary(summary, touched, paths.table("lock_summary"))
     return handle
 
@@ -226,16 +232,8 @@ def execution_ingest_handler(paths: StreamPaths):
         execs = batch.where(F.col("kind") == "executions")
         bad = payloads.payload_quarantine(execs)
         merge.merge_latest(bad, paths.table("quarantine"), ["kind", "request_key", "fetched_at"], ["reason"])
-        parsed = payloads.valid_payloads(execs, "executions").select(
-            "fetched_at", F.col("j.projectId").alias("payload_project"), F.explode("j.executions").alias("e"))
-        flat = parsed.select(
-            F.col("e.execId").alias("exec_id"),
-            F.coalesce(F.col("e.projectId"), F.col("payload_project")).alias("project_id"),
-            F.col("e.flowId").alias("flow_id"), F.col("e.submitTime").alias("submit_time"),
-            F.col("e.startTime").alias("start_time"), F.col("e.endTime").alias("end_time"),
-            F.col("e.submitUser").alias("submit_user"), F.col("e.status").alias("status"),
-            "fetched_at").where(F.col("exec_id").isNotNull())
-        merge.merge_latest(flat, paths.table("executions"), ["exec_id"], ["fetched_at"], merge.id_block("exec_id"))
+        merge.merge_latest(payloads.execution_records(execs), paths.table("executions"), ["exec_id"], ["fetched_at"],
+                           merge.id_block("exec_id"))
     return handle
 
 

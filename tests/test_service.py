@@ -68,7 +68,7 @@ def test_a_merge_that_stops_loses_nothing(spark, monkeypatch):
     batch = lambda *rows: spark.createDataFrame(rows, "id long, v long")
     merge.merge_latest(batch((1, 1), (2, 1)), target, ["id"], ["v"], merge.id_block("id"))
     with monkeypatch.context() as patch:
-        patch.setattr(storage, "rename", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        patch.setattr(storage, "publish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
         with pytest.raises(OSError, match="stopped"):
             merge.merge_latest(batch((2, 5), (3, 1)), target, ["id"], ["v"], merge.id_block("id"))
     rows = lambda: sorted(map(tuple, merge.read_merged(spark, target).collect()))
