@@ -61,3 +61,51 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, group: list[str]) -> D
             break
         assigned = assigned.unionByName(ready)
     return n.join(assigned, [*group, "job"], "left")
+
+
+def strong_components(edges: DataFrame, group: list[str]) -> DataFrame:
+    """``group, node, component`` for each node of ``edges`` (group, a, b) that lies on a circle.
+
+    ``component`` is the smallest node of all that reach the node and are reached from it. Every
+    node learns the smallest node that reaches it and the smallest it reaches; where the two are
+    one node, that is its component. Edges between nodes that differ in either can't be on a
+    circle, so the rest is coloured again without them. Nothing is stored for each pair of nodes.
+    """
+    edges = materialize(edges.select(*group, "a", "b").where("a <> b").distinct(), "edges")
+    found = None
+    while True:
+        starts, ends = edges.select(*group, F.col("a").alias("b")), edges.select(*group, F.col("b").alias("a"))
+        inner = edges.join(starts, [*group, "b"], "left_semi").join(ends, [*group, "a"], "left_semi").select(*group, "a", "b")
+        before, edges = edges, materialize(inner, "edges")
+        if edges.isEmpty():
+            return found if found is not None else before.select(*group, F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+        nodes = _coloured(edges, group)
+        done = nodes.where("reached_by = reaches").select(*group, "node", F.col("reaches").alias("component"))
+        found = done if found is None else found.unionByName(done)
+        open_nodes = nodes.where("reached_by <> reaches")
+        left, right = (open_nodes.select(*group, F.col("node").alias(end), "reached_by", "reaches") for end in "ab")
+        edges = materialize(edges.join(left, [*group, "a"]).join(right, [*group, "b", "reached_by", "reaches"]).select(
+            *group, "a", "b"), "edges")
+
+
+#: Steps along edges between two writes of the colours.
+_STEPS = 3
+
+
+def _coloured(edges: DataFrame, group: list[str]) -> DataFrame:
+    """The smallest node that reaches each node and the smallest that it reaches, itself included."""
+    both = materialize(edges.select(*group, F.col("a").alias("from"), F.col("b").alias("to"), F.lit(True).alias("forth")).union(
+        edges.select(*group, F.col("b").alias("from"), F.col("a").alias("to"), F.lit(False).alias("forth"))), "edges")
+    nodes = both.select(*group, F.col("from").alias("node")).distinct().withColumns(
+        {"reached_by": F.col("node"), "reaches": F.col("node")})
+    while True:
+        moved = nodes
+        for _ in range(_STEPS):
+            told = both.join(moved.withColumnRenamed("node", "from"), [*group, "from"]).select(
+                *group, F.col("to").alias("node"), F.when(F.col("forth"), F.col("reached_by")).alias("reached_by"),
+                F.when(~F.col("forth"), F.col("reaches")).alias("reaches"))
+            moved = moved.unionByName(told).groupBy(*group, "node").agg(
+                F.min("reached_by").alias("reached_by"), F.min("reaches").alias("reaches"))
+        before, nodes = nodes, materialize(moved, "colours")
+        if nodes.join(before, [*group, "node", "reached_by", "reaches"], "left_anti").isEmpty():
+            return nodes

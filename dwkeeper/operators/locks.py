@@ -7,10 +7,10 @@ the same capture. They only report: no session is ever terminated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwkeeper.operators.graphs import transitive_closure
+from dwkeeper.operators.graphs import strong_components, transitive_closure
 
 
 def capture_lock_samples(locks: DataFrame, activity: DataFrame, user_tables: DataFrame) -> DataFrame:
@@ -102,6 +102,37 @@ def lock_wait_chains(lock_samples: DataFrame) -> DataFrame:
     return direct.join(closed, ["snapshot_id", "pid"]).select("snapshot_id", "pid", "direct", "reach", "in_cycle")
 
 
+def deadlock_groups(lock_samples: DataFrame) -> DataFrame:
+    """``snapshot_id, group_id, pids, relations`` for each ring of sessions that block each other in a capture.
+
+    A group is as large as possible: each of its sessions waits for every other, directly or over
+    further ones. ``group_id`` is its lowest pid and ``relations`` are those on which one member
+    waits directly for another. Sessions that only wait for a group aren't in it.
+
+    A session points to the relations it waits for and a relation to the sessions that hold it, so
+    the graph has an edge for each lock, not one for each pair of sessions on a busy relation.
+    """
+    held = lock_samples.where(F.col("relation").isNotNull()).select("snapshot_id", "pid", "relation", "granted").distinct()
+    session, relation = F.col("pid") * 2, F.col("relation") * 2 + 1
+    edges = held.select("snapshot_id", F.when(F.col("granted"), relation).otherwise(session).alias("a"),
+                        F.when(F.col("granted"), session).otherwise(relation).alias("b"))
+    members = strong_components(edges, ["snapshot_id"]).where("node % 2 = 0").select(
+        "snapshot_id", (F.col("node") / 2).cast("long").alias("pid"), "component")
+    rings = members.groupBy("snapshot_id", "component").agg(
+        F.min("pid").alias("group_id"), F.array_sort(F.collect_list("pid")).alias("pids")).where(F.size("pids") > 1)
+
+    def of(side: str, pick) -> Column:
+        return pick(F.when(F.col("granted") == (side == "holds"), F.col("pid")))
+
+    # Two different members are on the two sides unless one session alone is on both.
+    locks = held.join(members, ["snapshot_id", "pid"]).groupBy("snapshot_id", "component", "relation").agg(
+        *[of(side, pick).alias(f"{name}_{side}") for side in ("waits", "holds") for name, pick in (("low", F.min), ("high", F.max))])
+    fought = locks.where("low_waits is not null and low_holds is not null").where(
+        "low_waits <> high_waits or low_holds <> high_holds or low_waits <> low_holds")
+    relations = fought.groupBy("snapshot_id", "component").agg(F.array_sort(F.collect_list("relation")).alias("relations"))
+    return rings.join(relations, ["snapshot_id", "component"]).select("snapshot_id", "group_id", "pids", "relations")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL of the same reports, used to test them.
 

@@ -28,7 +28,10 @@ def _commits(target: str) -> str:
 
 
 def newest(spark: SparkSession, target: str) -> tuple[int, dict[int, str]]:
-    """Number of the newest commit and each partition's row folder; 0 and none for a table that doesn't exist yet."""
+    """Number of the newest commit and each partition's row folder, ``""`` if it has no rows.
+
+    A table that doesn't exist yet has number 0 and no partitions.
+    """
     numbers = [int(n) for n in storage.names_in(spark, _commits(target)) if n.isdigit()]
     if not numbers:
         return 0, {}
@@ -39,7 +42,7 @@ def newest(spark: SparkSession, target: str) -> tuple[int, dict[int, str]]:
 def read_folders(spark: SparkSession, target: str, schema: T.StructType, folders: Iterable[str]) -> DataFrame:
     """Rows of some row folders with the partition column; columns that a folder lacks are null."""
     full = T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])
-    paths = [f"{target}/{f}" for f in folders]
+    paths = [f"{target}/{f}" for f in folders if f]
     return spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
 
 
@@ -73,7 +76,7 @@ def rewrite(spark: SparkSession, target: str, schema: T.StructType, parts: list[
     while True:
         if stale:
             current = read_folders(spark, target, schema, [folders[p] for p in stale if p in folders])
-            written |= _write(build(current, stale), target)
+            written |= dict.fromkeys(stale, "") | _write(build(current, stale), target)
         kept = {p: f for p, f in folders.items() if p not in set(parts)}
         if storage.publish(spark, f"{_commits(target)}/{number + 1:012d}", json.dumps(kept | written)):
             return

@@ -112,7 +112,7 @@ def read_merged(spark: SparkSession, target: str, schema: T.StructType | None =
     """The merged table's rows, with their declared schema or else the stored one."""
     folders = newest(spark, target)[1].values()
     if schema is None:
-        schema = spark.read.parquet(*[f"{target}/{f}" for f in folders]).drop(BUCKET).schema
+        schema = spark.read.parquet(*[f"{target}/{f}" for f in folders if f]).drop(BUCKET).schema
     return read_folders(spark, target, schema, folders).drop(BUCKET)
 
 
