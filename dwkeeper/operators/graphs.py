@@ -81,6 +81,9 @@ def strong_components(edges: DataFrame, group: list[str]) -> DataFrame:
             return found if found is not None else before.select(*group, F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
         nodes = _coloured(edges, group)
         done = nodes.where("reached_by = reaches").select(*group, "node", F.col("reaches").alias("component"))
+        # A node between two circles is alone in its component.
+        done = done.join(done.where("node <> component").select(*group, "component"), [*group, "component"], "left_semi").select(
+            *group, "node", "component")
         found = done if found is None else found.unionByName(done)
         open_nodes = nodes.where("reached_by <> reaches")
         left, right = (open_nodes.select(*group, F.col("node").alias(end), "reached_by", "reaches") for end in "ab")
