@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,13 @@ def split_rows(df: DataFrame, rules: CopyRules) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def within_limits(total_rows: int, bad_rows: int, max_records: int | None, max_fraction: float | None) -> Row:
+    """The same verdict from counts that are known already."""
+    fraction = bad_rows / total_rows if total_rows else 0.0
+    passed = (max_records is None or bad_rows <= max_records) and (max_fraction is None or fraction <= max_fraction)
+    return Row(total_rows=total_rows, bad_rows=bad_rows, bad_fraction=fraction, passed=passed)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL of the same steps, used to test them.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from dwkeeper.functions.times import as_date, instant_literal
 from dwkeeper.operators import catalog, counts, ingest, payloads, pages, runs, scheduler
 from dwkeeper.session import new_work_dir
 from dwkeeper.sources import merge, storage, text_export
+from dwkeeper.sources.key_ranges import read_in_ranges
 from dwkeeper.sources.tables import load_table, table_path
 from dwkeeper.sources.warehouse import Warehouse
 
@@ -249,10 +250,11 @@ def copy_orders_within_limits(spark: SparkSession, tables_dir: str, run: RunConf
     """
     source, rules = load_table(spark, tables_dir, "source_orders"), ingest.SOURCE_ORDERS_RULES
     try:
-        gated_copy(Warehouse.fresh(spark, "copy"), source, "source_orders", rules, run.max_bad_records, run.max_bad_fraction)
+        report = gated_copy(Warehouse.fresh(spark, "copy"), source, "source_orders", rules, run.max_bad_records, run.max_bad_fraction)
+        verdict = ingest.within_limits(report["total_rows"], report["bad_rows"], run.max_bad_records, run.max_bad_fraction)
     except CopyRefused as refused:
-        return spark.createDataFrame([refused.verdict])
-    return ingest.error_limit_verdict(source, rules, run.max_bad_records, run.max_bad_fraction)
+        verdict = refused.verdict
+    return spark.createDataFrame([verdict], "total_rows bigint, bad_rows bigint, bad_fraction double, passed boolean")
 
 
 def count_history_append(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -394,8 +396,8 @@ def bulk_text_export(spark: SparkSession, tables_dir: str, run: RunConfig = DEFA
 
 
 def source_table_read(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """``source_orders`` read in parallel splits of its files, schema and values unchanged."""
-    return load_table(spark, tables_dir, "source_orders")
+    """``source_orders`` read in ranges of order ids, schema and values unchanged."""
+    return read_in_ranges(load_table(spark, tables_dir, "source_orders"), "OrderId", spark.sparkContext.defaultParallelism)
 
 
 class CopyRefused(RuntimeError):
@@ -411,18 +413,22 @@ def gated_copy(wh: Warehouse, source: DataFrame, target_table: str, rules: inges
                max_records: int | None, max_fraction: float | None) -> dict:
     """Copy ``source`` only if its bad rows stay within both limits.
 
-    Bad rows are always written to ``<target>_rejects`` with their reason; good
-    rows are written only when the verdict passes; otherwise the job fails
-    with the counts.
+    The source is read once: its rows are counted while they are written, good and bad ones apart.
+    Bad rows always become ``<target>_rejects`` with their reason; good rows become the target only
+    when the verdict passes; otherwise the job fails with the counts.
     """
-    verdict = ingest.error_limit_verdict(source, rules, max_records, max_fraction).first()
-    good, bad = ingest.split_rows(source, rules)
-    wh.replace_table(f"{target_table}_rejects", bad)
+    counted, folder = Observation(), wh.new_version(target_table)
+    reason = ingest.bad_row_reason(rules)
+    marked = source.withColumn("reason", reason).withColumn("_bad", reason.isNotNull())
+    marked.observe(counted, F.count(F.lit(1)).alias("total_rows"), F.count_if("_bad").alias("bad_rows")).write.partitionBy(
+        "_bad").parquet(folder)
+    verdict = ingest.within_limits(**counted.get, max_records=max_records, max_fraction=max_fraction)
+    wh.attach(f"{target_table}_rejects", marked.drop("_bad").schema, f"{folder}/_bad=true")
     if not verdict["passed"]:
         raise CopyRefused(target_table, verdict)
-    report = wh.replace_table(target_table, good)
-    report.update(verdict.asDict())
-    return report
+    wh.attach(target_table, source.schema, f"{folder}/_bad=false")
+    return {"table_name": target_table, "rows_written": verdict["total_rows"] - verdict["bad_rows"], "location": folder,
+            **verdict.asDict()}
 
 
 #: Response kind -> what turns its responses into rows.

@@ -16,7 +16,7 @@ from dwkeeper.functions.times import MS_PER_DAY, epoch_millis
 from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs, pages, partitions, payloads,
                                 runs, scheduler, service, statistics)
 from dwkeeper.sources.merge import read_merged
-from dwkeeper.sources.tables import load_table
+from dwkeeper.sources.tables import footer_counts, load_table
 
 
 def _runs_started_on_day(spark: SparkSession, tables_dir: str, run: RunConfig, *keep: str) -> DataFrame:
@@ -130,11 +130,8 @@ COUNTED_TABLES = ("flow_runs", "job_logs", "lock_samples", "source_orders")
 def table_row_counts(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN,
                      tables: tuple = COUNTED_TABLES) -> DataFrame:
     """Exact row count of each listed table with its catalog description ('' when none)."""
-    per_table = None
-    for name in tables:
-        one = load_table(spark, tables_dir, name).agg(F.count(F.lit(1)).alias("table_cnt")) \
-            .select(F.lit(name).alias("table_name"), "table_cnt")
-        per_table = one if per_table is None else per_table.unionByName(one)
+    counted = [tuple(r) for r in footer_counts(spark, tables_dir, tables).collect()]
+    per_table = spark.createDataFrame(counted, "table_name string, table_cnt bigint")
     desc = load_table(spark, tables_dir, "catalog_columns").where(F.col("table_name").isin(list(tables))) \
         .groupBy("table_name").agg(F.max("table_comment").alias("table_desc"))
     return per_table.join(desc, "table_name", "left").select(

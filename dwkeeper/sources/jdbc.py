@@ -1,9 +1,8 @@
 """Reading and writing relational databases over JDBC.
 
-Reads are split into key ranges so each executor pulls one range
-(``partitionColumn`` / ``lowerBound`` / ``upperBound`` / ``numPartitions``);
-Spark's ranges cover the whole key space, so every row is read exactly once,
-including rows outside the bounds and NULL keys. Writes go in batches;
+Reads are split into key ranges of similar size, each a query of its own that an
+executor pulls; together they cover the whole key space, so every row is read
+exactly once, those with NULL keys included. Writes go in batches;
 a replace empties the target with ``TRUNCATE`` and keeps its definition.
 JDBC writes commit per partition, so they are not atomic across the table.
 """
@@ -13,7 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from dwkeeper.sources.key_ranges import range_predicates
 
 
 @dataclass(frozen=True)
@@ -28,24 +28,18 @@ class JdbcSource:
         return {"url": self.url, **self.properties}
 
 
-def key_bounds(spark: SparkSession, source: JdbcSource, table: str, key: str) -> tuple:
-    """(min, max) of the split key, computed by the database in one small query."""
-    q = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
-    row = spark.read.format("jdbc").options(**source.options()).option("dbtable", q).load().first()
-    return row["lo"], row["hi"]
-
-
 def jdbc_scan(spark: SparkSession, source: JdbcSource, table: str, split_column: str | None = None,
               num_partitions: int = 8) -> DataFrame:
-    """Rows of ``table`` (or a ``(subquery) alias``), read in parallel key ranges when a split column is given."""
-    reader = spark.read.format("jdbc").options(**source.options()).option("dbtable", table) \
-        .option("fetchsize", source.fetch_size)
-    if split_column:
-        lo, hi = key_bounds(spark, source, table, split_column)
-        if lo is not None and hi is not None and hi > lo:
-            reader = reader.option("partitionColumn", split_column).option("lowerBound", lo) \
-                .option("upperBound", hi).option("numPartitions", num_partitions)
-    return reader.load()
+    """Rows of ``table`` (or a ``(subquery) alias``), read in parallel key ranges when a split column is given.
+
+    The ranges hold about equally many rows; a first query reads the split column alone to find them.
+    """
+    reader = spark.read.format("jdbc").options(**source.options()).option("fetchsize", source.fetch_size)
+    if not split_column:
+        return reader.option("dbtable", table).load()
+    keys = reader.option("dbtable", f"(SELECT {split_column} FROM {table}) split_keys").load()
+    return spark.read.jdbc(source.url, table, predicates=range_predicates(keys, split_column, num_partitions, quote=""),
+                           properties={**source.properties, "fetchsize": str(source.fetch_size)})
 
 
 def jdbc_append(df: DataFrame, source: JdbcSource, table: str) -> None:
@@ -60,15 +54,6 @@ def jdbc_replace(df: DataFrame, source: JdbcSource, table: str) -> None:
         .option("batchsize", source.batch_size).option("truncate", "true").mode("overwrite").save()
 
 
-def split_by_key_ranges(df: DataFrame, key: str, num_ranges: int) -> DataFrame:
-    """Lay out a frame's rows in ``num_ranges`` contiguous key ranges (one partition each).
-
-    The file-source counterpart of a split JDBC read: each partition holds one
-    key range and every row lands in exactly one range.
-    """
-    return df.repartitionByRange(num_ranges, F.col(key))
-
-
 @dataclass(frozen=True)
 class JdbcTables:
     """A database's tables as a source for the ingest and copy jobs (``read(name)``).

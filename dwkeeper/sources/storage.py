@@ -30,6 +30,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in system.listStatus(where)) if system.exists(where) else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, where = _at(spark, path)
+    system.mkdirs(where)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 file as a whole."""
     system, where = _at(spark, path)

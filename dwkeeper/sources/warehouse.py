@@ -160,13 +160,20 @@ class Warehouse:
         The rows are written to a fresh folder first; the table is switched to
         it only after the write succeeded, so a failed load leaves the old rows.
         """
-        attempt = uuid.uuid4().hex
-        folder = f"{self.location(table)}/_versions/{attempt}"
+        folder = self.new_version(table)
         df.write.format(fmt).mode("errorifexists").save(folder)
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.attach(table, df.schema, folder, fmt)
+        return {"table_name": table, "rows_written": self.table(table).count(), "location": folder}
+
+    def new_version(self, table: str) -> str:
+        """A folder for the next rows of a table that is replaced whole."""
+        return f"{self.location(table)}/_versions/{uuid.uuid4().hex}"
+
+    def attach(self, table: str, schema: T.StructType, folder: str, fmt: str = "parquet") -> None:
+        """Switch a table to the rows in a folder; columns that aren't in ``schema`` are not seen."""
+        storage.make_folder(self.spark, folder)
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING {fmt} "
                        f"LOCATION {_literal(folder)}")
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_literal(folder)}")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        rows = self.table(table).count()
-        return {"table_name": table, "rows_written": rows, "location": folder}

@@ -6,7 +6,8 @@ import inspect
 
 import pytest
 
-from dwkeeper.plans import reports
+from dwkeeper.plans import loads, reports
+from dwkeeper.sources.tables import footer_counts
 
 SKIP = {"lock_wait_chains", "job_dependency_levels"}  # iterative: they run jobs while building the plan
 REPORTS = [name for name, fn in inspect.getmembers(reports, inspect.isfunction)
@@ -52,3 +53,16 @@ def test_current_runs_aggregate_partially(spark, sf_dir):
 def test_day_filter_of_latest_runs_reaches_the_scan(spark, sf_dir):
     plan = _plan(reports.latest_run_per_flow(spark, sf_dir))
     assert "GreaterThanOrEqual(start_time" in plan and "LessThan(start_time" in plan
+
+
+def test_row_counts_come_from_file_footers(spark, sf_dir):
+    plan = _plan(footer_counts(spark, sf_dir, ["flow_runs", "job_logs"]))
+    assert plan.count("PushedAggregation: [COUNT(*)]") == 2
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_key_ranges_are_pushed_into_their_scans(spark, sf_dir):
+    plan = _plan(loads.source_table_read(spark, sf_dir))
+    assert "Exchange" not in plan
+    assert plan.count("FileScan") == spark.sparkContext.defaultParallelism
+    assert plan.count("GreaterThanOrEqual(OrderId,") == plan.count("FileScan") - 1
