@@ -14,6 +14,9 @@ EDGE_SPACE = rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
+# A tag whose attributes may hold '>' in quotes, or anything in angle brackets if a quote isn't closed.
+TAG = r"""(?s)<!--.*?-->|<(?:[^'">]++|"[^"]*+"|'[^']*+')*+>|<[^>]*>"""
+
 # The entities that the SQL form decodes; '&amp;' goes last so an escaped
 # entity such as '&amp;lt;' decodes once, to '&lt;'.
 HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
@@ -45,7 +48,7 @@ def decode_entities(value: Column) -> Column:
 
 def html_text(fragment: Column) -> Column:
     """Visible text of an HTML fragment: tags removed, entities decoded, trimmed."""
-    no_tags = F.regexp_replace(fragment, r"<[^>]*>", "")
+    no_tags = F.regexp_replace(fragment, TAG, "")
     return strip_spaces(decode_entities(no_tags))
 
 

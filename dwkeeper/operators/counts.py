@@ -95,14 +95,14 @@ def stats_vs_counts(table_params: DataFrame, table_counts: DataFrame) -> DataFra
     """Metastore row counts against the monitor's exact counts of the same UTC day.
 
     A day is a UTC date on which the table's parameters were captured; its
-    stored count is that capture's ``numRows`` (NULL when missing, blank or
-    ``-1``). Days with both a capture and a counted row are compared; missing
+    stored count is ``numRows`` at the day's latest capture (NULL when missing,
+    blank or ``-1``). Days with both a capture and a counted row are compared; missing
     statistics count as stale.
     """
     captured = table_params.select(
-        "tbl_name", utc_date_of(F.col("recorded_at")).alias("day"),
-        F.when(F.col("param_key") == "numRows", stored_number(F.col("param_value"))).alias("n")) \
-        .groupBy("tbl_name", "day").agg(F.max("n").alias("stored_rows"))
+        "tbl_name", utc_date_of(F.col("recorded_at")).alias("day"), F.struct(
+            "recorded_at", F.when(F.col("param_key") == "numRows", stored_number(F.col("param_value"))).alias("n")).alias("capture")) \
+        .groupBy("tbl_name", "day").agg(F.max("capture")["n"].alias("stored_rows"))
     counted = latest_count(table_counts).select(
         F.col("table_name").alias("tbl_name"), F.col("statistics_date").alias("day"),
         F.col("table_cnt").alias("counted_rows"))
@@ -163,7 +163,8 @@ stored AS (
   SELECT tbl_name, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS day,
          max(CASE WHEN param_key = 'numRows' AND TRY_CAST(trim(param_value) AS BIGINT) <> -1
                   THEN TRY_CAST(trim(param_value) AS BIGINT) END) AS stored_rows
-  FROM table_params GROUP BY 1, 2)
+  FROM (SELECT *, max(recorded_at) OVER (PARTITION BY tbl_name, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)) AS newest FROM table_params)
+  WHERE recorded_at = newest GROUP BY 1, 2)
 SELECT s.tbl_name, s.day, s.stored_rows, l.table_cnt AS counted_rows, s.stored_rows - l.table_cnt AS diff,
        coalesce(s.stored_rows - l.table_cnt <> 0, true) AS stale
 FROM stored s JOIN latest l ON l.table_name = s.tbl_name AND l.statistics_date = s.day"""

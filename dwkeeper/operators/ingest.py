@@ -18,7 +18,7 @@ from dwkeeper.config import DEFAULT_RUN
 from dwkeeper.functions.times import utc_text_of
 
 AUDIT_COLUMNS = ("data_create_time", "data_last_upd_time")
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def ods_text(col: Column, data_type: T.DataType) -> Column:

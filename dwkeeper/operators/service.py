@@ -41,7 +41,7 @@ def sla_breaches(runs: DataFrame, levels: DataFrame, as_of: str) -> DataFrame:
     """
     finish = F.when(F.col("end_time") > 0, F.col("end_time")).otherwise(epoch_millis(as_of))
     duration = F.when(F.col("start_time") > 0, (finish - F.col("start_time")) / 1000).cast("double")
-    minutes = F.when(F.col("due_by").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]$"),
+    minutes = F.when(F.col("due_by").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"),
                      F.substring("due_by", 1, 2).try_cast("int") * 60 + F.substring("due_by", 4, 2).try_cast("int"))
     day = F.floor(F.col("submit_time") / 86_400_000) * 86_400_000
     deadline = day + minutes * 60_000

@@ -44,7 +44,7 @@ def table_growth_trend(table_params: DataFrame, size_limit: int) -> DataFrame:
     The trend is the least-squares line through all captured values; values that aren't plain
     whole numbers are left out. Repeated rows of one capture count once.
     """
-    number = F.when(F.col("param_value").rlike("^[0-9]+$"), F.col("param_value").try_cast("bigint"))
+    number = F.when(F.col("param_value").rlike(r"^[0-9]+\z"), F.col("param_value").try_cast("bigint"))
     captures = table_params.groupBy("tbl_id", "recorded_at").agg(
         F.max(F.struct("db_name", "tbl_name")).alias("name"),
         F.max(F.when(F.col("param_key") == "totalSize", number)).alias("size"),

@@ -149,3 +149,28 @@ def test_entities_are_decoded_once(spark):
              "&apos;&quot;&#39;": "'\"'", "": "", "plain": "plain"}
     df = spark.createDataFrame([(h,) for h in [*cases, None]], "h string")
     assert [r.t for r in df.select(html_text(F.col("h")).alias("t")).collect()] == [*cases.values(), None]
+
+
+def test_cells_are_found_in_any_valid_table(spark):
+    """Pages written for the test: upper-case tags, ``>`` in attributes, nested tables, closing tags left out."""
+    from dwkeeper.operators import pages
+
+    row = "".join(f"<TD title='a > b' class=\"x>\">{c}</TD >" for c in "1234567")
+    inner = "<table><tr><td>in</td></tr></table>"
+    htmls = [f"<TABLE><TR>{row}</TR><tr>{row.replace('3', 'three' + inner)}</tr></TABLE>",
+             "<table><tr><th>1<th>2<tr><td>a<td>b<td>c &lt; d<td>e<td>f<td>g<td>h<!-- <td>no</td> --></table>",
+             f"<table><tr><td>layout<table><tr>{row}</tr></table></td></tr></table>", "no table < here", ""]
+    stored = spark.createDataFrame([(i, "schedule", h) for i, h in enumerate(htmls)], "page_id long, page_kind string, html string") \
+        .withColumn("fetched_at", F.lit("2026-10-01").cast("timestamp"))
+    found = sorted((r["page_id"], r["row_pos"], r["flow"], r["next_execution_time"]) for r in pages.extract_schedule_rows(stored).collect())
+    assert found == [(0, 1, "3", "7"), (0, 2, "three", "7"), (1, 1, "c < d", "h"), (2, 1, "3", "7")]
+
+
+def test_descriptions_are_found_whatever_the_tag_looks_like(spark):
+    from dwkeeper.operators import pages
+
+    htmls = ["<P class='a > b' ID=\"project-description-form\"> A &amp; <b title='>'>B</b> </P><p id='project-description'>no</p>",
+             "<p>first<p id=project-description>open end", "<p data-x=' id=\"project-description\"'>no</p>", "<p id='project-description'></p>x"]
+    stored = spark.createDataFrame([(i, "project", "p", h) for i, h in enumerate(htmls)],
+                                   "page_id long, page_kind string, project_name string, html string")
+    assert [r["description"] for r in pages.extract_project_descriptions(stored).orderBy("page_id").collect()] == ["A & B", "open end", "", ""]

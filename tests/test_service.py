@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from dwkeeper.config import DEFAULT_RUN
-from dwkeeper.operators import locks, service, statistics
+from dwkeeper.operators import counts, locks, service, statistics
 from dwkeeper.session import new_work_dir
 from dwkeeper.sources import merge, storage
 
@@ -80,3 +80,23 @@ def test_a_merge_that_stops_loses_nothing(spark, monkeypatch):
 def test_another_day_moves_every_date():
     run = DEFAULT_RUN.for_day(dt.date(2026, 11, 1))
     assert (run.partition_day, run.loaded_at, run.as_of) == ("20261101", "2026-11-02 01:00:00", "2026-11-02 00:00:00")
+
+
+def test_stored_counts_are_those_of_the_latest_capture(spark):
+    captures = [("t", at(1, 1), "100"), ("t", at(1, 5), "90"), ("t", at(2, 1), "80"), ("t", at(2, 5), "-1")]
+    params = spark.createDataFrame([(t, m, "numRows", v) for t, m, v in captures],
+                                   "tbl_name string, recorded_at timestamp, param_key string, param_value string")
+    days = sorted({m.date() for _, m, _ in captures})
+    kept = spark.createDataFrame([("t", "", 90, d, at(9)) for d in days],
+                                 "table_name string, table_desc string, table_cnt long, statistics_date date, create_time timestamp")
+    found = {tuple(r)[2:] for r in counts.stats_vs_counts(params, kept).collect()}
+    assert found == {(90, 90, 0, False), (None, 90, None, True)}
+
+
+def test_a_line_end_makes_a_time_or_number_unreadable(spark):
+    runs = spark.createDataFrame([(1, 1, "f", 0, 1000, 90_000_000)], "exec_id long, project_id long, flow_id string, submit_time long, start_time long, end_time long")
+    levels = spark.createDataFrame([(1, "f", None, "08:00\n")], "project_id long, flow_id string, max_duration_s long, due_by string")
+    assert service.sla_breaches(runs, levels, "2026-10-26 00:00:00").count() == 0
+    params = spark.createDataFrame([(1, "d", "t", "totalSize", "5\n", at(1))],
+                                   "tbl_id long, db_name string, tbl_name string, param_key string, param_value string, recorded_at timestamp")
+    assert statistics.table_growth_trend(params, 900).first()["size_bytes"] is None
