@@ -4,8 +4,9 @@
     python -m dwkeeper run row_count_monitor /data/warehouse_ops --day 2026-10-25 --out /data/out/monitor
 
 A job's result is written as Parquet to ``--out`` (or shown when no output
-folder is given). Jobs that write tables put them under the session's
-``spark.checkpoint.dir``.
+folder is given). Jobs that write tables add them to the lasting warehouse in the
+folder ``--warehouse``; without it they go under the session's ``spark.checkpoint.dir``
+and later runs don't see them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import argparse
 import datetime as dt
 import inspect
 import sys
+from dataclasses import replace
 
 from dwkeeper.config import DEFAULT_RUN
 from dwkeeper.plans import loads, reports, upkeep
@@ -43,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables_dir")
     run.add_argument("--day", help="monitored day, yyyy-MM-dd")
+    run.add_argument("--warehouse", help="folder of the lasting warehouse that the job reads and adds to")
     run.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     run.add_argument("--out", help="folder to write the result to as Parquet")
     args = parser.parse_args(argv)
@@ -65,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     config = DEFAULT_RUN if not args.day else DEFAULT_RUN.for_day(dt.date.fromisoformat(args.day))
+    config = replace(config, warehouse=args.warehouse)
     fn = available[args.job]
     result = fn(spark, args.tables_dir, config) if "run" in inspect.signature(fn).parameters else \
         fn(spark, args.tables_dir)

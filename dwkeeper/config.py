@@ -44,6 +44,8 @@ class RunConfig:
     #: Run fact table kept by the merge job (one row per execution); when set,
     #: run reports read it instead of reducing every fetched row again.
     current_runs_path: str | None = None
+    #: Folder of the lasting warehouse that jobs add to; without it each job opens an empty one.
+    warehouse: str | None = None
     #: First day of the week whose scheduled starts are compared with the submitted runs.
     week_start: dt.date = dt.date(2026, 10, 19)
     #: Bytes a warehouse table may reach before the growth report counts it as full.

@@ -3,8 +3,8 @@
 Every job that writes returns what it wrote, read back from storage, so the
 result can be checked against the source. Output goes to a
 :class:`~dwkeeper.sources.warehouse.Warehouse` (a catalog database in a
-shared folder); the ``(spark, tables_dir)`` entry points create a fresh one
-per run.
+shared folder): the lasting one that the run configuration names, or else a
+new one for each job.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ PARTITION_COL = "partition_day"
 
 
 def ods_table_name(source_table: str) -> str:
-    return f"ods_{source_table.lower()}_dd_f"
+    """The snapshot table of a source table, which may be given with its database (``db.table``)."""
+    return f"ods_{source_table.lower().replace('.', '_')}_dd_f"
 
 
 # --- ODS snapshots ------------------------------------------------------------
@@ -53,7 +54,7 @@ def restart_snapshot_load(wh: Warehouse, source: DataFrame, source_table: str, p
     never saw them. The day is then loaded again from scratch.
     """
     target = ods_table_name(source_table)
-    stale = [r["attempt_id"] for r in wh.unfinished_attempts(target, partition_day).collect()]
+    stale = wh.unfinished_attempts(target, partition_day)
     report = load_snapshot(wh, source, source_table, partition_day, loaded_at)
     report["abandoned_attempts"] = stale
     return report
@@ -65,7 +66,7 @@ def snapshot_partition(wh: Warehouse, source_table: str, partition_day: str) ->
 
 def ods_daily_snapshot(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Load the day's snapshot of ``source_orders`` and return the partition as stored."""
-    wh = Warehouse.fresh(spark, "ods")
+    wh = Warehouse.of_run(spark, run, "ods")
     load_snapshot(wh, load_table(spark, tables_dir, "source_orders"), "source_orders", run.partition_day,
                   run.loaded_at)
     return snapshot_partition(wh, "source_orders", run.partition_day)
@@ -79,7 +80,7 @@ LOAD_REPORT_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A source database stored as a folder of ``<table>.parquet`` tables."""
+    """Source databases stored as a folder of ``<table>.parquet`` or ``<database>.<table>.parquet`` tables."""
     spark: SparkSession
     tables_dir: str
 
@@ -90,6 +91,13 @@ class FolderSource:
         return storage.exists(self.spark, table_path(self.tables_dir, table))
 
 
+def _qualified(listed: DataFrame) -> set[str]:
+    """Names of listed tables (db_name, table_name), with their database where several have a table of that name."""
+    found = {tuple(r) for r in listed.select("db_name", "table_name").collect()}
+    names = [table for _, table in found]
+    return {f"{db}.{table}" if names.count(table) > 1 else table for db, table in found}
+
+
 def _with_absent(report: DataFrame, absent: list[str]) -> DataFrame:
     """A load report with a row for each catalogued table that the source doesn't hold."""
     rows = [(name, None, "absent", None, None) for name in absent]
@@ -120,11 +128,11 @@ def ingest_database(wh: Warehouse, source, table_names: list[str], partition_day
 def ods_database_ingest(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Snapshot the source tables the MySQL catalog lists (plus ``source_orders``) and report each load."""
     listed = catalog.select_tables(load_table(spark, tables_dir, "catalog_columns"), run.deny_tables) \
-        .where(F.col("source_system") == "mysql").select("table_name")
-    names = {r["table_name"] for r in listed.collect()} | {"source_orders"}
+        .where(F.col("source_system") == "mysql")
+    names = _qualified(listed) | {"source_orders"}
     source = FolderSource(spark, tables_dir)
     held = [n for n in sorted(names) if source.holds(n)]
-    report = ingest_database(Warehouse.fresh(spark, "ods"), source, held, run.partition_day, run.loaded_at, run.deny_tables)
+    report = ingest_database(Warehouse.of_run(spark, run, "ods"), source, held, run.partition_day, run.loaded_at, run.deny_tables)
     return _with_absent(report, sorted(names - set(held)))
 
 
@@ -165,11 +173,11 @@ def replicate_database(wh: Warehouse, source, table_names: list[str], parallel:
 def database_replication(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Copy the catalogued source tables (plus ``source_orders``) whose bad rows stay within the error limits."""
     listed = catalog.select_tables(load_table(spark, tables_dir, "catalog_columns")) \
-        .where(F.col("source_system") == "mysql").select("table_name")
-    names = {r["table_name"] for r in listed.collect()} | {"source_orders"}
+        .where(F.col("source_system") == "mysql")
+    names = _qualified(listed) | {"source_orders"}
     source = FolderSource(spark, tables_dir)
     held = [n for n in sorted(names) if source.holds(n)]
-    report = replicate_database(Warehouse.fresh(spark, "replica"), source, held, rules={"source_orders": ingest.SOURCE_ORDERS_RULES},
+    report = replicate_database(Warehouse.of_run(spark, run, "replica"), source, held, rules={"source_orders": ingest.SOURCE_ORDERS_RULES},
                                 max_records=run.max_bad_records, max_fraction=run.max_bad_fraction)
     return _with_absent(report, sorted(names - set(held)))
 
@@ -179,7 +187,7 @@ def row_count_snapshot_check(spark: SparkSession, tables_dir: str, run: RunConfi
 
     Raises when the counts differ (nothing is recorded then).
     """
-    wh = Warehouse.fresh(spark, "ods")
+    wh = Warehouse.of_run(spark, run, "ods")
     source = load_table(spark, tables_dir, "source_orders")
     load_snapshot(wh, source, "source_orders", run.partition_day, run.loaded_at)
     table = ods_table_name("source_orders")
@@ -228,7 +236,7 @@ def run_row_count_monitor(wh: Warehouse, table_counts: DataFrame, day, run_time:
 
 def record_row_counts(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Append the monitored day's counts to the history, store the day's message, and return the day's rows."""
-    wh = Warehouse.fresh(spark, "monitor")
+    wh = Warehouse.of_run(spark, run, "monitor")
     table_counts = load_table(spark, tables_dir, "table_counts")
     _, message = run_row_count_monitor(wh, table_counts, run.day, run.run_time)
     wh.append_batch("count_messages", spark.createDataFrame([(message,)], "message string"), f"monitor-{run.day}")
@@ -237,7 +245,7 @@ def record_row_counts(spark: SparkSession, tables_dir: str, run: RunConfig = DEF
 
 def quarantine_payloads(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Store responses that cannot be parsed in the table ``payload_quarantine`` and return it."""
-    wh = Warehouse.fresh(spark, "quarantine")
+    wh = Warehouse.of_run(spark, run, "quarantine")
     wh.replace_table("payload_quarantine", payloads.payload_quarantine(load_table(spark, tables_dir, "scheduler_payloads")))
     return wh.table("payload_quarantine")
 
@@ -250,7 +258,7 @@ def copy_orders_within_limits(spark: SparkSession, tables_dir: str, run: RunConf
     """
     source, rules = load_table(spark, tables_dir, "source_orders"), ingest.SOURCE_ORDERS_RULES
     try:
-        report = gated_copy(Warehouse.fresh(spark, "copy"), source, "source_orders", rules, run.max_bad_records, run.max_bad_fraction)
+        report = gated_copy(Warehouse.of_run(spark, run, "copy"), source, "source_orders", rules, run.max_bad_records, run.max_bad_fraction)
         verdict = ingest.within_limits(report["total_rows"], report["bad_rows"], run.max_bad_records, run.max_bad_fraction)
     except CopyRefused as refused:
         verdict = refused.verdict
@@ -259,7 +267,7 @@ def copy_orders_within_limits(spark: SparkSession, tables_dir: str, run: RunConf
 
 def count_history_append(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Append the monitored day's counts and ratios to the history and read back what was appended."""
-    wh = Warehouse.fresh(spark, "history")
+    wh = Warehouse.of_run(spark, run, "history")
     day_rows = counts.day_counts(load_table(spark, tables_dir, "table_counts"), run.day)
     appended = append_count_history(wh, day_rows, run.run_time, f"{run.day}-{run.run_time}".replace(" ", "T"))
     return appended.where(F.col("create_time") == instant_literal(run.run_time))
@@ -327,7 +335,7 @@ def write_runs_by_day(wh: Warehouse, current: DataFrame, table: str = "flow_runs
 def runs_partitioned_write(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Current runs written by submit day, read back."""
     needed = [f.name for f in RUN_FACT_SCHEMA.fields if f.name != "submit_day"]
-    return write_runs_by_day(Warehouse.fresh(spark, "runs"), runs.current_runs(load_table(spark, tables_dir, "flow_runs"), needed))
+    return write_runs_by_day(Warehouse.of_run(spark, run, "runs"), runs.current_runs(load_table(spark, tables_dir, "flow_runs"), needed))
 
 
 #: Ties between records of one execution fetched at the same time go to the greater of these, in this order.
@@ -458,7 +466,7 @@ def load_scheduler_metadata(wh: Warehouse, responses: DataFrame) -> DataFrame:
 
 def scheduler_metadata_load(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Load stored scheduler responses of all kinds into a table each and report what was loaded."""
-    return load_scheduler_metadata(Warehouse.fresh(spark, "scheduler"), load_table(spark, tables_dir, "scheduler_payloads"))
+    return load_scheduler_metadata(Warehouse.of_run(spark, run, "scheduler"), load_table(spark, tables_dir, "scheduler_payloads"))
 
 
 # --- scheduler dimension and due flows ------------------------------------------------
@@ -484,7 +492,7 @@ def project_dimension_refresh(spark: SparkSession, tables_dir: str, run: RunConf
         payloads.parse_project_payloads(p),
         pages.extract_project_descriptions(load_table(spark, tables_dir, "scheduler_pages")),
         payloads.parse_flow_payloads(p), payloads.parse_schedule_payloads(p))
-    return refresh_project_dimension(Warehouse.fresh(spark, "dim"), rows)
+    return refresh_project_dimension(Warehouse.of_run(spark, run, "dim"), rows)
 
 
 def store_flows_due(wh: Warehouse, due: DataFrame, table: str = "flows_due") -> DataFrame:
@@ -497,23 +505,29 @@ def store_flows_due(wh: Warehouse, due: DataFrame, table: str = "flows_due") ->
 def flows_due_tomorrow(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Flows due the day after each schedule-page capture, stored by due day and read back."""
     due = pages.flows_due_next_day(load_table(spark, tables_dir, "scheduler_pages"))
-    return store_flows_due(Warehouse.fresh(spark, "due"), due)
+    return store_flows_due(Warehouse.of_run(spark, run, "due"), due)
 
 
 #: Tables that caller SQL can name.
 QUERY_TABLES = ("flow_runs", "job_logs", "scheduler_payloads", "scheduler_pages", "table_counts", "catalog_columns",
-                "table_params", "data_dictionary", "lock_samples", "source_orders", "partition_dirs")
+                "table_params", "data_dictionary", "lock_samples", "source_orders", "partition_dirs", "flow_sla")
 
 
 def warehouse_sql_query(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN,
                         sql: str | None = None, args: dict | None = None) -> DataFrame:
-    """Run caller SQL with bound named arguments over the stored tables (registered as views).
+    """Run caller SQL with bound named arguments over the stored tables and those that jobs have written.
+
+    All are views under their names; a table of the run's lasting warehouse wins over a stored one.
 
     The default query lists each project's failed current runs per submit day
     on or after ``:since`` (epoch ms).
     """
     for name in QUERY_TABLES:
         load_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    if run.warehouse:
+        written = Warehouse.open(spark, run.warehouse)
+        for name in written.tables():
+            written.table(name).createOrReplaceTempView(name)
     if sql is None:
         sql = WAREHOUSE_SQL_DEFAULT
         args = {"status": 70, "since": 0}

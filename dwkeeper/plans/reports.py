@@ -191,7 +191,7 @@ def ods_target_schema(spark: SparkSession, tables_dir: str, run: RunConfig = DEF
 
 def ods_ddl(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """One drop-and-create ORC statement per MySQL source table's ODS snapshot table."""
-    return catalog.ods_ddl_statements(catalog.ods_target_schema(_catalog(spark, tables_dir)))
+    return catalog.ods_ddl_statements(catalog.ods_target_schema(_catalog(spark, tables_dir)), _catalog(spark, tables_dir))
 
 
 def table_statistics(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
