@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dwkeeper.config import DEFAULT_RUN, RunConfig
 from dwkeeper.functions.times import MS_PER_DAY, epoch_millis
-from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs, pages, partitions, payloads,
+from dwkeeper.operators import (catalog, counts, dictionary, ingest, locks, logs, pages, partitions, paths, payloads,
                                 runs, scheduler, service, statistics)
 from dwkeeper.sources.merge import read_merged
 from dwkeeper.sources.tables import footer_counts, load_table
@@ -464,6 +464,19 @@ def failed_run_root_jobs(spark: SparkSession, tables_dir: str, run: RunConfig =
                                      payloads.parse_flow_node_payloads(_payloads(spark, tables_dir)))
 
 
+def source_table_impact(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The jobs that read each source table, and all that wait for them."""
+    return paths.source_table_impact(load_table(spark, tables_dir, "job_logs"),
+                                     _runs(spark, tables_dir, run, "project_name", "flow_id", "submit_time"),
+                                     payloads.parse_flow_node_payloads(_payloads(spark, tables_dir)))
+
+
+def run_critical_path(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """How long each job of a run took and how much longer it could take without delaying the run."""
+    return paths.run_critical_path(load_table(spark, tables_dir, "job_logs"), _runs(spark, tables_dir, run, "project_name", "flow_id"),
+                                   payloads.parse_flow_node_payloads(_payloads(spark, tables_dir)))
+
+
 def metadata_gaps(spark: SparkSession, tables_dir: str, run: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Live tables that lack comments, with the person responsible."""
     return dictionary.metadata_gaps(_catalog(spark, tables_dir), dictionary_manual_merge(spark, tables_dir, run))

@@ -9,7 +9,7 @@ import pytest
 from dwkeeper.plans import loads, reports
 from dwkeeper.sources.tables import footer_counts
 
-SKIP = {"lock_wait_chains", "job_dependency_levels"}  # iterative: they run jobs while building the plan
+SKIP = {"lock_wait_chains", "job_dependency_levels", "source_table_impact", "run_critical_path"}  # iterative: they run jobs while building the plan
 REPORTS = [name for name, fn in inspect.getmembers(reports, inspect.isfunction)
            if fn.__module__ == reports.__name__ and not name.startswith("_") and name not in SKIP
            and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]]
