@@ -65,8 +65,14 @@ def curve_positions(texts: pa.Array) -> np.ndarray:
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Positions on the curve, and for a row that repeats the one before it the next lap along it."""
+    last, lap = None, 0
     for batch in by_size(batches):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"],
+        laps = []
+        for row in zip(batch["doc_id"].to_pylist(), (hash(t.as_py()) for t in batch["text"])):
+            last, lap = row, lap + 1 if row == last else 0
+            laps.append(lap)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "lap": pa.array(laps, pa.int32()),
                                "position": pa.array(curve_positions(batch["text"]), pa.int64())})
 
 
@@ -126,10 +132,10 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, length: int = 1024)
     is one piece: ids ``start`` to ``start + length`` of its document, at ``offset`` of
     ``sequence_id``. Every sequence is full; what is left at the end of a range of the curve
     makes a few shorter ones whose lengths are powers of two. Repeated rows are packed as often
-    as they are given, and very many equal texts are spread over ranges by ``doc_id``.
+    as they are given, far apart where they follow each other in ``documents``, and very many equal texts are spread over ranges by ``doc_id``.
     """
     placed = materialize(documents.select("doc_id", "text").mapInArrow(
-        _place, "doc_id long, text string, position long"), "placed")
-    order = ["position", F.xxhash64("doc_id")]
+        _place, "doc_id long, text string, lap int, position long"), "placed")
+    order = ["lap", "position", F.xxhash64("doc_id")]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order, "doc_id").mapInArrow(
         _cut(tokenizer, end_id, length), _PIECES)

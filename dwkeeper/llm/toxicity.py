@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon that is learned from labelled documents.
 
 Texts are folded first: lower case, look-alike letters and digit substitutions read as the Latin
-letters they stand for. The lexicon holds beginnings of words, found in one pass over a text with
-an Aho-Corasick automaton; hits inside an exception phrase don't count. The summed weight, scaled
+letters they stand for. The lexicon holds beginnings of words and short words as a whole, found in
+one pass over a text with an Aho-Corasick automaton; hits inside an exception phrase don't count.
+Exceptions are phrases of two words that harmless documents have in common around such a word. The summed weight, scaled
 down for long texts, becomes a probability by a logistic curve fitted to the same labels.
 """
 
@@ -27,7 +28,7 @@ LOOK_ALIKES = {"а": "a", "в": "b", "с": "c", "ԁ": "d", "е": "e", "һ": "h",
                "м": "m", "о": "o", "р": "p", "ѕ": "s", "т": "t", "υ": "u", "ν": "v", "х": "x", "у": "y",
                "α": "a", "ε": "e", "ι": "i", "κ": "k", "ο": "o", "ρ": "p", "τ": "t",
                "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-#: Harmless phrases around words that are insults elsewhere.
+#: Harmless phrases around words that are insults elsewhere, known before any are learned.
 EXCEPTIONS = ("trash can", "trash bin", "taking out the trash", "clown fish", "circus clown", "pond scum")
 PREFIXES = (4, 5, 6, 8, 12)
 _FOLD = str.maketrans({**LOOK_ALIKES, **{c: " " for c in "\t\n\v\f\r.,;:!?\"'()[]{}<>/\\|-_*#%&+=~^`"}})
@@ -64,13 +65,21 @@ def weigh(folded: str, automaton: ahocorasick.Automaton) -> float:
     hits, excused = [], []
     for end, (size, weight) in automaton.iter(folded):
         (excused if weight is None else hits).append((end - size, end, weight))
-    total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in excused)) if excused else sum(
-        w for _, _, w in hits)
+    if excused:
+        # A hit is excused if a phrase that begins no later ends no earlier.
+        excused.sort()
+        total, reach, k = 0.0, -1, 0
+        for begin, end, weight in sorted(hits):
+            while k < len(excused) and excused[k][0] <= begin:
+                reach, k = max(reach, excused[k][1]), k + 1
+            total += weight if end > reach else 0
+    else:
+        total = sum(w for _, _, w in hits)
     return total / math.log(math.e + len(folded) / 1000)
 
 
 def _beginnings(folded: str) -> Iterator[tuple[str, str]]:
-    """``(beginning, word before)`` for each word of four letters or more."""
+    """``(beginning, word before)`` for each word; a word of less than four letters as a whole, with a space after it."""
     before = ""
     for word in folded.split():
         if len(word) >= PREFIXES[0]:
@@ -78,6 +87,8 @@ def _beginnings(folded: str) -> Iterator[tuple[str, str]]:
                 yield word[:n], before
                 if n >= len(word):
                     break
+        else:
+            yield word + " ", before
         before = word
 
 
@@ -100,6 +111,22 @@ def _occurrences(words: frozenset[str]):
     return run
 
 
+def _phrases(weights: dict[str, float]):
+    """Pairs of neighbouring words around lexicon words, once for each text that has them."""
+    def held(word: str) -> bool:
+        return f"{word} " in weights or any(word[:n] in weights for n in PREFIXES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                words = fold(text.as_py()).split()
+                found += {(f"{a} {b}", toxic) for a, b in zip(words, words[1:]) if held(a) or held(b)}
+            yield pa.record_batch([pa.array([p for p, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32())],
+                                  ["phrase", "toxic"])
+    return run
+
+
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and level of a logistic curve by Newton's method, with a small penalty on both."""
     design, theta = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
@@ -113,23 +140,25 @@ def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(theta[0]), float(theta[1])
 
 
-def learn(labelled: DataFrame, sample: int = 20_000, support: int = 8, entries: int = 5_000) -> Lexicon:
-    """A lexicon from ``labelled (text, toxic)``, fitted on at most ``sample`` of its rows.
+def learn(labelled: DataFrame, sample: int = 20_000, support: int = 8) -> Lexicon:
+    """A lexicon from ``labelled (text, toxic)``, fitted on at most ``sample`` different texts.
 
     A word beginning enters when it stands in toxic documents after at least ``support``
     different words, so that the wording of one much-copied document doesn't, and is far rarer
-    in others. At most ``entries`` enter, the strongest first. Without toxic rows the lexicon is
-    empty and every document scores low.
+    in others. A phrase around such a word is an exception when at least ``support`` harmless
+    documents have it and hardly any toxic one. Without toxic rows the lexicon is empty and every
+    document scores low.
     """
-    rows = materialize(labelled.where("toxic is not null").select("text", "toxic").withColumn(
-        "draw", F.xxhash64("text")).orderBy("draw").limit(sample), "labelled")
+    drawn = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("draw"))
+    last = drawn.select("draw", "toxic").distinct().orderBy("draw", "toxic").limit(sample).agg(F.max("draw")).first()[0]
+    rows = materialize(drawn.where(F.col("draw") <= F.lit(last)).dropDuplicates(["draw", "toxic"]), "labelled")
     rows = rows.repartition(max(1, rows.count() // 500)).select("text", "toxic")
     size = {bool(r["toxic"]): r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not size.get(True):
         return Lexicon({})
     bad, fine = rows.where("toxic = 1").select("text"), rows.where("toxic = 0").select("text")
     seen = bad.mapInArrow(_settings, "word string, before string").distinct().groupBy("word").count().where(
-        F.col("count") >= support).orderBy(F.desc("count"), "word").limit(20 * entries)
+        F.col("count") >= support)
     toxic = {r["word"]: min(r["count"], size[True]) for r in seen.collect()}
     clean = {r["word"]: r["n"] for r in fine.mapInArrow(_occurrences(frozenset(toxic)), "word string, n long").groupBy(
         "word").agg(F.sum("n").alias("n")).collect()}
@@ -139,17 +168,21 @@ def learn(labelled: DataFrame, sample: int = 20_000, support: int = 8, entries:
     for word in sorted((w for w in score if score[w] >= 3), key=lambda w: (len(w), w)):
         if not any(score[word] <= chosen.get(word[:n], -99) + 1 for n in PREFIXES if n < len(word)):
             chosen[word] = round(score[word], 3)
-    weights = dict(sorted(chosen.items(), key=lambda x: (-x[1], x[0]))[:entries])
+    weights = dict(sorted(chosen.items()))
+    common = rows.mapInArrow(_phrases(weights), "phrase string, toxic int").groupBy("phrase").agg(
+        F.count_if(F.col("toxic") == 0).alias("fine"), F.count_if(F.col("toxic") == 1).alias("bad")).where(
+        (F.col("fine") >= support) & (F.col("bad") * 20 <= F.col("fine")))
+    exceptions = tuple(sorted({*EXCEPTIONS, *(r["phrase"] for r in common.collect())}))
     automaton_of = tuple(weights.items())
 
     def weigh_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(automaton_of, EXCEPTIONS)
+        automaton = _automaton(automaton_of, exceptions)
         for batch in batches:
             yield pa.record_batch([pa.array([weigh(fold(t.as_py()), automaton) for t in batch["text"]], pa.float64()),
                                    batch["toxic"].cast(pa.int32())], ["x", "y"])
 
     points = rows.mapInArrow(weigh_all, "x double, y int").toPandas()
-    return Lexicon(weights, *_curve(points["x"].to_numpy(), points["y"].to_numpy().astype(float)))
+    return Lexicon(weights, *_curve(points["x"].to_numpy(), points["y"].to_numpy().astype(float)), exceptions)
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from datetime import datetime
 
@@ -218,6 +219,45 @@ def test_lexicon_sees_through_disguises_but_not_exceptions():
     assert weigh(fold(None), automaton) == 0
 
 
+def test_hits_are_excused_as_a_search_over_all_phrases_does():
+    draw, words = random.Random(3), ["ab", "moro", "tras", "x", "can", "trash", "moron"]
+    weights, phrases = {"moro": 5.0, "tras": 2.0, "ab ": 1.0}, ("trash can", "x moron", "can ab x")
+    automaton = _automaton(tuple(weights.items()), phrases)
+    for _ in range(300):
+        text = fold(" ".join(draw.choices(words, k=draw.randint(0, 30))))
+        excused = [(m.start(), m.start() + len(p) + 1) for p in phrases for m in re.finditer(f"(?= {p} )", text)]
+        hits = [(m.start(), m.start() + len(w), weight) for w, weight in weights.items() for m in re.finditer(f"(?= {w})", text)]
+        total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y in excused))
+        assert abs(weigh(text, automaton) - total / np.log(np.e + len(text) / 1000)) < 1e-9
+
+
+def test_very_many_excused_hits_take_time_in_line_with_the_text():
+    automaton, text = _automaton((("tras", 5.0),), EXCEPTIONS), fold("trash can " * 1_000_000)
+    began = time.monotonic()
+    assert weigh(text, automaton) == 0 and time.monotonic() - began < 30
+
+
+def test_short_insults_and_harmless_phrases_are_learned(spark):
+    """Labelled texts made up for the test: the insult has three letters, and one phrase with it is harmless."""
+    draw, plain = random.Random(4), [f"word{i}" for i in range(60)]
+    filler = lambda: " ".join(draw.choices(plain, k=12))
+    labelled = [(f"{filler()} zug {filler()} {i}", 1) for i in range(150)] + [(f"{filler()} {i}", 0) for i in range(1500)]
+    labelled += [(f"{filler()} alpine zug {filler()} {i}", 0) for i in range(12)]
+    lexicon = learn(spark.createDataFrame(labelled * 2, "text string, toxic int"))
+    assert "zug " in lexicon.weights and "alpine zug" in lexicon.exceptions
+    given = [f"{filler()} end", "you zug", "zugspitze", "the alpine zug", "word1 word2"]
+    scores = dict(score_toxicity(rows(spark, given), lexicon).collect())
+    assert scores[1] > 0.3 and max(scores[i] for i in (2, 3, 4)) < 0.3
+
+
+def test_copies_lie_in_different_sequences(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["north", "wind", "over", "hills", "cold", "sea", "grey"], k=60)) for _ in range(120)]
+    packed = pack(rows(spark, texts).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))).coalesce(1), jobs.tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    whole = packed.where("start = 0").groupBy("doc_id", "sequence_id").count()
+    assert packed.where("start = 0").count() == 240 and whole.where("count > 1").count() <= 2
+
+
 def test_toxicity_on_held_out_labels(spark, sf_dir):
     tables = sf_dir.replace("sf0.01", "sf0.1")
     scored = jobs.toxic_documents(spark, tables).where("held_out").join(
@@ -330,6 +370,54 @@ def test_mix_meets_targets(spark):
     assert mix(rows(spark, [])).count() == 0
 
 
+def greedy_copies(rows: list, target: float, most: float) -> list[int]:
+    """Copies of one source's documents, chosen one step of the order after another."""
+    weigh = lambda size: 0.9 ** int(np.log2(max(size, 1)))
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        enough = sum(min(most, level * weigh(r["size"])) * r["size"] for r in rows) >= target
+        low, high = (low, level) if enough else (level, high)
+    expected = [min(most, high * weigh(r["size"])) for r in rows]
+    copies = [int(x + 1e-9) for x in expected]
+    room = target - sum(c * r["size"] for c, r in zip(copies, rows))
+    steps: dict[int, list[int]] = {}
+    for i, (x, c, r) in enumerate(zip(expected, copies, rows)):
+        if x - c > 1e-9:
+            odds = r["draw"] / (1 - r["draw"]) * (1 - x + c) / (x - c)
+            steps.setdefault(int(odds / (1 + odds) * 65536), []).append(i)
+    for _, own in sorted(steps.items()):
+        if len(own) == 1 and 0 < rows[own[0]]["size"] <= room and room > 1e-4 * target:
+            copies[own[0]] += 1
+            room -= rows[own[0]]["size"]
+    return copies
+
+
+def test_mix_picks_what_a_document_by_document_choice_picks(spark):
+    draw = random.Random(2)
+    given = [(i, " ".join(["w"] * int(draw.paretovariate(0.8) * 5 % 3000 + 1)), "en", "abc"[i % 3], 1) for i in range(240)]
+    found = mix(spark.createDataFrame(given, DOCUMENT)).withColumn(
+        "draw", (F.shiftrightunsigned(F.xxhash64(F.lit(1), "doc_id", F.lit(None).cast("string")), 11) + 0.5) / float(1 << 53)).collect()
+    for source in "abc":
+        own = [r for r in found if r["source"] == source]
+        assert [r["copies"] for r in own] == greedy_copies(own, own[0]["target"], 2.0)
+
+
+def test_a_huge_document_leaves_its_source_near_the_target(spark):
+    sizes = [60_000, *[20 + i % 60 for i in range(1200)]]
+    for seed in range(4):
+        given = [(i, "w " * n, "en", "a", 1) for i, n in enumerate(sizes)] + [(9999, "w " * 90_000, "en", "b", 1)]
+        own = mix(spark.createDataFrame(given, DOCUMENT), weights=(1, 2), share=0.7, seed=seed).where("source = 'a'").collect()
+        lacking = own[0]["target"] - sum(r["copies"] * r["size"] for r in own)
+        assert 0 <= lacking <= 80
+
+
+def test_documents_without_ids_are_drawn_by_their_texts(spark):
+    given = [(None, f"word{i} " * 5, "en", "a", 1) for i in range(300)] + [(1, "w " * 1500, "en", "b", 1)]
+    copies = {r["copies"] for r in mix(spark.createDataFrame(given, DOCUMENT), weights=(1, 2), share=0.8).where("source = 'a'").collect()}
+    assert len(copies) == 2
+
+
 def test_rans_round_trip():
     draw = np.random.default_rng(4)
     for ids in (np.zeros(5000, int), draw.zipf(1.3, 70_001) % 49_000, np.arange(3), np.zeros(0, int)):
