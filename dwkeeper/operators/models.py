@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,11 +117,11 @@ def run_failure_classifier(runs: DataFrame, cutoff: str) -> DataFrame:
     feats = materialize(failure_features(terminal, prior), "failure-features")
     train = feats.where(F.col("submit_time") < cut)
     scored = feats.where(F.col("submit_time") >= cut)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-4, regParam=0.01)])
-    model = pipeline.fit(train)
-    return model.transform(scored).select("exec_id", vector_to_array("probability")[1].alias("p_fail"))
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-4, regParam=0.01).fit(
+        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train))
+    # Scored by its formula: a fitted model holds on to the session, which can't be sent to tasks once it has observed a query.
+    weighed = sum((F.lit(float(c)) * F.col(f) for f, c in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return scored.select("exec_id", (1 / (1 + F.exp(-weighed))).alias("p_fail"))
 
 
 # --- run-time forecast ---------------------------------------------------------------

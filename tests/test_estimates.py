@@ -7,6 +7,7 @@ import math
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import duck
@@ -143,3 +144,10 @@ def test_a_drop_to_zero_is_flagged_after_a_short_history(spark):
         .withColumns({"statistics_date": F.to_date("statistics_date"), "create_time": F.to_timestamp("create_time")})
     flagged = models.count_anomaly_model(df).where("is_anomaly").collect()
     assert [str(r.statistics_date) for r in flagged] == ["2026-10-04"]
+
+
+def test_failures_are_scored_in_a_session_that_has_observed_a_query(spark, odd_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert upkeep.run_failure_classifier(spark, odd_dir).count() > 0
