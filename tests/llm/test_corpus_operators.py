@@ -321,6 +321,16 @@ def test_crowded_cells_are_compared_in_parts(spark, monkeypatch):
     assert {(r["n_links"], r["component_id"]) for r in found} == {(89, 0)}
 
 
+def test_similar_vectors_with_text_labels_missing_ids_and_no_rows(spark):
+    schema = "vec_id long, embedding array<double>, label string, node string, digest string"
+    given = [(5, [1.0, 0.0], "cat", "x", "y"), (None, [2.0, 0.0], "cat", "x", "y"), (7, [1.0, 0.0], "dog", "x", "y"),
+             (None, [0.0, 1.0], "dog", "x", "y"), (5, [1.0, 0.01], "cat", "x", "y")]
+    found = similar_vectors(spark.createDataFrame(given, schema)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (5, 2, 5, True), (None, 2, 5, False), (7, 0, 7, True), (None, 0, None, True), (5, 2, 5, True)], key=str)
+    assert similar_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_hilbert_neighbours_touch():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     order = np.argsort(hilbert_key(points, bits=3))
