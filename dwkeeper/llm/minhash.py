@@ -13,7 +13,9 @@ the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +28,49 @@ from dwkeeper.llm.embeddings import _forest
 from dwkeeper.llm.words import by_size, mix, shingle_sets
 from dwkeeper.sources.scratch import materialize
 
-#: A pair at a similarity of 0.85 shares none of 32 bands of 8 bins once in 26,000 times.
-BANDS, ROWS = 32, 8
-BINS = BANDS * ROWS
+#: A pair right at the threshold shares no band once in this many times.
+MISSED_ONCE_IN = 26_000
+#: Tasks that the rows of one key are dealt to when they look up what is known of the key.
+SPREAD = 16
 #: Sets, and shingles in them, of one block; a task compares two blocks at a time.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 #: Shingles in more sets than this are counted by matrix products, others pair by pair.
 FEW_SETS = 32
-_EDGES = (np.arange(BINS, dtype=np.uint64) * np.uint64(2**64 // BINS))
-_DONORS = np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hash of each bin, for a non-empty sorted set of shingle hashes."""
-    first = np.searchsorted(shingles, _EDGES)
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands, and bins in each, find pairs at a similarity of ``percent``.
+
+    A band agrees for about a quarter of such pairs; there are as many bands as ``MISSED_ONCE_IN`` asks for.
+    """
+    similarity = min(max(percent, 1), 99) / 100
+    rows = min(8, max(2, int(log(0.26) / log(similarity))))
+    return ceil(-log(MISSED_ONCE_IN) / log1p(-similarity ** rows)), rows
+
+
+@lru_cache(maxsize=8)
+def _bins(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each bin begins, and for each bin all bins in the order in which it borrows from them."""
+    edges = np.arange(count, dtype=np.uint64) * np.uint64(2**64 // count)
+    return edges, np.random.default_rng(7).permuted(np.tile(np.arange(count), (count, 1)), axis=1)
+
+
+def signature(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest hash of each of ``count`` bins, for a non-empty sorted set of shingle hashes."""
+    edges, donors = _bins(count)
+    first = np.searchsorted(shingles, edges)
     filled = first < np.append(first[1:], len(shingles))
     if not filled.all():
-        donors = _DONORS[np.arange(BINS), filled[_DONORS].argmax(axis=1)]
-        first = first[np.where(filled, np.arange(BINS), donors)]
+        chosen = donors[np.arange(count), filled[donors].argmax(axis=1)]
+        first = first[np.where(filled, np.arange(count), chosen)]
     return shingles[first]
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One bucket key per band."""
-    rows = signature(shingles).reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for k in range(ROWS):
+def band_keys(shingles: np.ndarray, bands: int, bins: int) -> np.ndarray:
+    """One bucket key per band of ``bins`` bins."""
+    rows = signature(shingles, bands * bins).reshape(bands, bins)
+    key = np.arange(bands, dtype=np.uint64)
+    for k in range(bins):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
     return key.view(np.int64)
 
@@ -60,14 +79,16 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _sign(width: int):
+def _sign(width: int, percent: int):
+    shape = band_shape(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
             sets, at = shingle_sets(batch["text"], width)
             each = [sets[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.diff(at)), pa.array([_set_id(s) if len(s) else None for s in each], pa.binary()),
-                pa.array([band_keys(s) if len(s) else None for s in each], pa.list_(pa.int64()))],
+                pa.array([band_keys(s, *shape) if len(s) else None for s in each], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_id", "buckets"])
     return run
 
@@ -162,6 +183,12 @@ def _parts() -> Column:
     return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
 
 
+def _look_up(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``known``, one row per key, to ``rows``; the rows of one key are dealt to several tasks."""
+    copies = known.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("spread", F.pmod(F.hash("set_id"), F.lit(SPREAD))).join(copies, [*keys, "spread"]).drop("spread")
+
+
 def remaining_links(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(u, v)`` that join members of a bucket which comparing with its hubs left apart.
 
@@ -185,11 +212,11 @@ def remaining_links(shared: DataFrame, groups: DataFrame, sets: DataFrame, perce
     single = rows.groupBy("cluster", "bucket").agg(moved).groupBy("cluster").agg(F.sum("moved").alias("single"))
     whole = rows.drop("bucket").distinct().groupBy("cluster").agg(moved)
     chosen = single.join(whole, "cluster").select("cluster", (F.col("moved") <= F.col("single")).alias("whole"))
-    placed = materialize(rows.join(chosen, "cluster").withColumn(
+    placed = materialize(_look_up(rows, chosen, ["cluster"]).withColumn(
         "bucket", F.when(~F.col("whole"), F.col("bucket")).otherwise(0)).drop("whole").distinct(), "placed")
 
     parts = placed.groupBy("cluster", "bucket").agg(_parts().alias("parts"))
-    cells = placed.join(parts, ["cluster", "bucket"]).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn(
+    cells = _look_up(placed, parts, ["cluster", "bucket"]).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn(
         "with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part <> with").select(
         "cluster", "bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "set_id")
     return cells.join(sets, "set_id").groupBy("cluster", "bucket", "low", "high").applyInArrow(
@@ -210,7 +237,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     documents = documents.select("doc_id", "text")
     signatures = T.StructType.fromDDL("n_shingles long, set_id binary, buckets array<long>")
     signed = materialize(documents.mapInArrow(
-        _sign(width), T.StructType([documents.schema["doc_id"], *signatures.fields])), "signatures")
+        _sign(width, percent), T.StructType([documents.schema["doc_id"], *signatures.fields])), "signatures")
     classes = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets"))
     shared = shared_buckets(classes.select("set_id", F.explode("buckets").alias("bucket")))

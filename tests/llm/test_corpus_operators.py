@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dwkeeper.llm import jobs
 from dwkeeper.llm.components import connected_components
 from dwkeeper.llm.embeddings import similar_vectors
-from dwkeeper.llm.minhash import near_duplicates, shared_counts
+from dwkeeper.llm.minhash import band_keys, band_shape, near_duplicates, shared_counts
 from dwkeeper.llm.mixing import mix, repeat_copies
 from dwkeeper.llm.packing import hilbert_key, pack
 from dwkeeper.llm.pii import find_spans, mask, mask_personal_data
@@ -118,6 +118,19 @@ def test_near_duplicates_in_a_family_just_under_the_threshold(spark):
     assert found == {i: i - (i in set(pairs)) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95, 100])
+def test_bands_find_pairs_at_the_threshold(percent):
+    bands, bins = band_shape(percent)
+    similarity = min(percent, 99) / 100
+    assert 0 < (1 - similarity ** bins) ** bands <= 1 / 26_000
+    draw = np.random.default_rng(percent)
+    for _ in range(200):
+        both = draw.integers(0, 2**63, 2000, dtype=np.uint64) * np.uint64(2)
+        own = round(2000 * (1 - similarity) / (2 * similarity))
+        a, b = (np.unique(np.concatenate([both, draw.integers(0, 2**63, own, dtype=np.uint64)])) for _ in range(2))
+        assert (band_keys(a, bands, bins) == band_keys(b, bands, bins)).any()
+
+
 def test_shared_counts_equal_intersections(monkeypatch):
     monkeypatch.setattr("dwkeeper.llm.minhash.FEW_SETS", 4)
     draw = np.random.default_rng(4)
