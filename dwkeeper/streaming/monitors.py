@@ -1,7 +1,7 @@
 """Monitors fed by Structured Streaming file sources.
 
-Each stream reads a table's files as they arrive (declared schema, any number
-of files per trigger) and handles every micro-batch with ``foreachBatch``:
+Each stream reads a table's files as they arrive (declared schema) and handles
+every micro-batch with ``foreachBatch``:
 
 * the batch is merged into a keyed state table (newest version per key wins,
   exact repeats collapse), partitioned by a value derived from the key such as
@@ -15,6 +15,10 @@ a stopped stream resumes without loss or double counting. Because a run can
 change outcome after it was first seen, outcome counts must retract its old
 outcome; recounting touched partitions does that, which an append-only
 watermarked aggregation cannot. Rows arriving any time late are counted.
+
+All files that have arrived since the last run are one micro-batch, so a backlog
+rewrites each state partition once however many files it came in. With
+``files_per_trigger`` batches are smaller, and each rewrites what it touches.
 """
 
 from __future__ import annotations
@@ -94,7 +98,7 @@ def latest_counts_table(spark: SparkSession, paths: StreamPaths, schema: T.Struc
 
 
 def count_history_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                         files_per_trigger: int | None = 1,
+                         files_per_trigger: int | None = None,
         stream: DataFrame | None = None) -> DataFrame:
     """Maintain the latest count per table and day from the count history read as a stream."""
     paths = paths or StreamPaths.fresh(spark, "count-stream")

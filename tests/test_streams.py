@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
+from dwkeeper.sources.commits import newest
 from dwkeeper.sources.tables import load_table
 from dwkeeper.streaming import monitors as M
 
@@ -62,3 +63,18 @@ def test_replaying_a_batch_changes_nothing(spark, odd_dir):
     partial = M.merge.read_summary(spark, paths.table("outcome_counts"), M.OUTCOME_SCHEMA)
     result = partial.groupBy("day", "bucket").agg(F.sum("runs").cast("bigint").alias("runs"))
     assert_same_rows(result, duck(odd_dir), M.RUN_OUTCOMES_STREAM_SQL)
+
+
+BACKLOGS = [
+    ("table_counts", M.count_history_stream, "latest_counts"),
+]
+
+
+@pytest.mark.parametrize("table,job,state", BACKLOGS, ids=[c[1].__name__ for c in BACKLOGS])
+def test_a_backlog_of_files_rewrites_the_state_once(spark, odd_dir, table, job, state):
+    folder, paths = tempfile.mkdtemp(prefix="dwkeeper-test-backlog-"), M.StreamPaths.fresh(spark, "test-backlog")
+    os.mkdir(f"{folder}/{table}.parquet")
+    _feed(_split_files(spark, odd_dir, table), f"{folder}/{table}.parquet", range(4))
+    found = job(spark, folder, paths=paths)
+    assert newest(spark, paths.table(state))[0] == 1
+    assert_same_rows(found, duck(odd_dir), dict((c[1], c[2]) for c in CASES)[job])
