@@ -68,6 +68,7 @@ def test_replaying_a_batch_changes_nothing(spark, odd_dir):
 BACKLOGS = [
     ("table_counts", M.count_history_stream, "latest_counts"),
     ("flow_runs", M.flow_failure_windows_stream, "run_state"),
+    ("flow_runs", M.run_outcomes_stream, "run_state"),
 ]
 
 
