@@ -69,6 +69,7 @@ BACKLOGS = [
     ("table_counts", M.count_history_stream, "latest_counts"),
     ("flow_runs", M.flow_failure_windows_stream, "run_state"),
     ("flow_runs", M.run_outcomes_stream, "run_state"),
+    ("lock_samples", M.lock_wait_stream, "lock_rows"),
 ]
 
 
