@@ -70,6 +70,7 @@ BACKLOGS = [
     ("flow_runs", M.flow_failure_windows_stream, "run_state"),
     ("flow_runs", M.run_outcomes_stream, "run_state"),
     ("lock_samples", M.lock_wait_stream, "lock_rows"),
+    ("scheduler_payloads", M.execution_payload_stream_ingest, "executions"),
 ]
 
 
