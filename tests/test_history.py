@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
 from dwkeeper.session import new_work_dir
-from dwkeeper.sources import commits
+from dwkeeper.sources import commits, history
 from dwkeeper.sources.history import as_of, load_snapshot_day, read_history
 
 SCHEMA = "`Order Id` long, note string, amount double"
@@ -63,3 +64,22 @@ def test_unchanged_rows_take_no_space_and_reloading_changes_nothing(spark):
     assert commits.read_parts(spark, target, schema).count() == 2
     with pytest.raises(ValueError, match="later than"):
         load_snapshot_day(snapshot(spark, rows), target, "Order Id", FIRST)
+
+
+def test_a_load_moves_whole_rows_of_the_new_snapshot_only(spark, monkeypatch, capsys):
+    """Stored versions take part in the comparison by key and hashed state, however wide their rows are."""
+    target, rows = new_work_dir(spark, "history") + "/table", {1: ("a", 1.0), 2: (None, None)}
+    load_snapshot_day(snapshot(spark, rows), target, "Order Id", FIRST)
+    monkeypatch.setattr(history, "rewrite", lambda _spark, _target, _schema, parts, build: build(None, parts).explain("formatted"))
+    load_snapshot_day(snapshot(spark, rows), target, "Order Id", FIRST + dt.timedelta(days=1))
+    moved = re.findall(r"\) (?:Broadcast)?Exchange *\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(note|old|new)#", columns)) for columns in moved) == 1
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    target, schema = new_work_dir(spark, "history") + "/table", "id long, a string, b string, c array<string>"
+    states = [(1, None, "x", [None, "y"]), (1, "x", None, [None, "y"]), (1, "x", "", [None, "y"]), (1, "x", "", ["y", None])]
+    for n, row in enumerate(states):
+        load_snapshot_day(spark.createDataFrame([row], schema), target, "id", FIRST + dt.timedelta(days=n))
+    found = read_history(spark, target, spark.createDataFrame([], schema).schema, "id").orderBy("valid_from").collect()
+    assert [tuple(r)[:4] for r in found] == states
